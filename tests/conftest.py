@@ -43,7 +43,7 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(value):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, float):
         if math.isnan(value):

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 
 def exact_ratio(numerator: Column, denominator: Column) -> Column:
-    """``numerator / denominator`` in exact decimal arithmetic; NULL for a zero or NULL divisor.
+    """``numerator / denominator`` for a decimal amount over an integer count.
 
-    Spark's ANSI mode raises on division by zero, so the divisor goes through ``nullif``.
+    Decimal division keeps at least 13 places for a ``decimal(18,2)`` over an ``int``, so a
+    later rounding to 1 or 2 places is exact. NULL for a zero or NULL divisor: Spark's ANSI
+    mode raises on division by zero, so the divisor goes through ``nullif``.
     """
-    return numerator.cast("decimal(38,10)") / F.nullif(denominator, F.lit(0)).cast("decimal(38,0)")
+    return numerator / F.nullif(denominator, F.lit(0))
 
 
 def round_money(value: Column, places: int, precision: int = 18) -> Column:
