@@ -508,3 +508,18 @@ STUDENT_LEDGER_COLUMNS = [
     "student_course_id", "student_id", "stream", "student_course_fee_id", "teacher_id",
     "class_taken_on", "class_log_id", "payment_id", "currency_classperrate",
     "inr_classperrate", "payout_amount", "class_payout_og", "enrollment_type"]
+
+_FACT_SELECT = f"""class_log_id, student_id, teacher_id, stream, class_taken_on,
+  payment_id, scf_enrollment_type, payment_tags, cur, currency_rpc_rounded, inr_rpc_rounded,
+  class_payout_og, {{region}} AS derived_region_payout,
+  {_gm_sql('inr_rpc_rounded', 'class_payout_og')} AS gm_pct"""
+
+CLASS_MARGIN_FACT_BUILD_SQL = f"""WITH {_X}, {_DATA2}, {_DATA3}, {_PAYOUTS}, {_CLASSES},
+ledger2 AS ({_ledger_sql('data2', 'A.student_id IN (SELECT student_id FROM Y)',
+                         ' F.derived_region_payout,')}),
+ledger3 AS ({_ledger_sql('data3', 'A.student_id NOT IN (SELECT student_id FROM Y3)',
+                         ' F.derived_region_payout,')})
+SELECT 'cohort' AS segment, {_FACT_SELECT.format(region='derived_region_payout')} FROM ledger2
+UNION ALL
+SELECT 'baseline' AS segment, {_FACT_SELECT.format(region='derived_region_payout')}
+FROM ledger3"""
