@@ -179,7 +179,12 @@ def enriched_payments(payment: DataFrame, link: DataFrame, cohort: DataFrame,
     """Payment fact rows inside (``members=True``) or outside the cohort, fully enriched."""
     chosen = keep_members(payment, "student_id", cohort) if members else \
         drop_members(payment, "student_id", cohort)
-    joined = with_link(chosen, link)
+    return enrich_payments(chosen, link)
+
+
+def enrich_payments(payment: DataFrame, link: DataFrame) -> DataFrame:
+    """Payment rows with link amounts, credits, rounded unit rates and the free/paid tag."""
+    joined = with_link(payment, link)
     return joined.select(
         "payment_id", "student_id", "teacher_id", "grade", "paid_on", "invoice_number",
         "coupon_code",
