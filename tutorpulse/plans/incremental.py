@@ -110,13 +110,16 @@ RETENTION_COLUMNS = ["first_date", "students_added", "days_after", "students_ret
 
 def refresh_retention(batch: DataFrame, state_dir: str, as_of, min_cohort=MIN_COHORT,
                       page_url: str = R.DEFAULT_PAGE_URL,
-                      page_name: str = R.DEFAULT_PAGE_NAME) -> DataFrame:
+                      page_name: str = R.DEFAULT_PAGE_NAME,
+                      run_key: str | None = None) -> DataFrame:
     """Merge a batch of arrivals and refresh the stored retention report as of ``as_of``.
 
     Only cohorts touched by the batch are recomputed: the old and new first dates of the
     users in the batch. Their rows are replaced; other cohorts are copied from the previous
-    snapshot. Cohorts left without members disappear.
+    snapshot. Cohorts left without members disappear. Snapshots are keyed by ``run_key``
+    (default: the ``as_of`` date), which must grow from run to run.
     """
+    run_key = run_key or str(as_of)
     spark = batch.sparkSession
     activity_dir = os.path.join(state_dir, "daily_activity")
     first_dir = os.path.join(state_dir, "first_visit")
@@ -156,12 +159,12 @@ def refresh_retention(batch: DataFrame, state_dir: str, as_of, min_cohort=MIN_CO
               .agg(F.count("*").alias("students_retained")))
     fresh = R._with_cohort_size(counts, ["first_date"]).select(*RETENTION_COLUMNS)
 
-    previous = latest_snapshot(spark, report_root, "as_of", before=str(as_of))
+    previous = latest_snapshot(spark, report_root, "run", before=run_key)
     report = fresh
     if previous is not None:
         kept = previous.select(*RETENTION_COLUMNS).join(touched, "first_date", "left_anti")
         report = kept.unionByName(fresh)
-    path = write_snapshot(report, report_root, "as_of", str(as_of))
+    path = write_snapshot(report, report_root, "run", run_key)
     return spark.read.parquet(path).select(*RETENTION_COLUMNS)
 
 
