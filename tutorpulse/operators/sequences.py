@@ -19,9 +19,13 @@ from tutorpulse.operators.retention import DEFAULT_PAGE_NAME, DEFAULT_PAGE_URL,
 MAX_BROADCAST_CATEGORIES = 100_000
 
 
-def _rises(counts: DataFrame, keys: list[str], date_col: str, value_col: str,
-           prev_col: str) -> DataFrame:
-    """Rows whose value strictly exceeds the same series' value on the previous calendar day."""
+def day_over_day_rises(counts: DataFrame, keys: list[str], date_col: str, value_col: str,
+                       prev_col: str) -> DataFrame:
+    """Rows whose value strictly exceeds the same series' value on the previous calendar day.
+
+    ``counts`` must hold one row per series key and date. The first date, a gap day, a tie
+    or a NULL value gives no row.
+    """
     prev = counts.select(*keys, F.date_add(F.col(date_col), 1).alias(date_col),
                          F.col(value_col).alias(prev_col))
     return (counts.join(prev, keys + [date_col], "inner")
@@ -55,7 +59,7 @@ def daily_active_rise(events: DataFrame, page_url: str = DEFAULT_PAGE_URL,
                       page_name: str = DEFAULT_PAGE_NAME) -> DataFrame:
     """Days whose distinct visitors strictly exceed the previous calendar day's."""
     counts = daily_active_counts(events, page_url, page_name)
-    return _rises(counts, [], "activity_date", "active_users", "prev_active_users")
+    return day_over_day_rises(counts, [], "activity_date", "active_users", "prev_active_users")
 
 
 def page_visit_rise_by_page(events: DataFrame) -> DataFrame:
@@ -63,7 +67,7 @@ def page_visit_rise_by_page(events: DataFrame) -> DataFrame:
     counts = (events.filter(F.col("page_name").isNotNull())
               .groupBy("page_name", F.to_date("event_ts_ist").alias("visit_date"))
               .agg(F.countDistinct("event_id").alias("visits")))
-    return _rises(counts, ["page_name"], "visit_date", "visits", "prev_visits")
+    return day_over_day_rises(counts, ["page_name"], "visit_date", "visits", "prev_visits")
 
 
 def approx_daily_active_users(events: DataFrame, lg_config_k: int = 16) -> DataFrame:
