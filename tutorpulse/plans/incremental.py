@@ -124,30 +124,38 @@ def refresh_retention(batch: DataFrame, state_dir: str, as_of, min_cohort=MIN_CO
     activity_dir = os.path.join(state_dir, "daily_activity")
     first_dir = os.path.join(state_dir, "first_visit")
     report_root = os.path.join(state_dir, "retention")
+    touched_root = os.path.join(state_dir, "touched")
     as_of_d = F.lit(as_of).cast("date")
 
-    batch_users = (batch.filter((F.col("page_url") == page_url)
-                                & (F.col("page_name") == page_name)
-                                & F.col("user_id").isNotNull())
-                   .select("user_id").distinct())
+    # Cohorts this run can change, decided before the state is merged so that a replayed
+    # run finds the same set: each batch user's stored first date and the date it becomes.
+    batch_firsts = (batch.filter((F.col("page_url") == page_url)
+                                 & (F.col("page_name") == page_name)
+                                 & F.col("user_id").isNotNull())
+                    .groupBy("user_id")
+                    .agg(F.min(F.to_date("event_ts_ist")).alias("_batch_first")))
     before = read_table(spark, first_dir)
-    old_firsts = (before.join(batch_users, "user_id", "left_semi")
-                  .select(F.col("first_visit_date").alias("first_date"))
-                  if before is not None else None)
-    if old_firsts is not None:
-        # Materialize the old first dates before the merge rewrites the table they come from.
-        old_firsts = old_firsts.checkpoint(eager=True)
+    if before is not None:
+        stored = before.select("user_id", F.col("first_visit_date").alias("_old"))
+        batch_firsts = batch_firsts.join(stored, "user_id", "left")
+    else:
+        batch_firsts = batch_firsts.withColumn("_old", F.lit(None).cast("date"))
+    new_first = F.least(F.coalesce("_old", "_batch_first"), F.col("_batch_first"))
+    touched = (batch_firsts
+               .select(F.explode(F.array(F.col("_old"), new_first)).alias("first_date"))
+               .filter(F.col("first_date").isNotNull()
+                       & (F.col("first_date") >= F.lit(min_cohort).cast("date"))))
+    earlier = read_table(spark, os.path.join(touched_root, f"run={run_key}"))
+    if earlier is not None:
+        touched = touched.unionByName(earlier.select("first_date"))
+    touched = touched.distinct().checkpoint(eager=True)
+    write_snapshot(touched, touched_root, "run", run_key)
 
     merge_daily_activity(batch, activity_dir, page_url, page_name)
     merge_first_visit(batch, first_dir, page_url, page_name)
 
     firsts = (read_first_visit(spark, first_dir)
               .filter(F.col("user_id").isNotNull() & (F.col("first_visit_date") <= as_of_d)))
-    new_firsts = (firsts.join(batch_users, "user_id", "left_semi")
-                  .select(F.col("first_visit_date").alias("first_date")))
-    touched = new_firsts if old_firsts is None else new_firsts.unionByName(old_firsts)
-    touched = touched.filter(F.col("first_date") >= F.lit(min_cohort).cast("date")).distinct()
-
     members = (firsts.withColumnRenamed("first_visit_date", "first_date")
                .join(touched, "first_date", "left_semi"))
     active = (read_daily_activity(spark, activity_dir)
