@@ -10,6 +10,7 @@ from tutorpulse.functions.expressions import (
     map_exact,
     parse_json,
     round_money,
+    spread_nulls,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "map_exact",
     "parse_json",
     "round_money",
+    "spread_nulls",
 ]

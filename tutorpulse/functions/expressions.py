@@ -73,3 +73,14 @@ def map_exact(value: Column, mapping: Mapping[str, str]) -> Column:
         cond = value.isin(sources)
         expr = F.when(cond, F.lit(target)) if expr is None else expr.when(cond, F.lit(target))
     return value if expr is None else expr.otherwise(value)
+
+
+def spread_nulls(key: Column, unique: Column) -> Column:
+    """A join key whose NULLs become distinct values that match nothing.
+
+    NULL keys never match in an equi-join, yet they all hash to the same shuffle partition,
+    so a table where a third of the keys are missing would send that third to one task.
+    Each NULL is replaced by a per-row value that starts with a NUL character, which no real
+    id carries, so rows spread evenly and still match nothing.
+    """
+    return F.coalesce(key, F.concat(F.lit("\u0000"), unique.cast("string")))

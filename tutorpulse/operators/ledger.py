@@ -14,7 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tutorpulse.functions.expressions import json_bool, json_present, json_string, parse_json
+from tutorpulse.functions.expressions import (
+    json_bool,
+    json_present,
+    json_string,
+    parse_json,
+    spread_nulls,
+)
 from tutorpulse.operators.payments import drop_members, keep_members
 
 WINDOW_START = dt.date(2024, 1, 1)
@@ -57,6 +63,15 @@ def fee_payment_ids(course_fee: DataFrame) -> DataFrame:
     )
 
 
+def _left_join_spread(left: DataFrame, key: str, right: DataFrame, right_key: str) -> DataFrame:
+    """Left join on ``key``; rows with a NULL key are spread over partitions (see
+    ``spread_nulls``) instead of all landing in one. ``left`` must carry the unique class id
+    ``id``."""
+    spread = left.withColumn("_join_key", spread_nulls(F.col(key), F.col("id")))
+    return (spread.join(right, spread["_join_key"] == right[right_key], "left")
+            .drop("_join_key"))
+
+
 def _courses(student_course: DataFrame, course: DataFrame) -> DataFrame:
     streams = course.select(F.col("id").alias("_course_id"), "stream")
     sc = student_course.filter(F.col("access_type") == WITH_TEACHER)
@@ -89,10 +104,10 @@ def class_ledger(student_course: DataFrame, course: DataFrame, classes: DataFram
     cl = classes.filter(window & ~F.col("teacher_no_show_present"))
     ledger = cl.join(sc, cl["student_course_id"] == sc["_sc_id"], "inner")
     fees = fee_payment_ids(course_fee)
-    ledger = ledger.join(fees, ledger["student_course_fee_id"] == fees["_fee_id"], "left")
+    ledger = _left_join_spread(ledger, "student_course_fee_id", fees, "_fee_id")
     pay = payments.select(F.col("payment_id").alias("_pid"), "currency_rpc_rounded", "cur",
                           "inr_rpc_rounded", "payment_tags")
-    ledger = ledger.join(pay, ledger["payment_id"] == pay["_pid"], "left")
+    ledger = _left_join_spread(ledger, "payment_id", pay, "_pid")
     pout = _payout_rows(payouts)
     ledger = ledger.join(pout, ledger["id"] == pout["_payout_class"], "left")
     return ledger.select(
@@ -115,11 +130,11 @@ def student_class_ledger(student_course: DataFrame, course: DataFrame, classes:
     cl = classes.filter(F.col("class_taken_on") >= F.lit(since).cast("date"))
     ledger = cl.join(sc, cl["student_course_id"] == sc["_sc_id"], "inner")
     fees = fee_payment_ids(course_fee).withColumnRenamed("scf_enrollment_type", "enrollment_type")
-    ledger = ledger.join(fees, ledger["student_course_fee_id"] == fees["_fee_id"], "left")
+    ledger = _left_join_spread(ledger, "student_course_fee_id", fees, "_fee_id")
     rates = (unit_rates.filter(F.col("student_id") == student_id)
              .select(F.col("payment_id").alias("_pid"), "currency_classperrate",
                      "inr_classperrate"))
-    ledger = ledger.join(rates, ledger["payment_id"] == rates["_pid"], "left")
+    ledger = _left_join_spread(ledger, "payment_id", rates, "_pid")
     pout = _payout_rows(payouts)
     ledger = ledger.join(pout, ledger["id"] == pout["_payout_class"], "left")
     return ledger.select(
