@@ -272,39 +272,106 @@ def retention_matrix(events: DataFrame, as_of, min_cohort=DEFAULT_MIN_COHORT,
     return wide.select("first_date", "students_added", *cells)
 
 
+def _active_day_rows(events: DataFrame, as_of, **page) -> DataFrame:
+    """One row per (non-NULL user, active day) with the lifecycle flags that day carries.
+
+    The flags need only the user's sorted active days: the neighbours in the array tell
+    whether the previous and next calendar days were active, and ``lead_run`` gives the
+    first churn day. ``churns_next`` marks an active day whose next day (on or before
+    ``as_of``) is inactive, that is a churn on the following day. Nothing is built for
+    inactive days, so the cost follows the number of active user-days rather than users
+    times calendar days.
+    """
+    as_of_c = _date(as_of)
+    per_user = user_active_days(events, as_of, **page).filter(F.col("user_id").isNotNull())
+    days = F.col("active_days")
+    i = F.col("pos")
+    d = F.col("active_date")
+    # At position 0 the lookup reads the day itself, which never equals the day before.
+    prev_active = F.try_element_at(days, F.greatest(i, F.lit(1))) == F.date_sub(d, 1)
+    next_active = F.try_element_at(days, i + 2) == F.date_add(d, 1)
+    first = F.col("first_visit_date")
+    return (per_user
+            .select("user_id", "first_visit_date", "lead_run", "active_days",
+                    F.posexplode("active_days").alias("pos", "active_date"))
+            .select("user_id", "active_date",
+                    (d == first).alias("is_first_day"),
+                    (~prev_active).alias("starts_run"),
+                    (d > F.date_add(first, F.col("lead_run"))).alias("after_churn"),
+                    (F.coalesce(~next_active, F.lit(True))
+                     & (F.date_add(d, 1) <= as_of_c)).alias("churns_next")))
+
+
 def lifecycle_daily_counts(events: DataFrame, as_of, **page) -> DataFrame:
     """Daily growth accounting: active users, gross adds, additions, churns and winbacks.
 
-    Every calendar day from the earliest first visit to ``as_of`` appears, zeros included.
+    Counted from active user-days alone: each active day adds to the active, gross-add,
+    addition and winback counts of its own date, and a churn to the next date when that day
+    is inactive. Every calendar day from the earliest first visit to ``as_of`` appears, zeros
+    included: the per-day counts are one row per calendar day, so a single ordered window
+    over them is bounded by the length of the calendar, not by the data, and each day emits
+    the zero days up to the next day that has counts (or to ``as_of``).
     """
-    flags = lifecycle_flags(events, as_of, **page).filter(F.col("user_id").isNotNull())
-    counts = flags.groupBy("calendar_date").agg(
-        F.sum("is_student_active").cast("bigint").alias("active_users"),
-        F.sum("is_gross_add").cast("bigint").alias("gross_adds"),
-        F.sum("is_addition").cast("bigint").alias("additions"),
-        F.sum("is_churned").cast("bigint").alias("churns"),
-        F.sum("is_winback").cast("bigint").alias("winbacks"),
-    )
-    # The spine is dense from each user's first visit, so every day from the earliest first
-    # visit to as_of already has a row; no calendar join is needed.
-    return counts.select("calendar_date", "active_users", "gross_adds", "additions", "churns",
-                         "winbacks")
+    as_of_c = _date(as_of)
+    rows = _active_day_rows(events, as_of, **page)
+    one = F.lit(1)
+    zero = F.lit(0)
+    cell = F.explode(F.array(
+        F.struct(F.col("active_date").alias("calendar_date"), one.alias("active"),
+                 _flag(F.col("is_first_day")).alias("gross_add"),
+                 _flag(F.col("starts_run")).alias("addition"),
+                 _flag(F.col("after_churn")).alias("winback"), zero.alias("churn")),
+        F.when(F.col("churns_next"),
+               F.struct(F.date_add("active_date", 1).alias("calendar_date"),
+                        zero.alias("active"), zero.alias("gross_add"), zero.alias("addition"),
+                        zero.alias("winback"), one.alias("churn"))),
+    )).alias("cell")
+    measures = ["active_users", "gross_adds", "additions", "churns", "winbacks"]
+    counts = (rows.select(cell).filter(F.col("cell").isNotNull()).select("cell.*")
+              .groupBy("calendar_date").agg(
+                  F.sum("active").cast("bigint").alias("active_users"),
+                  F.sum("gross_add").cast("bigint").alias("gross_adds"),
+                  F.sum("addition").cast("bigint").alias("additions"),
+                  F.sum("churn").cast("bigint").alias("churns"),
+                  F.sum("winback").cast("bigint").alias("winbacks")))
+    d = F.col("calendar_date")
+    gap_end = F.coalesce(F.date_sub("next_day", 1), as_of_c)
+    no_days = F.array().cast("array<date>")
+    gap = F.when(F.date_add(d, 1) <= gap_end,
+                 F.sequence(F.date_add(d, 1), gap_end)).otherwise(no_days)
+
+    def zero_day(g: Column) -> Column:
+        return F.struct(g.alias("calendar_date"),
+                        *[F.lit(0).cast("bigint").alias(m) for m in measures])
+
+    day = F.struct(d.alias("calendar_date"), *[F.col(m) for m in measures])
+    filled = F.concat(F.array(day), F.transform(gap, zero_day))
+    return (counts.withColumn("next_day", F.lead(d).over(Window.orderBy(d)))
+            .select(F.explode(filled).alias("day")).select("day.*"))
 
 
 def user_lifecycle_summary(events: DataFrame, as_of, **page) -> DataFrame:
-    """One row per non-NULL visitor: first and last active day, counts and status at as_of."""
-    flags = lifecycle_flags(events, as_of, **page).filter(F.col("user_id").isNotNull())
-    d = F.col("calendar_date")
-    return flags.groupBy("user_id").agg(
-        F.min("first_visit_date").alias("first_visit_date"),
-        F.max(F.when(F.col("is_student_active") == 1, d)).alias("last_active_date"),
-        F.sum("is_student_active").cast("bigint").alias("active_days"),
-        F.sum("is_churned").cast("bigint").alias("churn_events"),
-        F.sum("is_winback").cast("bigint").alias("winback_days"),
-        F.max(F.when(d == _date(as_of), F.col("is_student_active"))).alias("_active_as_of"),
-    ).select("user_id", "first_visit_date", "last_active_date", "active_days", "churn_events",
-             "winback_days",
-             F.when(F.col("_active_as_of") == 1, "active").otherwise("churned").alias("status"))
+    """One row per non-NULL visitor: first and last active day, counts and status at as_of.
+
+    Read straight off the user's sorted active days: churn events are the active runs that
+    end before ``as_of``, winback days the active days after the first churn day.
+    """
+    as_of_c = _date(as_of)
+    per_user = (user_active_days(events, as_of, **page)
+                .filter(F.col("user_id").isNotNull()
+                        & (F.col("first_visit_date") <= as_of_c))
+                .withColumnRenamed("active_days", "days"))
+    days = F.col("days")
+    first_churn = F.date_add("first_visit_date", F.col("lead_run"))
+    run_ends = F.filter(days, lambda d, i: (F.date_add(d, 1) <= as_of_c) & F.coalesce(
+        F.try_element_at(days, i + 2) != F.date_add(d, 1), F.lit(True)))
+    return per_user.select(
+        "user_id", "first_visit_date",
+        F.array_max(days).alias("last_active_date"),
+        F.size(days).cast("bigint").alias("active_days"),
+        F.size(run_ends).cast("bigint").alias("churn_events"),
+        F.size(F.filter(days, lambda d: d > first_churn)).cast("bigint").alias("winback_days"),
+        F.when(F.array_contains(days, as_of_c), "active").otherwise("churned").alias("status"))
 
 
 def approx_retention_cohorts(events: DataFrame, as_of, min_cohort=DEFAULT_MIN_COHORT,
