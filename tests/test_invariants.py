@@ -34,6 +34,32 @@ def test_additions_minus_churns_track_activity(events):
     assert checked.filter(F.col("net") != F.col("is_student_active")).count() == 0
 
 
+def test_weekly_growth_accounting_balances(events):
+    weeks = R.lifecycle_weekly_counts(events, RJ.AS_OF).orderBy("week_start").collect()
+    assert weeks, "the test tables have visits to the page"
+    previous = 0
+    for week, row in enumerate(weeks):
+        if week:
+            assert (row.week_start - weeks[week - 1].week_start).days == 7
+        assert row.active_users == (previous + row.new_users + row.resurrected_users
+                                    - row.churned_users)
+        assert row.retained_users + row.new_users + row.resurrected_users == row.active_users
+        previous = row.active_users
+
+
+def test_daily_counts_match_the_flag_table(events):
+    daily = R.lifecycle_daily_counts(events, RJ.AS_OF)
+    flags = R.lifecycle_flags(events, RJ.AS_OF).filter(F.col("user_id").isNotNull())
+    from_flags = flags.groupBy("calendar_date").agg(
+        F.sum("is_student_active").cast("bigint").alias("active_users"),
+        F.sum("is_gross_add").cast("bigint").alias("gross_adds"),
+        F.sum("is_addition").cast("bigint").alias("additions"),
+        F.sum("is_churned").cast("bigint").alias("churns"),
+        F.sum("is_winback").cast("bigint").alias("winbacks"))
+    assert daily.exceptAll(from_flags).count() == 0
+    assert from_flags.exceptAll(daily).count() == 0
+
+
 def test_every_member_has_one_gross_add(events):
     flags = R.lifecycle_flags(events, RJ.AS_OF).filter(F.col("user_id").isNotNull())
     per_user = flags.groupBy("user_id").agg(F.sum("is_gross_add").alias("g"))

@@ -334,20 +334,78 @@ def lifecycle_daily_counts(events: DataFrame, as_of, **page) -> DataFrame:
                   F.sum("addition").cast("bigint").alias("additions"),
                   F.sum("churn").cast("bigint").alias("churns"),
                   F.sum("winback").cast("bigint").alias("winbacks")))
-    d = F.col("calendar_date")
-    gap_end = F.coalesce(F.date_sub("next_day", 1), as_of_c)
-    no_days = F.array().cast("array<date>")
-    gap = F.when(F.date_add(d, 1) <= gap_end,
-                 F.sequence(F.date_add(d, 1), gap_end)).otherwise(no_days)
-
-    def zero_day(g: Column) -> Column:
-        return F.struct(g.alias("calendar_date"),
-                        *[F.lit(0).cast("bigint").alias(m) for m in measures])
-
-    day = F.struct(d.alias("calendar_date"), *[F.col(m) for m in measures])
-    filled = F.concat(F.array(day), F.transform(gap, zero_day))
-    return (counts.withColumn("next_day", F.lead(d).over(Window.orderBy(d)))
-            .select(F.explode(filled).alias("day")).select("day.*"))
+    return _fill_calendar(counts, "calendar_date", measures, as_of_c, 1)
+
+
+def _fill_calendar(counts: DataFrame, key: str, measures: list[str], last: Column,
+                   step_days: int) -> DataFrame:
+    """Adds zero rows for the periods missing between the first counted period and ``last``.
+
+    ``counts`` holds one row per period (day or week), so a single ordered window over it is
+    bounded by the length of the calendar, not by the data; each period emits itself and the
+    zero periods up to the next counted one (or to ``last``).
+    """
+    p = F.col(key)
+    step = F.expr(f"INTERVAL {step_days} DAYS")
+    after = F.date_add(p, step_days)
+    gap_end = F.coalesce(F.date_sub("next_period", step_days), last)
+    gap = F.when(after <= gap_end, F.sequence(after, gap_end, step)).otherwise(
+        F.array().cast("array<date>"))
+
+    def zero_period(g: Column) -> Column:
+        return F.struct(g.alias(key), *[F.lit(0).cast("bigint").alias(m) for m in measures])
+
+    period = F.struct(p.alias(key), *[F.col(m) for m in measures])
+    filled = F.concat(F.array(period), F.transform(gap, zero_period))
+    return (counts.withColumn("next_period", F.lead(p).over(Window.orderBy(p)))
+            .select(F.explode(filled).alias("period")).select("period.*"))
+
+
+def lifecycle_weekly_counts(events: DataFrame, as_of, **page) -> DataFrame:
+    """Weekly growth accounting: active, new, retained, resurrected and churned users.
+
+    Weeks start on Monday; a non-NULL user is active in a week with any active day on or
+    before ``as_of``. ``new_users`` are in their first active week, ``retained_users`` were
+    also active the week before, ``resurrected_users`` were not (and are not new), and
+    ``churned_users`` were active the week before but not in this one. Every week from the
+    earliest first week to the week of ``as_of`` appears. For every week,
+    ``active = previous active + new + resurrected - churned``. Like the daily report, it is
+    counted from each user's sorted active weeks, never from a user-by-week spine.
+    """
+    as_of_c = _date(as_of)
+    last_week = _monday(as_of_c)
+    per_user = (user_active_days(events, as_of, **page)
+                .filter(F.col("user_id").isNotNull())
+                .select("user_id", F.array_sort(F.array_distinct(
+                    F.transform("active_days", _monday))).alias("weeks")))
+    weeks = F.col("weeks")
+    i = F.col("pos")
+    w = F.col("week")
+    # At position 0 the lookup reads the week itself, which never equals the week before.
+    prev_active = F.try_element_at(weeks, F.greatest(i, F.lit(1))) == F.date_sub(w, 7)
+    next_active = F.coalesce(F.try_element_at(weeks, i + 2) == F.date_add(w, 7), F.lit(False))
+    one = F.lit(1)
+    zero = F.lit(0)
+    cell = F.explode(F.array(
+        F.struct(w.alias("week_start"), one.alias("active"), _flag(i == 0).alias("new"),
+                 _flag(prev_active).alias("retained"),
+                 _flag(~prev_active & (i > 0)).alias("resurrected"), zero.alias("churned")),
+        F.when(~next_active & (F.date_add(w, 7) <= last_week),
+               F.struct(F.date_add(w, 7).alias("week_start"), zero.alias("active"),
+                        zero.alias("new"), zero.alias("retained"), zero.alias("resurrected"),
+                        one.alias("churned"))),
+    )).alias("cell")
+    measures = ["active_users", "new_users", "retained_users", "resurrected_users",
+                "churned_users"]
+    counts = (per_user.select(F.posexplode("weeks").alias("pos", "week"), "weeks")
+              .select(cell).filter(F.col("cell").isNotNull()).select("cell.*")
+              .groupBy("week_start").agg(
+                  F.sum("active").cast("bigint").alias("active_users"),
+                  F.sum("new").cast("bigint").alias("new_users"),
+                  F.sum("retained").cast("bigint").alias("retained_users"),
+                  F.sum("resurrected").cast("bigint").alias("resurrected_users"),
+                  F.sum("churned").cast("bigint").alias("churned_users")))
+    return _fill_calendar(counts, "week_start", measures, last_week, 7)
 
 
 def user_lifecycle_summary(events: DataFrame, as_of, **page) -> DataFrame:

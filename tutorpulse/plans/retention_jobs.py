@@ -98,6 +98,10 @@ def lifecycle_daily_counts_report(spark: SparkSession, base_dir: str) -> DataFra
     return R.lifecycle_daily_counts(_events(spark, base_dir), AS_OF)
 
 
+def lifecycle_weekly_counts_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.lifecycle_weekly_counts(_events(spark, base_dir), AS_OF)
+
+
 def user_lifecycle_summary_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.user_lifecycle_summary(_events(spark, base_dir), AS_OF)
 
@@ -279,6 +283,35 @@ SELECT calendar_date,
   CAST(SUM(is_winback) AS BIGINT) AS winbacks
 FROM flags WHERE user_id IS NOT NULL GROUP BY 1"""
 
+LIFECYCLE_WEEKLY_COUNTS_SQL = f"""WITH
+weeks_active AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', CAST(event_ts_ist AS DATE)) AS DATE) AS wk
+  FROM page_events
+  WHERE {_MATCH} AND user_id IS NOT NULL AND CAST(event_ts_ist AS DATE) <= DATE '2025-01-07'
+),
+first_weeks AS (SELECT user_id, MIN(wk) AS first_wk FROM weeks_active GROUP BY 1),
+calendar AS (
+  SELECT CAST(w AS DATE) AS wk
+  FROM range((SELECT MIN(first_wk) FROM first_weeks), DATE '2025-01-07', INTERVAL 7 DAY) t(w)
+),
+spine AS (
+  SELECT c.wk, f.user_id, f.first_wk FROM calendar c JOIN first_weeks f ON c.wk >= f.first_wk
+),
+status AS (
+  SELECT s.wk, s.first_wk, a.user_id IS NOT NULL AS active,
+         COALESCE(LAG(a.user_id IS NOT NULL) OVER (PARTITION BY s.user_id ORDER BY s.wk),
+                  FALSE) AS prev_active
+  FROM spine s LEFT JOIN weeks_active a ON a.user_id = s.user_id AND a.wk = s.wk
+)
+SELECT wk AS week_start,
+  CAST(SUM(CASE WHEN active THEN 1 ELSE 0 END) AS BIGINT) AS active_users,
+  CAST(SUM(CASE WHEN wk = first_wk THEN 1 ELSE 0 END) AS BIGINT) AS new_users,
+  CAST(SUM(CASE WHEN active AND prev_active THEN 1 ELSE 0 END) AS BIGINT) AS retained_users,
+  CAST(SUM(CASE WHEN active AND NOT prev_active AND wk > first_wk THEN 1 ELSE 0 END) AS BIGINT)
+    AS resurrected_users,
+  CAST(SUM(CASE WHEN NOT active AND prev_active THEN 1 ELSE 0 END) AS BIGINT) AS churned_users
+FROM status GROUP BY 1"""
+
 USER_LIFECYCLE_SUMMARY_SQL = f"""WITH {_FLAGS}
 SELECT user_id, MIN(first_visit_date) AS first_visit_date,
   MAX(CASE WHEN is_student_active = 1 THEN calendar_date END) AS last_active_date,
