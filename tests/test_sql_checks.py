@@ -31,7 +31,8 @@ AT_SCALE = {"retention_cohorts", "lifecycle_daily_flags", "retention_matrix",
             "exam_attendance_counts", "machine_duration_percentiles", "baseline_class_ledger",
             "cohort_margin_summary", "baseline_margin_summary", "margin_by_region",
             "orphan_reference_audit", "free_invoice_rule_counts", "page_visit_rise_by_page",
-            "lifecycle_daily_counts", "user_lifecycle_summary", "lifecycle_weekly_counts"}
+            "lifecycle_daily_counts", "user_lifecycle_summary", "lifecycle_weekly_counts",
+            "tutor_payout_by_region_month"}
 # When deliveries tie on the earliest arrival, which one is kept is left open: compare the
 # key and the arrival time only.
 TIE_OPEN = {"page_events_ingest": ["event_id", "event_date", "received_at"]}

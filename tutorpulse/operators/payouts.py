@@ -58,6 +58,40 @@ def clean_payouts(class_payout: DataFrame) -> DataFrame:
         "derived_region_payout", "class_payout_og", "created_at", "payouts_for_class")
 
 
+def payout_by_region_month(class_payout: DataFrame, class_log: DataFrame,
+                           factor: int = NO_SHOW_FACTOR) -> DataFrame:
+    """Normalized tutor payout per class by reporting region and month of the class.
+
+    Payout rows that repeat an id are copies and count once. Each payout takes the month of
+    its class (the earliest ``class_taken_on`` recorded for the class id); payouts whose class
+    is unknown, undated or NULL fall in a NULL month. Per (``derived_region_payout``,
+    ``month``): ``classes`` paid (distinct non-NULL class ids), ``payouts``,
+    ``no_show_payouts``, ``payout_inr`` (sum of ``class_payout_og``) and
+    ``payout_per_class`` (``payout_inr / classes``, NULL without classes).
+
+    Payouts are first reduced per (class, region), which collapses every payout without a
+    class into one row per region, so no join partition gathers them; the class log is reduced
+    per id on the same partitioning the join needs, so it is shuffled once.
+    """
+    payouts = parse_payouts(class_payout.dropDuplicates(["id"]), factor)
+    per_class = payouts.groupBy("class_log_id", "derived_region_payout").agg(
+        F.count("*").alias("_payouts"),
+        F.count_if(F.coalesce(F.col("no_show_payout"), F.lit(False))).alias("_no_shows"),
+        F.sum("class_payout_og").alias("_payout"))
+    months = class_log.groupBy(F.col("id").alias("_class_id")).agg(
+        F.min(F.trunc("class_taken_on", "month")).alias("month"))
+    joined = per_class.join(months, per_class["class_log_id"] == months["_class_id"], "left")
+    payout_inr = F.sum("_payout").cast("decimal(28,2)")
+    return (joined.groupBy("derived_region_payout", "month").agg(
+        F.count("class_log_id").alias("classes"),
+        F.sum("_payouts").cast("bigint").alias("payouts"),
+        F.sum("_no_shows").cast("bigint").alias("no_show_payouts"),
+        payout_inr.alias("payout_inr"))
+        .withColumn("payout_per_class",
+                    F.col("payout_inr").cast("double")
+                    / F.nullif(F.col("classes"), F.lit(0)).cast("double")))
+
+
 def payout_duplicate_audit(class_payout: DataFrame) -> DataFrame:
     """Classes with more than one payout row: rows, distinct payouts, copies, pre-tax total."""
     per_id = class_payout.groupBy("class_log_id", "id").agg(

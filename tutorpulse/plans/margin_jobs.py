@@ -109,6 +109,11 @@ def region_normalization_report(spark: SparkSession, base_dir: str) -> DataFrame
     return PO.region_normalization(load_table(spark, base_dir, "class_payout"))
 
 
+def tutor_payout_by_region_month_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PO.payout_by_region_month(load_table(spark, base_dir, "class_payout"),
+                                     load_table(spark, base_dir, "class_log"))
+
+
 def payout_duplicate_audit_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return PO.payout_duplicate_audit(load_table(spark, base_dir, "class_payout"))
 
@@ -328,6 +333,22 @@ SELECT id, class_log_id, amount_pre_tax, no_show_payout, class_payout_og FROM pa
 REGION_NORMALIZATION_SQL = f"""WITH {_PAYOUTS}
 SELECT id, class_log_id, region, derived_region_payout FROM payouts2"""
 
+TUTOR_PAYOUT_BY_REGION_MONTH_SQL = f"""WITH {_PAYOUTS},
+unique_payouts AS (SELECT DISTINCT * FROM payouts2),
+months AS (
+  SELECT id, MIN(CAST(date_trunc('month', class_taken_on) AS DATE)) AS month
+  FROM class_log GROUP BY id
+)
+SELECT p.derived_region_payout, m.month,
+  COUNT(DISTINCT p.class_log_id) AS classes,
+  COUNT(*) AS payouts,
+  COUNT(*) FILTER (WHERE p.no_show_payout) AS no_show_payouts,
+  CAST(SUM(p.class_payout_og) AS DECIMAL(28,2)) AS payout_inr,
+  CAST(SUM(p.class_payout_og) AS DOUBLE) / NULLIF(COUNT(DISTINCT p.class_log_id), 0)
+    AS payout_per_class
+FROM unique_payouts p LEFT JOIN months m ON p.class_log_id = m.id
+GROUP BY 1, 2"""
+
 PAYOUT_DUPLICATE_AUDIT_SQL = """
 WITH d AS (SELECT DISTINCT class_log_id, id, amount_pre_tax FROM class_payout),
 r AS (SELECT class_log_id, COUNT(*) AS payout_rows FROM class_payout GROUP BY 1)
