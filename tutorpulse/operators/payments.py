@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tutorpulse.functions.expressions import exact_ratio, like_any, round_money
@@ -85,6 +85,53 @@ def payment_unit_rate_rounded(payment: DataFrame, link: DataFrame) -> DataFrame:
     )
 
 
+def payment_cohort_revenue(payment: DataFrame, link: DataFrame) -> DataFrame:
+    """Paid revenue by month of each student's first paid payment and months since.
+
+    Only payments tagged paid by the invoice rules count, and only those with a student and a
+    payment date. A student's cohort is the month of their first paid payment. Per
+    (``cohort_month``, ``months_since``): ``cohort_students`` (students of the cohort),
+    ``paying_students``, ``payments``, ``classes`` (prepaid classes bought), ``revenue_inr``
+    (sum of the base-currency amounts) and ``revenue_per_class``, the revenue of payments
+    with an amount and a positive class count divided by their classes.
+
+    Payments are summed per student and month first (a map-side partial aggregate), so the
+    window that finds each student's first month sees at most one row per month a student
+    paid in, whatever the number of payments of one account.
+    """
+    paid = (with_link(payment, link)
+            .filter((payment_tag(F.col("invoice_id")) == PAID_TAG)
+                    & F.col("student_id").isNotNull() & F.col("paid_on").isNotNull()))
+    priced = F.col("amount").isNotNull() & (F.col("no_classes") > 0)
+    per_month = paid.groupBy("student_id", F.trunc("paid_on", "month").alias("month")).agg(
+        F.count("*").alias("_payments"),
+        F.sum("no_classes").alias("_classes"),
+        F.sum("amount").alias("_revenue"),
+        F.sum(F.when(priced, F.col("amount"))).alias("_priced_revenue"),
+        F.sum(F.when(priced, F.col("no_classes"))).alias("_priced_classes"))
+    cohort_month = F.min("month").over(Window.partitionBy("student_id"))
+    aged = (per_month.withColumn("cohort_month", cohort_month)
+            .withColumn("months_since",
+                        F.months_between("month", "cohort_month").cast("int")))
+    cells = aged.groupBy("cohort_month", "months_since").agg(
+        F.count("*").alias("paying_students"),
+        F.sum("_payments").cast("bigint").alias("payments"),
+        F.sum("_classes").cast("bigint").alias("classes"),
+        F.sum("_revenue").cast("decimal(28,2)").alias("revenue_inr"),
+        F.sum("_priced_revenue").alias("_priced_revenue"),
+        F.sum("_priced_classes").alias("_priced_classes"))
+    # Every student pays in their cohort month, so the age-0 cell counts the whole cohort;
+    # the window runs over one row per (cohort, age), a calendar-bounded set.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("paying_students"))).over(
+        Window.partitionBy("cohort_month"))
+    return cells.select(
+        "cohort_month", "months_since", size.alias("cohort_students"), "paying_students",
+        "payments", "classes", "revenue_inr",
+        (F.col("_priced_revenue").cast("double")
+         / F.nullif(F.col("_priced_classes"), F.lit(0)).cast("double"))
+        .alias("revenue_per_class"))
+
+
 def credits_inr(rate: Column, credits: Column) -> Column:
     return round_money(rate * credits, 2)
 

@@ -85,6 +85,11 @@ def free_invoice_rule_counts_report(spark: SparkSession, base_dir: str) -> DataF
     return P.free_invoice_rule_counts(m.payment, m.payment_link)
 
 
+def payment_cohort_revenue_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.payment_cohort_revenue(load_table(spark, base_dir, "payment"),
+                                    load_table(spark, base_dir, "payment_link"))
+
+
 def transfer_payments_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return MarginInputs.load(spark, base_dir).transfers()
 
@@ -250,6 +255,30 @@ PAYMENT_TAGGING_SQL = f"""
 SELECT A.payment_id, B.invoice_id, {_FREE_SQL} AS payment_tags
 FROM payment A LEFT JOIN payment_link B ON A.payment_id = B.id"""
 
+PAYMENT_COHORT_REVENUE_SQL = f"""WITH paid AS (
+  SELECT A.student_id, CAST(date_trunc('month', A.paid_on) AS DATE) AS month, A.amount,
+         A.no_classes
+  FROM payment A LEFT JOIN payment_link B ON A.payment_id = B.id
+  WHERE {_FREE_SQL} = 'Paid_classes' AND A.student_id IS NOT NULL AND A.paid_on IS NOT NULL
+),
+cohorts AS (SELECT student_id, MIN(month) AS cohort_month FROM paid GROUP BY 1),
+aged AS (
+  SELECT c.cohort_month,
+    CAST(date_diff('month', c.cohort_month, p.month) AS INTEGER) AS months_since, p.*
+  FROM paid p JOIN cohorts c ON p.student_id = c.student_id
+),
+sizes AS (SELECT cohort_month, COUNT(*) AS cohort_students FROM cohorts GROUP BY 1)
+SELECT a.cohort_month, a.months_since, s.cohort_students,
+  COUNT(DISTINCT a.student_id) AS paying_students,
+  COUNT(*) AS payments,
+  CAST(SUM(a.no_classes) AS BIGINT) AS classes,
+  CAST(SUM(a.amount) AS DECIMAL(28,2)) AS revenue_inr,
+  CAST(SUM(a.amount) FILTER (WHERE a.amount IS NOT NULL AND a.no_classes > 0) AS DOUBLE)
+    / NULLIF(SUM(a.no_classes) FILTER (WHERE a.amount IS NOT NULL AND a.no_classes > 0), 0)
+    AS revenue_per_class
+FROM aged a JOIN sizes s ON a.cohort_month = s.cohort_month
+GROUP BY a.cohort_month, a.months_since, s.cohort_students"""
+
 _RULES = ["%test%", "%dup%", "%can%", "%cls_extension%", "%tets%", "%stuent_up_%",
           "%upgrade_v2%", "%free%", "%dummy%", "%dummy_uae_n%"]
 _RULE_FLAGS = ",\n  ".join(
