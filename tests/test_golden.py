@@ -86,6 +86,49 @@ def test_retention_matrix_zero_and_null_cells(spark, retention_events):
     assert (later.day_0, later.day_1, later.day_2, later.day_3) == (1.0, 0.0, 0.0, None)
 
 
+def test_lifecycle_daily_counts_golden(spark, retention_events):
+    got = [(r.calendar_date.day, r.active_users, r.gross_adds, r.additions, r.churns,
+            r.winbacks)
+           for r in R.lifecycle_daily_counts(retention_events, AS_OF).orderBy("calendar_date")
+           .collect()]
+    assert got == [(21, 1, 1, 1, 0, 0), (22, 2, 2, 2, 1, 0), (23, 2, 0, 1, 1, 1),
+                   (24, 1, 1, 1, 2, 0), (25, 1, 0, 1, 1, 1), (26, 1, 0, 0, 0, 1)]
+
+
+def test_lifecycle_daily_counts_fill_days_without_activity(spark):
+    home = ("/circle", "Circle Home")
+    events = visits(spark, [("a", 1, *home), ("a", 4, *home), ("a", 4, *home)])
+    got = [(r.calendar_date.day, r.active_users, r.gross_adds, r.additions, r.churns,
+            r.winbacks)
+           for r in R.lifecycle_daily_counts(events, D(2024, 12, 6)).orderBy("calendar_date")
+           .collect()]
+    assert got == [(1, 1, 1, 1, 0, 0), (2, 0, 0, 0, 1, 0), (3, 0, 0, 0, 0, 0),
+                   (4, 1, 0, 1, 0, 1), (5, 0, 0, 0, 1, 0), (6, 0, 0, 0, 0, 0)]
+
+
+def test_user_lifecycle_summary_golden(spark, retention_events):
+    rows = {r.user_id: r for r in R.user_lifecycle_summary(retention_events, AS_OF).collect()}
+    assert set(rows) == {"u1", "u2", "u3", "u4"}
+    u1, u3 = rows["u1"], rows["u3"]
+    assert (u1.first_visit_date.day, u1.last_active_date.day, u1.active_days,
+            u1.churn_events, u1.winback_days, u1.status) == (22, 26, 4, 1, 2, "active")
+    assert (u3.first_visit_date.day, u3.last_active_date.day, u3.active_days,
+            u3.churn_events, u3.winback_days, u3.status) == (21, 23, 2, 2, 1, "churned")
+
+
+def test_lifecycle_weekly_counts_golden(spark):
+    home = ("/circle", "Circle Home")
+    # 2 December 2024 is a Monday.
+    events = visits(spark, [("a", 2, *home), ("a", 16, *home), ("b", 3, *home),
+                            ("b", 10, *home), ("b", 11, *home), (None, 2, *home)])
+    got = [(r.week_start.day, r.active_users, r.new_users, r.retained_users,
+            r.resurrected_users, r.churned_users)
+           for r in R.lifecycle_weekly_counts(events, D(2024, 12, 24)).orderBy("week_start")
+           .collect()]
+    assert got == [(2, 2, 2, 0, 0, 0), (9, 1, 0, 1, 0, 1), (16, 1, 0, 0, 1, 1),
+                   (23, 0, 0, 0, 0, 1)]
+
+
 def test_rise_needs_adjacent_days_and_strict_increase(spark):
     series = spark.createDataFrame(
         [(D(2024, 1, d), v) for d, v in [(1, 10), (2, 25), (3, 25), (5, 30), (6, None),
@@ -242,6 +285,79 @@ def test_threshold_share_and_loss(spark, economics):
     assert loss["c9"] == 75.0 and loss["c3"] is None
 
 
+def test_transfer_cohort_margin_delta_golden(spark):
+    ledger = spark.createDataFrame(
+        [("s1", D(2024, 4, 1), Decimal("1000.0"), Decimal("400.00")),
+         ("s1", D(2024, 5, 1), Decimal("100.0"), Decimal("150.00")),
+         ("s1", D(2024, 6, 1), Decimal("1000.0"), None),
+         ("s2", D(2024, 7, 1), Decimal("500.0"), Decimal("100.00"))],
+        "student_id string, class_taken_on date, inr_rpc_rounded decimal(18,1), "
+        "class_payout_og decimal(18,2)")
+    changes = spark.createDataFrame(
+        [("s1", D(2024, 6, 1), "x"), ("s1", D(2024, 5, 1), "x"), ("s1", D(2024, 5, 1), "x"),
+         ("s2", D(2024, 3, 1), "x"), ("s3", D(2024, 12, 1), "x"), (None, D(2024, 1, 1), "x")],
+        "student_id string, change_date date, source string")
+    rows = {r.student_id: r for r in
+            M.transfer_cohort_margin_delta(ledger, changes, D(2024, 10, 31)).collect()}
+    assert set(rows) == {"s1", "s2"}
+    s1, s2 = rows["s1"], rows["s2"]
+    assert (s1.change_date, s1.classes_before, s1.avg_gm_before, s1.classes_after,
+            s1.avg_gm_after, s1.gm_delta) == (D(2024, 5, 1), 1, 60.0, 2, -50.0, -110.0)
+    assert (s2.classes_before, s2.avg_gm_before, s2.classes_after, s2.avg_gm_after,
+            s2.gm_delta) == (0, None, 1, 80.0, None)
+
+
+def test_payout_by_region_month_golden(spark):
+    def meta(region, no_show=False):
+        return json.dumps({"region": region, "no_show_payout": no_show})
+    payouts = spark.createDataFrame(
+        [("p1", "c1", Decimal("110.00"), Decimal("100.00"), meta("ROW 1"), DEC),
+         ("p1", "c1", Decimal("110.00"), Decimal("100.00"), meta("ROW 1"), DEC),
+         ("p2", "c2", Decimal("55.00"), Decimal("50.00"), meta("ROW 2", True), DEC),
+         ("p3", "c2", Decimal("11.00"), Decimal("10.00"), meta("ROW 2"), DEC),
+         ("p4", "c9", Decimal("11.00"), Decimal("10.00"), meta("India"), DEC),
+         ("p5", None, Decimal("11.00"), Decimal("10.00"), meta("India"), DEC)],
+        SCHEMAS["class_payout"])
+    classes = spark.createDataFrame(
+        [("c1", "sc", "t", D(2024, 5, 3), None), ("c2", "sc", "t", D(2024, 5, 30), None)],
+        SCHEMAS["class_log"])
+    rows = {(r.derived_region_payout, r.month): r
+            for r in PO.payout_by_region_month(payouts, classes).collect()}
+    row = rows[("ROW", D(2024, 5, 1))]
+    assert (row.classes, row.payouts, row.no_show_payouts, row.payout_inr,
+            row.payout_per_class) == (2, 3, 1, Decimal("310.00"), 155.0)
+    india = rows[("India", None)]
+    assert (india.classes, india.payouts, india.payout_inr, india.payout_per_class) == \
+        (1, 2, Decimal("20.00"), 20.0)
+
+
+def test_payment_cohort_revenue_golden(spark):
+    payments = spark.createDataFrame(
+        [("a1", "s1", "t", "5", D(2024, 1, 5), "i", None, Decimal("1000.00"), None, 10, "HIGH"),
+         ("a2", "s1", "t", "5", D(2024, 1, 20), "i", None, Decimal("500.00"), None, 0, "HIGH"),
+         ("a3", "s1", "t", "5", D(2024, 3, 2), "i", None, Decimal("800.00"), None, 4, "HIGH"),
+         ("a4", "s2", "t", "5", D(2024, 3, 9), "i", None, Decimal("300.00"), None, 3, "HIGH"),
+         ("a5", "s3", "t", "5", D(2024, 1, 9), "i", None, Decimal("900.00"), None, 9, "HIGH"),
+         ("a6", "s4", "t", "5", D(2024, 1, 9), "i", None, Decimal("900.00"), None, 9, "HIGH")],
+        SCHEMAS["payment"])
+    links = spark.createDataFrame(
+        [(pid, inv, None, "INR", None, None) for pid, inv in
+         [("a1", "INV-1"), ("a2", "INV-2"), ("a3", "INV-3"), ("a4", "INV-4"),
+          ("a5", "test-5")]],
+        SCHEMAS["payment_link"])
+    rows = {(r.cohort_month, r.months_since): r
+            for r in P.payment_cohort_revenue(payments, links).collect()}
+    assert set(rows) == {(D(2024, 1, 1), 0), (D(2024, 1, 1), 2), (D(2024, 3, 1), 0)}
+    jan0, jan2, mar0 = rows[(D(2024, 1, 1), 0)], rows[(D(2024, 1, 1), 2)], \
+        rows[(D(2024, 3, 1), 0)]
+    assert (jan0.cohort_students, jan0.paying_students, jan0.payments, jan0.classes,
+            jan0.revenue_inr, jan0.revenue_per_class) == \
+        (1, 1, 2, 10, Decimal("1500.00"), 100.0)
+    assert (jan2.cohort_students, jan2.paying_students, jan2.revenue_per_class) == \
+        (1, 1, 200.0)
+    assert (mar0.cohort_students, mar0.classes, mar0.revenue_per_class) == (1, 3, 100.0)
+
+
 def test_free_classes_stay_in_the_cohort_summary_but_not_the_paid_margins(spark, economics):
     baseline = _ledger(economics, False)
     assert {r.class_log_id for r in baseline.filter(F.col("payment_tags") == "Free_classes")

@@ -32,7 +32,8 @@ AT_SCALE = {"retention_cohorts", "lifecycle_daily_flags", "retention_matrix",
             "cohort_margin_summary", "baseline_margin_summary", "margin_by_region",
             "orphan_reference_audit", "free_invoice_rule_counts", "page_visit_rise_by_page",
             "lifecycle_daily_counts", "user_lifecycle_summary", "lifecycle_weekly_counts",
-            "tutor_payout_by_region_month", "payment_cohort_revenue"}
+            "tutor_payout_by_region_month", "payment_cohort_revenue",
+            "transfer_cohort_margin_delta"}
 # When deliveries tie on the earliest arrival, which one is kept is left open: compare the
 # key and the arrival time only.
 TIE_OPEN = {"page_events_ingest": ["event_id", "event_date", "received_at"]}

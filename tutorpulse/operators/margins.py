@@ -59,6 +59,34 @@ def cohort_margin_summary(cohort_ledger: DataFrame) -> DataFrame:
             .orderBy("student_id"))
 
 
+def transfer_cohort_margin_delta(cohort_ledger: DataFrame, payout_change: DataFrame,
+                                 cutoff) -> DataFrame:
+    """Margin of each transfer-cohort student before and after their payout-scheme change.
+
+    The change date is the student's earliest ``payout_change`` on or before ``cutoff`` (the
+    one that made them a cohort member). Classes taken before it are ``before``, on or after
+    it ``after``; free classes and losses count, as in the cohort summary. Per student:
+    class counts and unweighted mean ``gm_pct`` on each side, and ``gm_delta`` = after minus
+    before (NULL unless both sides have a margin).
+
+    The change dates are one row per student, joined on ``student_id`` after the ledger is
+    built; the per-side means are conditional aggregates of a single ``groupBy``.
+    """
+    changes = (payout_change
+               .filter(F.col("student_id").isNotNull()
+                       & (F.col("change_date") <= F.lit(cutoff).cast("date")))
+               .groupBy("student_id").agg(F.min("change_date").alias("change_date")))
+    rows = with_margin(cohort_ledger).join(changes, "student_id")
+    before = F.col("class_taken_on") < F.col("change_date")
+    gm = F.col("gm_pct")
+    return (rows.groupBy("student_id", "change_date").agg(
+        F.count_if(before).alias("classes_before"),
+        mean(F.when(before, gm)).alias("avg_gm_before"),
+        F.count_if(~before).alias("classes_after"),
+        mean(F.when(~before, gm)).alias("avg_gm_after"))
+        .withColumn("gm_delta", F.col("avg_gm_after") - F.col("avg_gm_before")))
+
+
 def baseline_margin_summary(margins: DataFrame) -> DataFrame:
     """Per student, fee tier and native rate; only groups with a positive mean margin."""
     return (margins

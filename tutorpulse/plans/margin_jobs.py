@@ -164,6 +164,11 @@ def cohort_margin_summary_report(spark: SparkSession, base_dir: str) -> DataFram
     return M.cohort_margin_summary(MarginInputs.load(spark, base_dir).ledger(True))
 
 
+def transfer_cohort_margin_delta_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = MarginInputs.load(spark, base_dir)
+    return M.transfer_cohort_margin_delta(m.ledger(True), m.payout_change, P.COHORT_CUTOFF)
+
+
 def baseline_margin_summary_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.baseline_margin_summary(_margins(spark, base_dir))
 
@@ -456,6 +461,28 @@ SELECT student_id, scf_enrollment_type,
   CAST(SUM(gm_pct) AS DOUBLE) / NULLIF(COUNT(gm_pct), 0) AS avg_gross_margins
 FROM B GROUP BY 1, 2 ORDER BY 1"""
 
+TRANSFER_COHORT_MARGIN_DELTA_SQL = f"""WITH {_LEDGER2},
+B AS (SELECT *, {_gm_sql('inr_rpc_rounded', 'class_payout_og')} AS gm_pct FROM ledger2),
+changes AS (
+  SELECT student_id, MIN(change_date) AS change_date FROM payout_change
+  WHERE student_id IS NOT NULL AND change_date <= DATE '2024-10-31' GROUP BY 1
+),
+sides AS (
+  SELECT B.student_id, c.change_date, B.gm_pct, B.class_taken_on < c.change_date AS before
+  FROM B JOIN changes c ON B.student_id = c.student_id
+),
+agg AS (
+  SELECT student_id, change_date,
+    COUNT(*) FILTER (WHERE before) AS classes_before,
+    CAST(SUM(gm_pct) FILTER (WHERE before) AS DOUBLE)
+      / NULLIF(COUNT(gm_pct) FILTER (WHERE before), 0) AS avg_gm_before,
+    COUNT(*) FILTER (WHERE NOT before) AS classes_after,
+    CAST(SUM(gm_pct) FILTER (WHERE NOT before) AS DOUBLE)
+      / NULLIF(COUNT(gm_pct) FILTER (WHERE NOT before), 0) AS avg_gm_after
+  FROM sides GROUP BY 1, 2
+)
+SELECT *, avg_gm_after - avg_gm_before AS gm_delta FROM agg"""
+
 BASELINE_MARGIN_SUMMARY_SQL = f"""WITH {_MARGINS}
 SELECT student_id, scf_enrollment_type, currency_rpc_rounded,
   CAST(SUM(currency_rpc_rounded) AS DOUBLE) / NULLIF(COUNT(currency_rpc_rounded), 0) AS cpc,
