@@ -105,6 +105,15 @@ def test_retention_has_no_spine(spark):
     assert "sequence(" not in plan
 
 
+def test_growth_counts_have_no_user_day_spine(spark):
+    for job in (RJ.lifecycle_daily_counts_report, RJ.lifecycle_weekly_counts_report,
+                RJ.user_lifecycle_summary_report):
+        plan = _plan(job(spark, data_dir("sf0.001")))
+        assert "sequence(first_visit_date" not in plan, job.__name__
+    spine = _plan(RJ.lifecycle_daily_flags_report(spark, data_dir("sf0.001")))
+    assert "sequence(first_visit_date" in spine
+
+
 def test_rise_has_no_single_partition_window(spark):
     for job in (SJ.daily_active_rise_report, SJ.page_visit_rise_by_page_report):
         plan = _plan(job(spark, data_dir("sf0.001")))
