@@ -12,7 +12,7 @@ done on integers scaled to cents, so that rounding half away from zero is exact.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from tutorpulse.operators import ledger as L
 from tutorpulse.operators import margins as M
 from tutorpulse.operators import payments as P
 from tutorpulse.operators import payouts as PO
+from tutorpulse.session import shared_dir
 from tutorpulse.sources import load_table
 
 STUDENT_LEDGER_SINCE = dt.date(2024, 4, 1)
@@ -36,6 +37,7 @@ class MarginInputs:
     class_log: DataFrame
     course_fee: DataFrame
     class_payout: DataFrame
+    _cohorts: dict = field(default_factory=dict, repr=False)
 
     @classmethod
     def load(cls, spark: SparkSession, base_dir: str) -> "MarginInputs":
@@ -47,7 +49,18 @@ class MarginInputs:
         return P.transfer_payments(self.payment, self.payment_link)
 
     def cohort(self, cutoff) -> DataFrame:
-        return P.transfer_cohort(self.transfers(), self.payout_change, cutoff)
+        """The transfer cohort by ``cutoff``, computed once per inputs and checkpointed.
+
+        The cohort is a set of student ids, small next to the class log; a ledger uses it
+        several times (course filter, payment filter and the emptiness tests of their NOT IN
+        rules), so it is written once to the shared checkpoint folder instead of re-deriving
+        it from the payment tables in every branch of the plan.
+        """
+        if cutoff not in self._cohorts:
+            shared_dir(self.payment.sparkSession)
+            members = P.transfer_cohort(self.transfers(), self.payout_change, cutoff)
+            self._cohorts[cutoff] = members.checkpoint(eager=True)
+        return self._cohorts[cutoff]
 
     def enriched(self, members: bool) -> DataFrame:
         cutoff = P.COHORT_CUTOFF if members else None
