@@ -22,6 +22,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tutorpulse.session import shared_dir
+
 SKETCH_ACCURACY = 10_000
 BRACKET = 4.0 / SKETCH_ACCURACY
 
@@ -39,7 +41,12 @@ def _join_groups(left: DataFrame, right: DataFrame, group_cols: list[str]) -> Da
 def nearest_rank(df: DataFrame, group_cols: list[str], value_col: str,
                  percentiles: dict[str, float], count_col: str = "n") -> DataFrame:
     """One row per group with a non-NULL value: ``count_col`` and one column per percentile."""
-    values = df.filter(F.col(value_col).isNotNull()).select(*group_cols, value_col)
+    # The values feed the counts and the sketch; writing the narrow projection once to the
+    # shared checkpoint folder keeps an expensive input (a ledger of joins) from being
+    # evaluated once per branch.
+    shared_dir(df.sparkSession)
+    values = (df.filter(F.col(value_col).isNotNull()).select(*group_cols, value_col)
+              .checkpoint(eager=True))
     counts = values.groupBy(*group_cols, value_col).agg(F.count("*").alias("_c"))
 
     probes = []
