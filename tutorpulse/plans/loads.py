@@ -57,7 +57,8 @@ def bad_visits(events: DataFrame) -> DataFrame:
 def write_visits(events: DataFrame, table_dir: str, quarantine_dir: str) -> None:
     """Write the clean visit table partitioned by ``event_date`` and the quarantined rows."""
     bad_visits(events).write.mode("overwrite").parquet(quarantine_dir)
-    (clean_visits(events).repartition("event_date")
+    # A rebalance lets adaptive execution split a busy day over several tasks and files.
+    (clean_visits(events).hint("rebalance", "event_date")
      .write.mode("overwrite").partitionBy("event_date").parquet(table_dir))
 
 
@@ -115,7 +116,7 @@ def write_class_margin_facts(m: MarginInputs, table_dir: str, quarantine_dir: st
     (m.class_log.join(parsed.filter(~F.col("meta_valid")).select("id"), "id", "left_semi")
      .write.mode("overwrite").parquet(quarantine_dir))
     facts = class_margin_facts(m).withColumn("month", F.trunc("class_taken_on", "month"))
-    (facts.repartition("month").write.mode("overwrite").partitionBy("month")
+    (facts.hint("rebalance", "month").write.mode("overwrite").partitionBy("month")
      .parquet(table_dir))
 
 

@@ -43,8 +43,18 @@ def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str], partit
         old = current.join(touched, partition_col, "left_semi").select(*updates.columns)
         combined = old.unionByName(updates)
     merged = combined.groupBy(*keys).agg(*merge_aggs).select(*updates.columns)
-    staged = merged.checkpoint(eager=True)
-    (staged.repartition(partition_col).write.mode("overwrite")
+    _overwrite_partitions(merged.checkpoint(eager=True), path, partition_col)
+
+
+def _overwrite_partitions(staged: DataFrame, path: str, partition_col: str) -> None:
+    """Replace the partitions present in ``staged``, leaving the others untouched.
+
+    Rows are grouped by partition with a rebalance, not a plain repartition: adaptive
+    execution splits a partition value holding a large share of the rows (a busy day) over
+    several tasks and files, and merges small ones, instead of writing each value from one
+    task.
+    """
+    (staged.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
@@ -97,7 +107,4 @@ def replace_rows(updates: DataFrame, path: str, key: str, partition_col: str) ->
         old = (current.join(touched, partition_col, "left_semi")
                .join(updates.select(key), key, "left_anti").select(*updates.columns))
         merged = old.unionByName(updates)
-    staged = merged.checkpoint(eager=True)
-    (staged.repartition(partition_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    _overwrite_partitions(merged.checkpoint(eager=True), path, partition_col)
