@@ -79,3 +79,16 @@ def test_process_stream_end_before_start(spark, tmp_path):
     means = {r.machine_id: r.processing_time for r in
              SP.read_process_durations(spark, os.path.join(run, "state")).collect()}
     assert means == {1: 1.75, 2: None}
+
+
+def test_daily_active_users_batch_replay_changes_nothing(spark, tmp_path):
+    counts, days = str(tmp_path / "counts"), str(tmp_path / "user_days")
+    first = spark.createDataFrame([visit("a", "u1", 0, 1), visit("b", "u2", 0, 2),
+                                   visit("c", None, 0, 2)], SCHEMAS["page_events"])
+    late = spark.createDataFrame([visit("d", "u3", 0, 400), visit("e", "u1", 0, 401),
+                                  visit("f", "u1", 1, 3)], SCHEMAS["page_events"])
+    for batch in (first, late, late, first):
+        SV.update_daily_active_users(batch, counts, days)
+    got = sorted((r.activity_date.day, r.active_users)
+                 for r in SV.read_daily_active_users(spark, counts).collect())
+    assert got == [(1, 3), (2, 1)]

@@ -7,9 +7,10 @@ its progress in a checkpoint folder, so a stopped query restarts where it left o
 * ``start_visit_ingest`` keeps the clean visit table current: each micro-batch quarantines
   bad rows, keeps one delivery per event id, and appends only events the table does not hold
   yet, so a re-delivery days later adds nothing and a replayed batch adds nothing.
-* ``start_daily_active_users`` keeps distinct daily visitors with streaming deduplication
-  of (day, user) in the state store and a running count per day; late visits count however
-  late, because no watermark drops them. State holds one entry per active user-day.
+* ``start_daily_active_users`` keeps distinct daily visitors: each micro-batch merges its
+  (day, user) pairs into a date-partitioned user-day table and recounts only the days it
+  touched. Late visits count however late, and the state is that table on shared storage,
+  not an ever-growing state store.
 * ``start_retention_cohorts`` feeds each micro-batch to the incremental retention refresh.
 """
 
@@ -22,15 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tutorpulse.operators import retention as R
-from tutorpulse.plans.incremental import read_daily_activity, refresh_retention
+from tutorpulse.plans.incremental import merge_daily_activity, read_daily_activity, \
+    refresh_retention
 from tutorpulse.plans.loads import VISIT_COLUMNS, bad_visits, clean_visits
 from tutorpulse.plans.retention_jobs import MIN_COHORT
 from tutorpulse.plans.tables import read_table, replace_rows
 from tutorpulse.sources.tables import SCHEMAS
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def read_visit_stream(spark: SparkSession, landing_dir: str,
                       files_per_batch: int | None = None) -> DataFrame:
     """Visits landing in ``landing_dir`` as a stream, with the declared visit schema."""
@@ -72,26 +71,45 @@ def start_visit_ingest(spark: SparkSession, landing_dir: str, table_dir: str,
     return _trigger(writer, available_now).start()
 
 
+def update_daily_active_users(batch: DataFrame, table_dir: str, activity_dir: str,
+                              page_url: str = R.DEFAULT_PAGE_URL,
+                              page_name: str = R.DEFAULT_PAGE_NAME) -> None:
+    """One micro-batch: merge the batch into the user-day table, recount the days it touched.
+
+    The user-day table (partitioned by date) is the state: a visit however late lands in its
+    day's partition, and only the days present in the batch are recounted and replaced in
+    the counts table. Both steps are keyed merges, so a replayed batch changes nothing.
+    """
+    spark = batch.sparkSession
+    merge_daily_activity(batch, activity_dir, page_url, page_name)
+    days = (batch.filter((F.col("page_url") == page_url) & (F.col("page_name") == page_name)
+                         & F.col("user_id").isNotNull())
+            .select(F.to_date("event_ts_ist").alias("date")).distinct())
+    counts = (read_daily_activity(spark, activity_dir)
+              .join(days, "date", "left_semi")
+              .filter(F.col("user_id").isNotNull())
+              .groupBy(F.col("date").alias("activity_date"))
+              .agg(F.count("*").alias("active_users"))
+              .withColumn("month", F.trunc("activity_date", "month")))
+    replace_rows(counts, table_dir, "activity_date", "month")
+
+
 def start_daily_active_users(spark: SparkSession, landing_dir: str, table_dir: str,
                              checkpoint_dir: str, page_url: str = R.DEFAULT_PAGE_URL,
                              page_name: str = R.DEFAULT_PAGE_NAME,
-                             available_now: bool = True) -> StreamingQuery:
-    """Distinct daily visitors of one page, upserted into ``table_dir`` per micro-batch."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+                             available_now: bool = True,
+                             activity_dir: str | None = None) -> StreamingQuery:
+    """Distinct daily visitors of one page, kept in ``table_dir`` per micro-batch.
+
+    The distinct (day, user) pairs live in a date-partitioned table (``activity_dir``,
+    by default ``<table_dir>_user_days``) rather than in the state store, so state grows on
+    shared storage one day-partition at a time and a batch reads only the days it touches.
+    """
+    activity_dir = activity_dir or table_dir.rstrip("/") + "_user_days"
     stream = read_visit_stream(spark, landing_dir, files_per_batch=1)
-    counts = (stream
-              .filter((F.col("page_url") == page_url) & (F.col("page_name") == page_name)
-                      & F.col("user_id").isNotNull())
-              .select(F.to_date("event_ts_ist").alias("activity_date"), "user_id")
-              .dropDuplicates(["activity_date", "user_id"])
-              .groupBy("activity_date").agg(F.count("*").alias("active_users")))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.withColumn("month", F.trunc("activity_date", "month"))
-        replace_rows(updates, table_dir, "activity_date", "month")
-
-    writer = (counts.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_dir).foreachBatch(upsert))
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(lambda df, bid: update_daily_active_users(
+                  df, table_dir, activity_dir, page_url, page_name)))
     return _trigger(writer, available_now).start()
 
 
