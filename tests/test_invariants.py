@@ -110,7 +110,8 @@ def test_growth_counts_have_no_user_day_spine(spark):
                 RJ.user_lifecycle_summary_report):
         plan = _plan(job(spark, data_dir("sf0.001")))
         assert "sequence(first_visit_date" not in plan, job.__name__
-    spine = _plan(RJ.lifecycle_daily_flags_report(spark, data_dir("sf0.001")))
+    events = load_table(spark, data_dir("sf0.001"), "page_events")
+    spine = _plan(R.lifecycle_flags(events, RJ.AS_OF))
     assert "sequence(first_visit_date" in spine
 
 

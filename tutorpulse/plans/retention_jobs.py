@@ -9,10 +9,13 @@ window functions), as an independent check of the Spark plan.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tutorpulse.operators import retention as R
+from tutorpulse.session import new_run_dir
 from tutorpulse.sources import load_table
 
 AS_OF = dt.date(2025, 1, 7)
@@ -56,8 +59,24 @@ def winback_flag_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.winback_flag(_events(spark, base_dir), AS_OF)
 
 
+def write_user_days(flags: DataFrame, table_dir: str) -> None:
+    """Write the user-by-day lifecycle table partitioned by month of ``calendar_date``.
+
+    The table holds one row per user and day since the first visit, so it is the largest
+    output of the lifecycle family; a rebalance on the month lets adaptive execution spread
+    each month over as many tasks and files as its size needs.
+    """
+    (flags.withColumn("month", F.trunc("calendar_date", "month"))
+     .hint("rebalance", "month")
+     .write.mode("overwrite").partitionBy("month").parquet(table_dir))
+
+
 def lifecycle_daily_flags_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.lifecycle_flags(_events(spark, base_dir), AS_OF)
+    """Writes the user-day lifecycle table below the shared folder and returns it."""
+    flags = R.lifecycle_flags(_events(spark, base_dir), AS_OF)
+    table = os.path.join(new_run_dir(spark, "lifecycle_daily_flags"), "user_days")
+    write_user_days(flags, table)
+    return spark.read.parquet(table).select(*flags.columns)
 
 
 def cohort_members_report(spark: SparkSession, base_dir: str) -> DataFrame:
