@@ -362,3 +362,17 @@ def test_free_classes_stay_in_the_cohort_summary_but_not_the_paid_margins(spark,
     baseline = _ledger(economics, False)
     assert {r.class_log_id for r in baseline.filter(F.col("payment_tags") == "Free_classes")
             .collect()} == {"c8"}
+
+
+def test_clean_payouts_keep_payouts_without_a_class(spark):
+    meta = json.dumps({"region": "US"})
+    payouts = spark.createDataFrame(
+        [("p1", "c1", Decimal("11.00"), Decimal("10.00"), meta, DEC),
+         ("p1", "c1", Decimal("11.00"), Decimal("10.00"), meta, DEC),
+         ("p2", "c1", Decimal("11.00"), Decimal("10.00"), meta, DEC),
+         ("p3", None, Decimal("11.00"), Decimal("10.00"), meta, DEC),
+         ("p4", None, Decimal("11.00"), Decimal("10.00"), meta, DEC),
+         ("p5", "c2", Decimal("11.00"), Decimal("10.00"), meta, DEC)],
+        SCHEMAS["class_payout"])
+    got = sorted((r.id, r.payouts_for_class) for r in PO.clean_payouts(payouts).collect())
+    assert got == [("p1", 2), ("p2", 2), ("p3", 2), ("p4", 2), ("p5", 1)]

@@ -52,8 +52,12 @@ def region_normalization(class_payout: DataFrame) -> DataFrame:
 def clean_payouts(class_payout: DataFrame) -> DataFrame:
     """One row per payout id (rows sharing an id are copies), parsed, with payouts per class."""
     unique = parse_payouts(class_payout.dropDuplicates(["id"]))
-    per_class = unique.groupBy("class_log_id").agg(F.count("*").alias("payouts_for_class"))
-    return unique.join(per_class, "class_log_id").select(
+    per_class = unique.groupBy(F.col("class_log_id").alias("_class")).agg(
+        F.count("*").alias("payouts_for_class"))
+    # Null-safe, so payouts without a class keep their row and count among themselves;
+    # adaptive skew handling splits that group if it is large.
+    joined = unique.join(per_class, unique["class_log_id"].eqNullSafe(per_class["_class"]))
+    return joined.select(
         "id", "class_log_id", "amount", "amount_pre_tax", "no_show_payout", "region",
         "derived_region_payout", "class_payout_og", "created_at", "payouts_for_class")
 
