@@ -87,7 +87,9 @@ def test_daily_active_users_batch_replay_changes_nothing(spark, tmp_path):
                                    visit("c", None, 0, 2)], SCHEMAS["page_events"])
     late = spark.createDataFrame([visit("d", "u3", 0, 400), visit("e", "u1", 0, 401),
                                   visit("f", "u1", 1, 3)], SCHEMAS["page_events"])
-    for batch in (first, late, late, first):
+    other_page = spark.createDataFrame(
+        [("g", T, "u9", "/home", "Home", "web", T)], SCHEMAS["page_events"])
+    for batch in (other_page, first, late, late, other_page, first):
         SV.update_daily_active_users(batch, counts, days)
     got = sorted((r.activity_date.day, r.active_users)
                  for r in SV.read_daily_active_users(spark, counts).collect())

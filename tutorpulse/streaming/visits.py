@@ -85,7 +85,10 @@ def update_daily_active_users(batch: DataFrame, table_dir: str, activity_dir: st
     days = (batch.filter((F.col("page_url") == page_url) & (F.col("page_name") == page_name)
                          & F.col("user_id").isNotNull())
             .select(F.to_date("event_ts_ist").alias("date")).distinct())
-    counts = (read_daily_activity(spark, activity_dir)
+    stored = read_table(spark, activity_dir)
+    if stored is None:
+        return  # no matching visit has arrived yet, so there is nothing to count
+    counts = (stored.select("date", "user_id")
               .join(days, "date", "left_semi")
               .filter(F.col("user_id").isNotNull())
               .groupBy(F.col("date").alias("activity_date"))
