@@ -48,8 +48,15 @@ def merge_daily_activity(batch: DataFrame, table_dir: str, page_url: str = R.DEF
                       [F.min("first_received_at").alias("first_received_at")])
 
 
+# Declared schemas of the two state tables, so that a table written from an empty batch (a
+# folder without data files) reads as empty instead of failing schema inference.
+DAILY_ACTIVITY_SCHEMA = "user_id string, first_received_at timestamp_ntz, date date"
+FIRST_VISIT_SCHEMA = "user_id string, first_visit_date date, bucket int"
+
+
 def read_daily_activity(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select("date", "user_id", "first_received_at")
+    return (spark.read.schema(DAILY_ACTIVITY_SCHEMA).parquet(table_dir)
+            .select("date", "user_id", "first_received_at"))
 
 
 def merge_first_visit(batch: DataFrame, table_dir: str, page_url: str = R.DEFAULT_PAGE_URL,
@@ -62,7 +69,8 @@ def merge_first_visit(batch: DataFrame, table_dir: str, page_url: str = R.DEFAUL
 
 
 def read_first_visit(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select("user_id", "first_visit_date")
+    return (spark.read.schema(FIRST_VISIT_SCHEMA).parquet(table_dir)
+            .select("user_id", "first_visit_date"))
 
 
 def arrival_windows(events: DataFrame, days: int = ARRIVAL_WINDOW_DAYS) -> list[tuple]:
