@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 
 from tutorpulse.llm import buffers as B
 from tutorpulse.llm.graph import connected_components
+from tutorpulse.llm.rows import numbered
 
 ROWS_PER_GROUP = 4
 GROUPS_PER_SIDE = 12
 BLOCK_SHINGLES = 1 << 20
 
-_SIGNATURE = ("doc_id bigint, n_shingles bigint, digest binary, parts array<bigint>")
+_SIGNATURE = "row bigint, n_shingles bigint, digest binary, parts array<bigint>"
 
 
-def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
+def signatures(texts: DataFrame, shingle_words: int) -> DataFrame:
     """Per row: set size, a 128-bit digest of the shingle set, and its minhash groups."""
     n_hashes = 2 * GROUPS_PER_SIDE * ROWS_PER_GROUP
     factors = np.random.default_rng(7).integers(1, 2**63, n_hashes, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -53,12 +54,11 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
                     pa.array(parts.reshape(-1).view(np.int64)))
                 digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(first, last - first), pa.array(sizes, pa.int64()),
+                    [batch["row"].slice(first, last - first), pa.array(sizes, pa.int64()),
                      pa.array(digests, pa.binary()), lists],
-                    names=["doc_id", "n_shingles", "digest", "parts"])
+                    names=["row", "n_shingles", "digest", "parts"])
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        sign, _SIGNATURE)
+    return texts.select("row", "text").mapInArrow(sign, _SIGNATURE)
 
 
 def candidate_edges(classes: DataFrame) -> DataFrame:
@@ -114,11 +114,11 @@ def _links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         largest = int(np.bincount(label).argmax())
 
 
-def confirmed_links(docs: DataFrame, members: DataFrame, shingle_words: int, percent: int
+def confirmed_links(texts: DataFrame, members: DataFrame, shingle_words: int, percent: int
                     ) -> DataFrame:
     """Links ``(a, b)`` between classes of a clump whose full sets are similar enough.
 
-    ``members``: class_id, digest, clump, n_shingles. A clump of more than a million shingles
+    ``members``: class_id, clump, n_shingles. A clump of more than a million shingles
     is split into blocks, and every pair of blocks is compared in a task of its own.
     """
     blocks = members.groupBy("clump").agg(
@@ -126,35 +126,44 @@ def confirmed_links(docs: DataFrame, members: DataFrame, shingle_words: int, per
     other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     placed = (members.join(blocks, "clump")
               .withColumn("block", F.pmod(F.xxhash64("class_id"), F.col("n_blocks")).cast("int")))
-    texts = (docs.select(F.col("doc_id").cast("bigint").alias("class_id"), "text")
-             .join(placed, "class_id")
-             .select("clump", "class_id", "digest", "text", "block", other.alias("other"))
-             .select("clump", F.least("block", "other").alias("one"),
-                     F.greatest("block", "other").alias("two"), "class_id", "digest", "text")
-             .repartition("clump", "one", "two").sortWithinPartitions("clump", "one", "two"))
+    paired = (texts.select(F.col("row").alias("class_id"), "text").join(placed, "class_id")
+              .select("clump", "class_id", "text", "block", other.alias("other"))
+              .select("clump", F.least("block", "other").alias("one"),
+                      F.greatest("block", "other").alias("two"), "class_id", "text")
+              .repartition("clump", "one", "two").sortWithinPartitions("clump", "one", "two"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import hashlib
         for group in B.groups(batches, ["clump", "one", "two"]):
-            sets, ids, seen = [], [], set()
-            column = group["text"].combine_chunks()
-            known = zip(group["class_id"].to_pylist(), group["digest"].to_pylist())
-            for _, _, data, offsets in B.text_pieces(column):
-                for s in B.shingle_hashes(*B.lower_words(data, offsets), shingle_words):
-                    s = np.unique(s)
-                    class_id, digest = next(known)
-                    # Repeated ids: only the row with the class's own text stands for it.
-                    if (class_id not in seen
-                            and hashlib.blake2b(s.tobytes(), digest_size=16).digest() == digest):
-                        seen.add(class_id)
-                        sets.append(s)
-                        ids.append(class_id)
+            ids = group["class_id"].to_pylist()
+            sets = [np.unique(s) for _, _, data, offsets in B.text_pieces(group["text"])
+                    for s in B.shingle_hashes(*B.lower_words(data, offsets), shingle_words)]
             links = _links(sets, percent) if len(sets) > 1 else []
             yield pa.RecordBatch.from_arrays(
                 [pa.array([ids[x] for x, _ in links], pa.int64()),
                  pa.array([ids[y] for _, y in links], pa.int64())], names=["a", "b"])
 
-    return texts.mapInArrow(compare, "a bigint, b bigint")
+    return paired.mapInArrow(compare, "a bigint, b bigint")
+
+
+def similar_groups(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``row, n_shingles, root`` for numbered texts (row, text): the least row of each group.
+
+    Texts with equal sets form one class first, so thousands of exact copies cost one
+    comparison. Candidates come from shared table keys: two sets at a threshold of 0.85 miss
+    each other with a chance of about 0.03 %. Each link is confirmed on the full sets.
+    """
+    signed = signatures(texts, shingle_words).checkpoint()
+    classes = (signed.filter("n_shingles > 0").groupBy("digest")
+               .agg(F.min("row").alias("class_id"), F.first("parts").alias("parts"),
+                    F.first("n_shingles").alias("n_shingles")).checkpoint())
+    clumps = connected_components(candidate_edges(classes)).withColumnRenamed("component", "clump")
+    members = (classes.join(clumps, classes["class_id"] == clumps["node"])
+               .select("class_id", "n_shingles", "clump"))
+    found = connected_components(confirmed_links(texts, members, shingle_words, percent))
+    roots = (classes.join(found, classes["class_id"] == found["node"], "left")
+             .select("digest", F.coalesce("component", "class_id").alias("root")))
+    full = signed.filter("n_shingles > 0").join(roots, "digest").select("row", "n_shingles", "root")
+    return full.union(signed.filter("n_shingles = 0").select("row", "n_shingles", "row"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -165,31 +174,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     one shingle; a text without words (or null) is linked with nothing, not even its equals.
 
     Returns one row per input row: doc_id, n_shingles, component_id (smallest doc_id of the
-    group) and kept (doc_id = component_id). Documents whose doc_id is null take part: they
-    are kept only if nothing in their group has an id. Texts with equal sets form one class
-    first, so thousands of exact copies cost one comparison; candidates come from shared
-    table keys (two sets at the threshold miss each other with a chance below 0.1 %), and each
-    link is confirmed on the full sets.
+    group) and kept. Exactly one row of a group is kept, the one with the smallest doc_id; of
+    rows that repeat an id one stays, and rows with a null id only where nothing else does.
     """
-    signed = signatures(docs, shingle_words).checkpoint()
-    # An id shared by several texts can stand for one of them only; the others are told apart
-    # by their digest when the texts are compared.
-    classes = (signed.filter("n_shingles > 0").groupBy("digest")
-               .agg(F.min("doc_id").alias("class_id"), F.first("parts").alias("parts"),
-                    F.first("n_shingles").alias("n_shingles"))
-               .filter("class_id IS NOT NULL").checkpoint())
-    clumps = connected_components(candidate_edges(classes))
-    members = (classes.join(clumps.withColumnRenamed("node", "class_id"), "class_id")
-               .select("class_id", "digest", "n_shingles", F.col("component").alias("clump")))
-    links = confirmed_links(docs, members, shingle_words, percent)
-    found = connected_components(links).withColumnRenamed("node", "class_id")
-    roots = (classes.select("digest", "class_id").join(found, "class_id", "left")
-             .select("digest", F.coalesce("component", "class_id").alias("root")))
-    return (signed.select("doc_id", "n_shingles", "digest").join(roots, "digest", "left")
-            .select("doc_id", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.coalesce("root", "doc_id"))
-                    .otherwise(F.col("doc_id")).alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    texts = numbered(docs.select("doc_id", "text"))
+    names = texts.select("row", F.col("doc_id").cast("bigint").alias("doc_id"))
+    heads = names.select(F.col("row").alias("root"), F.col("doc_id").alias("component_id"))
+    return (similar_groups(texts, shingle_words, percent).join(names, "row").join(heads, "root")
+            .select("doc_id", "n_shingles", "component_id", (F.col("row") == F.col("root")).alias("kept")))
 
 
 def near_duplicate_report(spark, base_dir: str) -> DataFrame:
