@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from tutorpulse.plans import retention_jobs as RJ
 from tutorpulse.plans import sequence_jobs as SJ
 from tutorpulse.sources import load_table
 
+AS_OF = dt.date(2025, 1, 7)
+
 
 @pytest.fixture(scope="module")
 def events(spark):
@@ -20,13 +24,13 @@ def events(spark):
 
 
 def test_day_zero_retention_is_one(events):
-    rows = R.retention_cohorts(events, RJ.AS_OF, RJ.MIN_COHORT).filter("days_after = 0")
+    rows = R.retention_cohorts(events, AS_OF, RJ.MIN_COHORT).filter("days_after = 0")
     assert rows.count() > 0
     assert {r.perc_retained for r in rows.collect()} == {1.0}
 
 
 def test_additions_minus_churns_track_activity(events):
-    flags = R.lifecycle_flags(events, RJ.AS_OF).filter(F.col("user_id").isNotNull())
+    flags = R.lifecycle_flags(events, AS_OF).filter(F.col("user_id").isNotNull())
     w = Window.partitionBy("user_id").orderBy("calendar_date").rowsBetween(
         Window.unboundedPreceding, 0)
     net = F.sum(F.col("is_addition") - F.col("is_churned")).over(w)
@@ -35,7 +39,7 @@ def test_additions_minus_churns_track_activity(events):
 
 
 def test_weekly_growth_accounting_balances(events):
-    weeks = R.lifecycle_weekly_counts(events, RJ.AS_OF).orderBy("week_start").collect()
+    weeks = R.lifecycle_weekly_counts(events, AS_OF).orderBy("week_start").collect()
     assert weeks, "the test tables have visits to the page"
     previous = 0
     for week, row in enumerate(weeks):
@@ -48,8 +52,8 @@ def test_weekly_growth_accounting_balances(events):
 
 
 def test_daily_counts_match_the_flag_table(events):
-    daily = R.lifecycle_daily_counts(events, RJ.AS_OF)
-    flags = R.lifecycle_flags(events, RJ.AS_OF).filter(F.col("user_id").isNotNull())
+    daily = R.lifecycle_daily_counts(events, AS_OF)
+    flags = R.lifecycle_flags(events, AS_OF).filter(F.col("user_id").isNotNull())
     from_flags = flags.groupBy("calendar_date").agg(
         F.sum("is_student_active").cast("bigint").alias("active_users"),
         F.sum("is_gross_add").cast("bigint").alias("gross_adds"),
@@ -61,7 +65,7 @@ def test_daily_counts_match_the_flag_table(events):
 
 
 def test_every_member_has_one_gross_add(events):
-    flags = R.lifecycle_flags(events, RJ.AS_OF).filter(F.col("user_id").isNotNull())
+    flags = R.lifecycle_flags(events, AS_OF).filter(F.col("user_id").isNotNull())
     per_user = flags.groupBy("user_id").agg(F.sum("is_gross_add").alias("g"))
     assert per_user.filter("g != 1").count() == 0
 
@@ -111,7 +115,7 @@ def test_growth_counts_have_no_user_day_spine(spark):
         plan = _plan(job(spark, data_dir("sf0.001")))
         assert "sequence(first_visit_date" not in plan, job.__name__
     events = load_table(spark, data_dir("sf0.001"), "page_events")
-    spine = _plan(R.lifecycle_flags(events, RJ.AS_OF))
+    spine = _plan(R.lifecycle_flags(events, AS_OF))
     assert "sequence(first_visit_date" in spine
 
 

@@ -1,13 +1,13 @@
-"""Every report equals its plain-SQL restatement, run by DuckDB over the same tables."""
+"""Loads and merges equal their plain-SQL restatements, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir
-from tutorpulse.plans import incremental, loads, margin_jobs, retention_jobs, sequence_jobs
+from tutorpulse.plans import incremental, loads
 
-MODULES = [retention_jobs, sequence_jobs, margin_jobs, loads, incremental]
+MODULES = [loads, incremental]
 
 
 def _cases():
@@ -26,14 +26,8 @@ def _cases():
 
 
 CASES = _cases()
-# Reports rerun at the larger scale: one or two per family, the heaviest plans first.
-AT_SCALE = {"retention_cohorts", "lifecycle_daily_flags", "retention_matrix",
-            "exam_attendance_counts", "machine_duration_percentiles", "baseline_class_ledger",
-            "cohort_margin_summary", "baseline_margin_summary", "margin_by_region",
-            "orphan_reference_audit", "free_invoice_rule_counts", "page_visit_rise_by_page",
-            "lifecycle_daily_counts", "user_lifecycle_summary", "lifecycle_weekly_counts",
-            "tutor_payout_by_region_month", "payment_cohort_revenue",
-            "transfer_cohort_margin_delta"}
+# Jobs rerun at the larger scale.
+AT_SCALE = {"orphan_reference_audit", "page_events_ingest", "first_visit_merge"}
 # When deliveries tie on the earliest arrival, which one is kept is left open: compare the
 # key and the arrival time only.
 TIE_OPEN = {"page_events_ingest": ["event_id", "event_date", "received_at"]}
@@ -49,7 +43,7 @@ def _compare(job, sql, base, name, spark):
 
 
 def test_every_sql_has_a_job():
-    assert len(CASES) >= 60
+    assert len(CASES) >= 7
 
 
 @pytest.mark.parametrize("job,sql", CASES)

@@ -116,6 +116,10 @@ RETENTION_COLUMNS = ["first_date", "students_added", "days_after", "students_ret
                      "perc_retained"]
 
 
+RETENTION_SCHEMA = ("first_date date, students_added bigint, days_after int, "
+                    "students_retained bigint, perc_retained double")
+
+
 def refresh_retention(batch: DataFrame, state_dir: str, as_of, min_cohort=MIN_COHORT,
                       page_url: str = R.DEFAULT_PAGE_URL,
                       page_name: str = R.DEFAULT_PAGE_NAME,
@@ -142,7 +146,7 @@ def refresh_retention(batch: DataFrame, state_dir: str, as_of, min_cohort=MIN_CO
                                  & F.col("user_id").isNotNull())
                     .groupBy("user_id")
                     .agg(F.min(F.to_date("event_ts_ist")).alias("_batch_first")))
-    before = read_table(spark, first_dir)
+    before = read_table(spark, first_dir, FIRST_VISIT_SCHEMA)
     if before is not None:
         stored = before.select("user_id", F.col("first_visit_date").alias("_old"))
         batch_firsts = batch_firsts.join(stored, "user_id", "left")
@@ -153,7 +157,7 @@ def refresh_retention(batch: DataFrame, state_dir: str, as_of, min_cohort=MIN_CO
                .select(F.explode(F.array(F.col("_old"), new_first)).alias("first_date"))
                .filter(F.col("first_date").isNotNull()
                        & (F.col("first_date") >= F.lit(min_cohort).cast("date"))))
-    earlier = read_table(spark, os.path.join(touched_root, f"run={run_key}"))
+    earlier = read_table(spark, os.path.join(touched_root, f"run={run_key}"), "first_date date")
     if earlier is not None:
         touched = touched.unionByName(earlier.select("first_date"))
     touched = touched.distinct().checkpoint(eager=True)
@@ -163,11 +167,13 @@ def refresh_retention(batch: DataFrame, state_dir: str, as_of, min_cohort=MIN_CO
     merge_first_visit(batch, first_dir, page_url, page_name)
 
     firsts = (read_first_visit(spark, first_dir)
-              .filter(F.col("user_id").isNotNull() & (F.col("first_visit_date") <= as_of_d)))
+              .filter(F.col("user_id").isNotNull() & (F.col("first_visit_date") <= as_of_d)
+                      & (F.col("first_visit_date") >= F.lit(min_cohort).cast("date"))))
     members = (firsts.withColumnRenamed("first_visit_date", "first_date")
                .join(touched, "first_date", "left_semi"))
     active = (read_daily_activity(spark, activity_dir)
-              .filter(F.col("user_id").isNotNull() & (F.col("date") <= as_of_d))
+              .filter(F.col("user_id").isNotNull() & (F.col("date") <= as_of_d)
+                      & (F.col("date") >= F.lit(min_cohort).cast("date")))
               .select("user_id", "date"))
     counts = (members.join(active, "user_id")
               .withColumn("days_after", F.datediff("date", "first_date"))
@@ -188,7 +194,7 @@ def retention_cohorts_refresh_job(spark: SparkSession, base_dir: str) -> DataFra
     """Daily-style refresh replayed over arrival windows; each run is as of its window end."""
     events = load_table(spark, base_dir, "page_events")
     state = new_run_dir(spark, "retention_cohorts_refresh")
-    result = None
+    result = spark.createDataFrame([], RETENTION_SCHEMA)
     for start, end in arrival_windows(events):
         as_of = (end - dt.timedelta(days=1)).date()
         result = refresh_retention(arrived(events, start, end), state, as_of)

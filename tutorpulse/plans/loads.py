@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tutorpulse.operators import ledger as L
 from tutorpulse.operators import margins as M
@@ -19,7 +20,9 @@ from tutorpulse.operators import payouts as PO
 from tutorpulse.plans.margin_jobs import MarginInputs
 from tutorpulse.session import new_run_dir
 from tutorpulse.sources import load_table
+from tutorpulse.sources.tables import SCHEMAS
 
+VISIT_SCHEMA = f"{SCHEMAS['page_events']}, event_date date"
 VISIT_COLUMNS = ["event_id", "event_ts_ist", "event_date", "user_id", "page_url", "page_name",
                  "platform", "received_at"]
 
@@ -63,7 +66,7 @@ def write_visits(events: DataFrame, table_dir: str, quarantine_dir: str) -> None
 
 
 def read_visits(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select(*VISIT_COLUMNS)
+    return spark.read.schema(VISIT_SCHEMA).parquet(table_dir).select(*VISIT_COLUMNS)
 
 
 def page_events_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,21 +113,25 @@ def class_margin_facts(m: MarginInputs) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def write_class_margin_facts(m: MarginInputs, table_dir: str, quarantine_dir: str) -> None:
-    """Write the fact table partitioned by month of ``class_taken_on``, plus bad class logs."""
+def write_class_margin_facts(m: MarginInputs, table_dir: str, quarantine_dir: str) -> StructType:
+    """Write the fact table partitioned by month of ``class_taken_on``, plus bad class logs.
+
+    Returns the schema of the facts.
+    """
     parsed = L.parse_class_log(m.class_log)
     (m.class_log.join(parsed.filter(~F.col("meta_valid")).select("id"), "id", "left_semi")
      .write.mode("overwrite").parquet(quarantine_dir))
     facts = class_margin_facts(m).withColumn("month", F.trunc("class_taken_on", "month"))
     (facts.hint("rebalance", "month").write.mode("overwrite").partitionBy("month")
      .parquet(table_dir))
+    return facts.schema
 
 
 def class_margin_fact_build_job(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "class_margin_fact_build")
     table, quarantine = os.path.join(run, "class_margin_fact"), os.path.join(run, "quarantine")
-    write_class_margin_facts(MarginInputs.load(spark, base_dir), table, quarantine)
-    return spark.read.parquet(table).select(*FACT_COLUMNS)
+    schema = write_class_margin_facts(MarginInputs.load(spark, base_dir), table, quarantine)
+    return spark.read.schema(schema).parquet(table).select(*FACT_COLUMNS)
 
 
 def orphan_reference_audit_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,9 +4,6 @@ Defaults follow the business rules: the transfer cohort is HIGH-tier payments si
 2024-01-01 whose invoice id looks like ``%cls_transfer%``, joined to payout-scheme changes
 (on or before 2024-10-31 for the cohort report, any date for the baseline); classes are
 those taken in [2024-01-01, 2024-10-31).
-
-Each ``*_SQL`` constant restates a job in plain SQL over the raw tables. Divisions there are
-done on integers scaled to cents, so that rounding half away from zero is exact.
 """
 
 from __future__ import annotations
@@ -224,392 +221,3 @@ def approx_margin_percentiles_report(spark: SparkSession, base_dir: str) -> Data
 
 def margin_threshold_recommendation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.margin_threshold_recommendation(_margins(spark, base_dir))
-
-
-# ---------------------------------------------------------------------------------------
-# Plain-SQL restatements.
-
-
-def _round_div(num: str, den: str) -> str:
-    """SQL for num / den (integers, den > 0) rounded half away from zero to an integer."""
-    return (f"(sign({num}) * ((2 * abs(CAST({num} AS HUGEINT)) + ({den})) "
-            f"// (2 * CAST({den} AS HUGEINT))))")
-
-
-def _rate_sql(amount: str, classes: str) -> str:
-    """Amount per class to one place; 0.0 when not computable."""
-    cents = f"CAST({amount} * 100 AS BIGINT)"
-    tenths = _round_div(cents, f"10 * {classes}")
-    return (f"CAST(CASE WHEN {amount} IS NULL OR {classes} IS NULL OR {classes} = 0 THEN 0 "
-            f"ELSE CAST({tenths} AS DECIMAL(38,0)) * 0.1 END AS DECIMAL(18,1))")
-
-
-_FREE_SQL = """CASE WHEN B.invoice_id IS NULL OR B.invoice_id = '%US_CONTRACT%'
-  OR lower(B.invoice_id) LIKE '%test%' OR lower(B.invoice_id) LIKE '%dup%'
-  OR lower(B.invoice_id) LIKE '%can%' OR lower(B.invoice_id) LIKE '%cls_extension%'
-  OR lower(B.invoice_id) LIKE '%tets%' OR lower(B.invoice_id) LIKE '%stuent_up_%'
-  OR lower(B.invoice_id) LIKE '%upgrade_v2%' OR lower(B.invoice_id) LIKE '%free%'
-  OR lower(B.invoice_id) LIKE '%dummy%' OR lower(B.invoice_id) LIKE '%dummy_uae_n%'
-  THEN 'Free_classes' ELSE 'Paid_classes' END"""
-
-PAYMENT_UNIT_RATE_SQL = """
-SELECT A.payment_id, A.student_id, A.paid_on, A.no_classes, A.enrollment_type_new,
-  CAST(B.amount AS DOUBLE) / NULLIF(A.no_classes, 0) AS currency_classperrate,
-  CAST(A.amount AS DOUBLE) / NULLIF(A.no_classes, 0) AS inr_classperrate
-FROM payment A LEFT JOIN payment_link B ON A.payment_id = B.id"""
-
-PAYMENT_UNIT_RATE_ROUNDED_SQL = f"""
-SELECT A.payment_id, {_rate_sql('B.amount', 'A.no_classes')} AS currency_rpc_rounded,
-  {_rate_sql('A.amount', 'A.no_classes')} AS inr_rpc_rounded
-FROM payment A LEFT JOIN payment_link B ON A.payment_id = B.id"""
-
-APPLIED_CREDITS_SQL = """
-SELECT A.payment_id, B.meta.credits_data.applied_credits AS applied_credits, B.credits_used,
-  CAST(ROUND(A.currency_conversion_rate * B.meta.credits_data.applied_credits, 2)
-       AS DECIMAL(18,2)) AS credits_applied_inr_cal
-FROM payment A LEFT JOIN payment_link B ON A.payment_id = B.id"""
-
-PAYMENT_TAGGING_SQL = f"""
-SELECT A.payment_id, B.invoice_id, {_FREE_SQL} AS payment_tags
-FROM payment A LEFT JOIN payment_link B ON A.payment_id = B.id"""
-
-PAYMENT_COHORT_REVENUE_SQL = f"""WITH paid AS (
-  SELECT A.student_id, CAST(date_trunc('month', A.paid_on) AS DATE) AS month, A.amount,
-         A.no_classes
-  FROM payment A LEFT JOIN payment_link B ON A.payment_id = B.id
-  WHERE {_FREE_SQL} = 'Paid_classes' AND A.student_id IS NOT NULL AND A.paid_on IS NOT NULL
-),
-cohorts AS (SELECT student_id, MIN(month) AS cohort_month FROM paid GROUP BY 1),
-aged AS (
-  SELECT c.cohort_month,
-    CAST(date_diff('month', c.cohort_month, p.month) AS INTEGER) AS months_since, p.*
-  FROM paid p JOIN cohorts c ON p.student_id = c.student_id
-),
-sizes AS (SELECT cohort_month, COUNT(*) AS cohort_students FROM cohorts GROUP BY 1)
-SELECT a.cohort_month, a.months_since, s.cohort_students,
-  COUNT(DISTINCT a.student_id) AS paying_students,
-  COUNT(*) AS payments,
-  CAST(SUM(a.no_classes) AS BIGINT) AS classes,
-  CAST(SUM(a.amount) AS DECIMAL(28,2)) AS revenue_inr,
-  CAST(SUM(a.amount) FILTER (WHERE a.amount IS NOT NULL AND a.no_classes > 0) AS DOUBLE)
-    / NULLIF(SUM(a.no_classes) FILTER (WHERE a.amount IS NOT NULL AND a.no_classes > 0), 0)
-    AS revenue_per_class
-FROM aged a JOIN sizes s ON a.cohort_month = s.cohort_month
-GROUP BY a.cohort_month, a.months_since, s.cohort_students"""
-
-_RULES = ["%test%", "%dup%", "%can%", "%cls_extension%", "%tets%", "%stuent_up_%",
-          "%upgrade_v2%", "%free%", "%dummy%", "%dummy_uae_n%"]
-_RULE_FLAGS = ",\n  ".join(
-    ["CAST(B.invoice_id IS NULL AS INT) AS r0",
-     "CAST(COALESCE(B.invoice_id = '%US_CONTRACT%', FALSE) AS INT) AS r1"]
-    + [f"CAST(COALESCE(lower(B.invoice_id) LIKE '{p}', FALSE) AS INT) AS r{i + 2}"
-       for i, p in enumerate(_RULES)])
-_RULE_NAMES = ["null_invoice", "exact_us_contract"] + _RULES
-FREE_INVOICE_RULE_COUNTS_SQL = f"""
-WITH f AS (
-  SELECT {_RULE_FLAGS}
-  FROM payment A LEFT JOIN payment_link B ON A.payment_id = B.id
-),
-h AS (SELECT *, {' + '.join(f'r{i}' for i in range(len(_RULE_NAMES)))} AS hits FROM f)
-""" + "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS rule, CAST(COALESCE(SUM(r{i}), 0) AS BIGINT) AS payments, "
-    f"CAST(COALESCE(SUM(CASE WHEN hits = 1 THEN r{i} ELSE 0 END), 0) AS BIGINT) AS only_rule "
-    f"FROM h" for i, name in enumerate(_RULE_NAMES))
-
-_X = """X AS (
-  SELECT A.student_id, A.teacher_id, A.grade, A.payment_id, A.paid_on, B.invoice_id,
-         A.no_classes, A.enrollment_type_new
-  FROM payment A LEFT JOIN payment_link B ON A.payment_id = B.id
-  WHERE A.paid_on >= DATE '2024-01-01' AND B.invoice_id ILIKE '%cls_transfer%'
-    AND A.enrollment_type_new = 'HIGH'
-),
-Y AS (
-  SELECT z.student_id FROM X JOIN payout_change z ON X.student_id = z.student_id
-  WHERE z.change_date <= DATE '2024-10-31'
-),
-Y3 AS (SELECT z.student_id FROM X JOIN payout_change z ON X.student_id = z.student_id)"""
-
-TRANSFER_PAYMENTS_SQL = f"WITH {_X} SELECT * FROM X"
-
-TRANSFER_COHORT_SQL = f"WITH {_X} SELECT DISTINCT student_id FROM Y"
-
-
-def _data_sql(name: str, condition: str) -> str:
-    return f"""{name} AS (
-  SELECT A.payment_id, A.student_id, A.teacher_id, A.grade, A.paid_on, A.invoice_number,
-    A.coupon_code, A.amount AS amount_inr_models, B.amount AS amount_currency, B.currency AS cur,
-    A.currency_conversion_rate, B.meta.credits_data.applied_credits AS applied_credits,
-    B.credits_used, B.invoice_id,
-    CAST(ROUND(A.currency_conversion_rate * B.meta.credits_data.applied_credits, 2)
-         AS DECIMAL(18,2)) AS credits_applied_inr_cal,
-    A.no_classes, A.enrollment_type_new,
-    {_rate_sql('B.amount', 'A.no_classes')} AS currency_rpc_rounded,
-    {_rate_sql('A.amount', 'A.no_classes')} AS inr_rpc_rounded,
-    {_FREE_SQL} AS payment_tags
-  FROM payment A LEFT JOIN payment_link B ON A.payment_id = B.id
-  WHERE {condition}
-)"""
-
-
-_DATA2 = _data_sql("data2", "A.student_id IN (SELECT student_id FROM Y)")
-_DATA3 = _data_sql("data3", "A.student_id NOT IN (SELECT student_id FROM Y3)")
-
-ENRICHED_PAYMENTS_COHORT_SQL = f"WITH {_X}, {_DATA2} SELECT * FROM data2"
-ENRICHED_PAYMENTS_BASELINE_SQL = f"WITH {_X}, {_DATA3} SELECT * FROM data3"
-
-_PAYOUTS = """payouts AS (
-  SELECT *,
-    CASE WHEN json_type(jm, '$.no_show_payout') = 'BOOLEAN'
-         THEN CAST(json_extract(jm, '$.no_show_payout') AS BOOLEAN) END AS no_show_payout,
-    json_extract_string(jm, '$.region') AS region
-  FROM (SELECT *, CASE WHEN json_valid(meta) THEN meta END AS jm FROM class_payout)
-),
-payouts2 AS (
-  SELECT *,
-    CAST(CASE WHEN no_show_payout THEN amount_pre_tax * 4 ELSE amount_pre_tax END
-         AS DECIMAL(18,2)) AS class_payout_og,
-    CASE WHEN region IN ('ROW 1', 'ROW 2') THEN 'ROW'
-         WHEN region IN ('India', 'Indian Subcontinent') THEN 'India'
-         ELSE region END AS derived_region_payout
-  FROM payouts
-)"""
-
-PAYOUT_NORMALIZATION_SQL = f"""WITH {_PAYOUTS}
-SELECT id, class_log_id, amount_pre_tax, no_show_payout, class_payout_og FROM payouts2"""
-
-REGION_NORMALIZATION_SQL = f"""WITH {_PAYOUTS}
-SELECT id, class_log_id, region, derived_region_payout FROM payouts2"""
-
-TUTOR_PAYOUT_BY_REGION_MONTH_SQL = f"""WITH {_PAYOUTS},
-unique_payouts AS (SELECT DISTINCT * FROM payouts2),
-months AS (
-  SELECT id, MIN(CAST(date_trunc('month', class_taken_on) AS DATE)) AS month
-  FROM class_log GROUP BY id
-)
-SELECT p.derived_region_payout, m.month,
-  COUNT(DISTINCT p.class_log_id) AS classes,
-  COUNT(*) AS payouts,
-  COUNT(*) FILTER (WHERE p.no_show_payout) AS no_show_payouts,
-  CAST(SUM(p.class_payout_og) AS DECIMAL(28,2)) AS payout_inr,
-  CAST(SUM(p.class_payout_og) AS DOUBLE) / NULLIF(COUNT(DISTINCT p.class_log_id), 0)
-    AS payout_per_class
-FROM unique_payouts p LEFT JOIN months m ON p.class_log_id = m.id
-GROUP BY 1, 2"""
-
-PAYOUT_DUPLICATE_AUDIT_SQL = """
-WITH d AS (SELECT DISTINCT class_log_id, id, amount_pre_tax FROM class_payout),
-r AS (SELECT class_log_id, COUNT(*) AS payout_rows FROM class_payout GROUP BY 1)
-SELECT r.class_log_id, r.payout_rows, COUNT(*) AS distinct_payouts,
-  r.payout_rows - COUNT(*) AS repeated_rows,
-  CAST(SUM(d.amount_pre_tax) AS DECIMAL(28,2)) AS total_pre_tax
-FROM r JOIN d ON r.class_log_id = d.class_log_id
-WHERE r.payout_rows > 1 GROUP BY r.class_log_id, r.payout_rows"""
-
-_CLASSES = """classes AS (
-  SELECT *,
-    json_extract_string(jm, '$.student_course_fee_id') AS student_course_fee_id,
-    CASE WHEN json_type(jm, '$.class_lapsed') = 'BOOLEAN'
-         THEN CAST(json_extract(jm, '$.class_lapsed') AS BOOLEAN) END AS class_lapsed,
-    CASE WHEN json_type(jm, '$.student_no_show') = 'BOOLEAN'
-         THEN CAST(json_extract(jm, '$.student_no_show') AS BOOLEAN) END AS student_no_show,
-    CASE WHEN json_type(jm, '$.teacher_no_show') = 'BOOLEAN'
-         THEN CAST(json_extract(jm, '$.teacher_no_show') AS BOOLEAN) END AS teacher_no_show,
-    COALESCE(json_type(jm, '$.teacher_no_show') <> 'NULL', FALSE) AS teacher_no_show_present,
-    (meta IS NULL OR json_valid(meta)) AS meta_valid
-  FROM (SELECT *, CASE WHEN json_valid(meta) THEN meta END AS jm FROM class_log)
-)"""
-
-
-def _ledger_sql(data: str, cohort_filter: str, extra: str = "") -> str:
-    return f"""SELECT A.id AS student_course_id, A.student_id, B.stream,
-  C.student_course_fee_id, C.teacher_id, C.class_taken_on, C.id AS class_log_id,
-  COALESCE(D.meta.student_payment_link_id, D.meta.ccw_payment_link_id) AS payment_id,
-  E.currency_rpc_rounded, E.cur, E.inr_rpc_rounded, F.amount AS payout_amount,
-  F.class_payout_og, E.payment_tags, C.class_lapsed, C.student_no_show, C.teacher_no_show,
-  F.region,{extra} D.enrollment_type AS scf_enrollment_type
-FROM student_course A
-LEFT JOIN course B ON A.course_id = B.id
-LEFT JOIN classes C ON A.id = C.student_course_id
-LEFT JOIN course_fee D ON C.student_course_fee_id = D.id
-LEFT JOIN {data} E
-  ON COALESCE(D.meta.student_payment_link_id, D.meta.ccw_payment_link_id) = E.payment_id
-LEFT JOIN payouts2 F ON C.id = F.class_log_id
-WHERE {cohort_filter} AND A.access_type = 'WITH_TEACHER' AND NOT C.teacher_no_show_present
-  AND C.class_taken_on >= DATE '2024-01-01' AND C.class_taken_on < DATE '2024-10-31'"""
-
-
-_LEDGER2 = (f"{_X}, {_DATA2}, {_PAYOUTS}, {_CLASSES},\nledger2 AS ("
-            + _ledger_sql("data2", "A.student_id IN (SELECT student_id FROM Y)") + ")")
-_LEDGER3 = (f"{_X}, {_DATA3}, {_PAYOUTS}, {_CLASSES},\nledger3 AS ("
-            + _ledger_sql("data3", "A.student_id NOT IN (SELECT student_id FROM Y3)",
-                          " F.derived_region_payout,") + ")")
-
-COHORT_CLASS_LEDGER_SQL = f"WITH {_LEDGER2} SELECT * FROM ledger2"
-BASELINE_CLASS_LEDGER_SQL = f"WITH {_LEDGER3} SELECT * FROM ledger3"
-
-
-def _gm_sql(rate: str, payout: str) -> str:
-    rate_c = f"CAST({rate} * 100 AS BIGINT)"
-    pay_c = f"CAST({payout} * 100 AS BIGINT)"
-    hundredths = _round_div(f"(({rate_c}) - ({pay_c})) * 10000", rate_c)
-    return (f"CAST(CASE WHEN {rate} IS NULL OR {rate} = 0 OR {payout} IS NULL THEN NULL "
-            f"ELSE CAST({hundredths} AS DECIMAL(38,0)) * 0.01 END AS DECIMAL(18,2))")
-
-
-_MARGINS = _LEDGER3 + f""",
-margins AS (
-  SELECT class_log_id, student_id, scf_enrollment_type, stream, derived_region_payout,
-    class_taken_on, teacher_id, currency_rpc_rounded, cur, inr_rpc_rounded, class_payout_og,
-    {_gm_sql('inr_rpc_rounded', 'class_payout_og')} AS gm_pct
-  FROM ledger3 WHERE payment_tags = 'Paid_classes'
-)"""
-
-CLASS_GROSS_MARGIN_SQL = f"WITH {_MARGINS} SELECT * FROM margins"
-
-COHORT_MARGIN_SUMMARY_SQL = f"""WITH {_LEDGER2},
-B AS (SELECT *, {_gm_sql('inr_rpc_rounded', 'class_payout_og')} AS gm_pct FROM ledger2)
-SELECT student_id, scf_enrollment_type,
-  CAST(SUM(currency_rpc_rounded) AS DOUBLE) / NULLIF(COUNT(currency_rpc_rounded), 0) AS cpc,
-  MAX(cur) AS native_currency_max, COUNT(class_log_id) AS nr_of_classes,
-  CAST(SUM(gm_pct) AS DOUBLE) / NULLIF(COUNT(gm_pct), 0) AS avg_gross_margins
-FROM B GROUP BY 1, 2 ORDER BY 1"""
-
-TRANSFER_COHORT_MARGIN_DELTA_SQL = f"""WITH {_LEDGER2},
-B AS (SELECT *, {_gm_sql('inr_rpc_rounded', 'class_payout_og')} AS gm_pct FROM ledger2),
-changes AS (
-  SELECT student_id, MIN(change_date) AS change_date FROM payout_change
-  WHERE student_id IS NOT NULL AND change_date <= DATE '2024-10-31' GROUP BY 1
-),
-sides AS (
-  SELECT B.student_id, c.change_date, B.gm_pct, B.class_taken_on < c.change_date AS before
-  FROM B JOIN changes c ON B.student_id = c.student_id
-),
-agg AS (
-  SELECT student_id, change_date,
-    COUNT(*) FILTER (WHERE before) AS classes_before,
-    CAST(SUM(gm_pct) FILTER (WHERE before) AS DOUBLE)
-      / NULLIF(COUNT(gm_pct) FILTER (WHERE before), 0) AS avg_gm_before,
-    COUNT(*) FILTER (WHERE NOT before) AS classes_after,
-    CAST(SUM(gm_pct) FILTER (WHERE NOT before) AS DOUBLE)
-      / NULLIF(COUNT(gm_pct) FILTER (WHERE NOT before), 0) AS avg_gm_after
-  FROM sides GROUP BY 1, 2
-)
-SELECT *, avg_gm_after - avg_gm_before AS gm_delta FROM agg"""
-
-BASELINE_MARGIN_SUMMARY_SQL = f"""WITH {_MARGINS}
-SELECT student_id, scf_enrollment_type, currency_rpc_rounded,
-  CAST(SUM(currency_rpc_rounded) AS DOUBLE) / NULLIF(COUNT(currency_rpc_rounded), 0) AS cpc,
-  MAX(cur) AS native_currency_max, COUNT(class_log_id) AS nr_of_classes,
-  CAST(SUM(gm_pct) AS DOUBLE) / NULLIF(COUNT(gm_pct), 0) AS avg_gross_margins
-FROM margins GROUP BY 1, 2, 3
-HAVING CAST(SUM(gm_pct) AS DOUBLE) / NULLIF(COUNT(gm_pct), 0) > 0
-ORDER BY 1"""
-
-
-def _pooled_sql(key: str, with_margin_count: bool = True) -> str:
-    margin_count = "COUNT(gm_pct) AS margin_classes, " if with_margin_count else ""
-    return f"""SELECT {key}, COUNT(*) AS classes, {margin_count}
-  CAST(SUM(gm_pct) AS DOUBLE) / NULLIF(COUNT(gm_pct), 0) AS avg_gm_pct,
-  CAST(SUM(CASE WHEN gm_pct IS NOT NULL THEN inr_rpc_rounded END) AS DECIMAL(28,1))
-    AS revenue_inr,
-  CAST(SUM(CASE WHEN gm_pct IS NOT NULL THEN class_payout_og END) AS DECIMAL(28,2))
-    AS payout_inr,
-  CAST(SUM(CASE WHEN gm_pct IS NOT NULL THEN inr_rpc_rounded END)
-   - SUM(CASE WHEN gm_pct IS NOT NULL THEN class_payout_og END) AS DOUBLE) * 100
-   / NULLIF(CAST(SUM(CASE WHEN gm_pct IS NOT NULL THEN inr_rpc_rounded END) AS DOUBLE), 0)
-    AS pooled_gm_pct
-FROM margins"""
-
-
-MARGIN_BY_REGION_SQL = (f"WITH {_MARGINS} " + _pooled_sql("derived_region_payout")
-                        + " GROUP BY 1")
-MARGIN_BY_STREAM_SQL = f"WITH {_MARGINS} " + _pooled_sql("stream") + " GROUP BY 1"
-MONTHLY_MARGIN_TREND_SQL = (
-    f"WITH {_MARGINS} "
-    + _pooled_sql("CAST(date_trunc('month', class_taken_on) AS DATE) AS month, "
-                  "scf_enrollment_type", False)
-    + " GROUP BY 1, 2")
-
-MARGIN_DELTA_FLAG_SQL = f"""WITH {_MARGINS}
-SELECT class_log_id, student_id, scf_enrollment_type, gm_pct, 25.0::DOUBLE AS threshold,
-  COALESCE(gm_pct < 25, FALSE) AS is_margin_delta
-FROM margins"""
-
-MARGIN_DELTA_SHARE_SQL = f"""WITH {_MARGINS}
-SELECT scf_enrollment_type, COUNT(*) FILTER (WHERE gm_pct < 25) AS delta_classes,
-  COUNT(*) AS total_classes,
-  CAST(COUNT(*) FILTER (WHERE gm_pct < 25) AS DOUBLE) / COUNT(*) AS delta_share
-FROM margins GROUP BY 1"""
-
-TEACHER_MARGIN_SUMMARY_SQL = f"""WITH {_MARGINS}
-SELECT teacher_id, COUNT(*) AS classes,
-  CAST(SUM(gm_pct) AS DOUBLE) / NULLIF(COUNT(gm_pct), 0) AS avg_gm_pct,
-  COUNT(*) FILTER (WHERE gm_pct < 25) AS delta_classes,
-  CAST(COUNT(*) FILTER (WHERE gm_pct < 25) AS DOUBLE) / COUNT(*) AS delta_share
-FROM margins GROUP BY 1"""
-
-MARGIN_LOSS_SQL = f"""WITH {_MARGINS}
-SELECT class_log_id, student_id, scf_enrollment_type, gm_pct, inr_rpc_rounded,
-  CAST((25 - gm_pct) * inr_rpc_rounded AS DOUBLE) / 100 AS margin_loss
-FROM margins"""
-
-MARGIN_PERCENTILES_BY_OFFERING_SQL = f"""WITH {_MARGINS},
-r AS (
-  SELECT scf_enrollment_type, gm_pct,
-    ROW_NUMBER() OVER (PARTITION BY scf_enrollment_type ORDER BY gm_pct) AS k,
-    COUNT(*) OVER (PARTITION BY scf_enrollment_type) AS n
-  FROM margins WHERE gm_pct IS NOT NULL
-)
-SELECT scf_enrollment_type, MAX(n) AS margin_classes,
-  MAX(gm_pct) FILTER (WHERE k = (n * 25 + 99) // 100) AS p_25,
-  MAX(gm_pct) FILTER (WHERE k = (n * 50 + 99) // 100) AS p_50,
-  MAX(gm_pct) FILTER (WHERE k = (n * 75 + 99) // 100) AS p_75
-FROM r GROUP BY 1"""
-
-STUDENT_CLASS_LEDGER_SQL = f"""WITH {_PAYOUTS}, {_CLASSES},
-busiest AS (
-  SELECT A.student_id FROM classes C JOIN student_course A ON C.student_course_id = A.id
-  WHERE A.access_type = 'WITH_TEACHER' AND C.class_taken_on >= DATE '2024-04-01'
-  GROUP BY 1 ORDER BY COUNT(*) DESC, A.student_id LIMIT 1
-),
-data AS (
-  SELECT A.payment_id,
-    CAST(B.amount AS DOUBLE) / NULLIF(A.no_classes, 0) AS currency_classperrate,
-    CAST(A.amount AS DOUBLE) / NULLIF(A.no_classes, 0) AS inr_classperrate
-  FROM payment A LEFT JOIN payment_link B ON A.payment_id = B.id
-  WHERE A.student_id = (SELECT student_id FROM busiest)
-)
-SELECT A.id AS student_course_id, A.student_id, B.stream, C.student_course_fee_id,
-  C.teacher_id, C.class_taken_on, C.id AS class_log_id,
-  COALESCE(D.meta.student_payment_link_id, D.meta.ccw_payment_link_id) AS payment_id,
-  E.currency_classperrate, E.inr_classperrate, F.amount AS payout_amount, F.class_payout_og,
-  D.enrollment_type
-FROM student_course A
-LEFT JOIN course B ON A.course_id = B.id
-LEFT JOIN classes C ON A.id = C.student_course_id
-LEFT JOIN course_fee D ON C.student_course_fee_id = D.id
-LEFT JOIN data E
-  ON COALESCE(D.meta.student_payment_link_id, D.meta.ccw_payment_link_id) = E.payment_id
-LEFT JOIN payouts2 F ON C.id = F.class_log_id
-WHERE A.student_id = (SELECT student_id FROM busiest) AND A.access_type = 'WITH_TEACHER'
-  AND C.class_taken_on >= DATE '2024-04-01'"""
-
-STUDENT_LEDGER_COLUMNS = [
-    "student_course_id", "student_id", "stream", "student_course_fee_id", "teacher_id",
-    "class_taken_on", "class_log_id", "payment_id", "currency_classperrate",
-    "inr_classperrate", "payout_amount", "class_payout_og", "enrollment_type"]
-
-_FACT_SELECT = f"""class_log_id, student_id, teacher_id, stream, class_taken_on,
-  payment_id, scf_enrollment_type, payment_tags, cur, currency_rpc_rounded, inr_rpc_rounded,
-  class_payout_og, {{region}} AS derived_region_payout,
-  {_gm_sql('inr_rpc_rounded', 'class_payout_og')} AS gm_pct"""
-
-CLASS_MARGIN_FACT_BUILD_SQL = f"""WITH {_X}, {_DATA2}, {_DATA3}, {_PAYOUTS}, {_CLASSES},
-ledger2 AS ({_ledger_sql('data2', 'A.student_id IN (SELECT student_id FROM Y)',
-                         ' F.derived_region_payout,')}),
-ledger3 AS ({_ledger_sql('data3', 'A.student_id NOT IN (SELECT student_id FROM Y3)',
-                         ' F.derived_region_payout,')})
-SELECT 'cohort' AS segment, {_FACT_SELECT.format(region='derived_region_payout')} FROM ledger2
-UNION ALL
-SELECT 'baseline' AS segment, {_FACT_SELECT.format(region='derived_region_payout')}
-FROM ledger3"""

@@ -20,11 +20,15 @@ from tutorpulse.sources.tables import SCHEMAS
 
 KEY_BUCKETS = 64
 
-FACT_COLUMNS = [
-    "payment_id", "student_id", "paid_on", "amount_inr_models", "amount_currency", "cur",
-    "invoice_id", "no_classes", "enrollment_type_new", "currency_rpc_rounded",
-    "inr_rpc_rounded", "payment_tags", "in_transfer_cohort",
-]
+FACTS = {
+    "payment_id": "string", "student_id": "string", "paid_on": "date",
+    "amount_inr_models": "decimal(18,2)", "amount_currency": "decimal(18,2)", "cur": "string",
+    "invoice_id": "string", "no_classes": "int", "enrollment_type_new": "string",
+    "currency_rpc_rounded": "decimal(18,1)", "inr_rpc_rounded": "decimal(18,1)",
+    "payment_tags": "string", "in_transfer_cohort": "boolean",
+}
+FACT_COLUMNS = list(FACTS)
+FACT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FACTS.items())
 
 
 def _bucket(col: str):
@@ -32,7 +36,7 @@ def _bucket(col: str):
 
 
 def _current(spark: SparkSession, path: str, name: str) -> DataFrame:
-    df = read_table(spark, path)
+    df = read_table(spark, path, f"{SCHEMAS[name]}, bucket int")
     if df is None:
         return spark.createDataFrame([], SCHEMAS[name])
     return df.drop("bucket")
@@ -46,7 +50,7 @@ def merge_payment_facts(spark: SparkSession, state_dir: str, payment_batch: Data
     link_dir = os.path.join(state_dir, "payment_link")
     fact_dir = os.path.join(state_dir, "payment_fact")
 
-    old_facts = read_table(spark, fact_dir)
+    old_facts = read_table(spark, fact_dir, FACT_SCHEMA)
     flags_before = None
     if old_facts is not None:
         flags_before = (old_facts.groupBy("student_id")
@@ -77,4 +81,4 @@ def merge_payment_facts(spark: SparkSession, state_dir: str, payment_batch: Data
              .select(*FACT_COLUMNS))
     replace_rows(facts.withColumn("bucket", _bucket("payment_id")), fact_dir,
                  "payment_id", "bucket")
-    return spark.read.parquet(fact_dir).select(*FACT_COLUMNS)
+    return spark.read.schema(FACT_SCHEMA).parquet(fact_dir).select(*FACT_COLUMNS)

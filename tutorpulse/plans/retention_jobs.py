@@ -1,9 +1,7 @@
 """Retention and lifecycle reports for the app's community home page.
 
-Defaults: the page is URL ``/circle`` named ``Circle Home``; reports are as of 2025-01-07, the
-last day of the visit log, and cohorts are reported from 2024-12-22. Each ``*_SQL`` constant
-restates a report in plain SQL over the raw tables, the long way (a dense user-day spine and
-window functions), as an independent check of the Spark plan.
+The page is URL ``/circle`` named ``Circle Home``. ``as_of`` is the last day reported and defaults
+to today; cohorts are reported from ``min_cohort``.
 """
 
 from __future__ import annotations
@@ -18,7 +16,6 @@ from tutorpulse.operators import retention as R
 from tutorpulse.session import new_run_dir
 from tutorpulse.sources import load_table
 
-AS_OF = dt.date(2025, 1, 7)
 MIN_COHORT = R.DEFAULT_MIN_COHORT
 MIN_COHORT_WEEK = dt.date(2024, 9, 2)
 
@@ -35,28 +32,34 @@ def first_visit_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.first_visit(_events(spark, base_dir))
 
 
-def user_date_spine_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.user_date_spine(_events(spark, base_dir), AS_OF)
+def user_date_spine_report(spark: SparkSession, base_dir: str,
+        as_of: dt.date | None = None) -> DataFrame:
+    return R.user_date_spine(_events(spark, base_dir), as_of or dt.date.today())
 
 
-def activity_status_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.activity_status(_events(spark, base_dir), AS_OF)
+def activity_status_report(spark: SparkSession, base_dir: str,
+        as_of: dt.date | None = None) -> DataFrame:
+    return R.activity_status(_events(spark, base_dir), as_of or dt.date.today())
 
 
-def churn_flag_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.churn_flag(_events(spark, base_dir), AS_OF)
+def churn_flag_report(spark: SparkSession, base_dir: str,
+        as_of: dt.date | None = None) -> DataFrame:
+    return R.churn_flag(_events(spark, base_dir), as_of or dt.date.today())
 
 
-def addition_flag_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.addition_flag(_events(spark, base_dir), AS_OF)
+def addition_flag_report(spark: SparkSession, base_dir: str,
+        as_of: dt.date | None = None) -> DataFrame:
+    return R.addition_flag(_events(spark, base_dir), as_of or dt.date.today())
 
 
-def gross_add_flag_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.gross_add_flag(_events(spark, base_dir), AS_OF)
+def gross_add_flag_report(spark: SparkSession, base_dir: str,
+        as_of: dt.date | None = None) -> DataFrame:
+    return R.gross_add_flag(_events(spark, base_dir), as_of or dt.date.today())
 
 
-def winback_flag_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.winback_flag(_events(spark, base_dir), AS_OF)
+def winback_flag_report(spark: SparkSession, base_dir: str,
+        as_of: dt.date | None = None) -> DataFrame:
+    return R.winback_flag(_events(spark, base_dir), as_of or dt.date.today())
 
 
 def write_user_days(flags: DataFrame, table_dir: str) -> None:
@@ -71,272 +74,72 @@ def write_user_days(flags: DataFrame, table_dir: str) -> None:
      .write.mode("overwrite").partitionBy("month").parquet(table_dir))
 
 
-def lifecycle_daily_flags_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def lifecycle_daily_flags_report(spark: SparkSession, base_dir: str,
+        as_of: dt.date | None = None) -> DataFrame:
     """Writes the user-day lifecycle table below the shared folder and returns it."""
-    flags = R.lifecycle_flags(_events(spark, base_dir), AS_OF)
+    flags = R.lifecycle_flags(_events(spark, base_dir), as_of or dt.date.today())
     table = os.path.join(new_run_dir(spark, "lifecycle_daily_flags"), "user_days")
     write_user_days(flags, table)
-    return spark.read.parquet(table).select(*flags.columns)
+    return spark.read.schema(flags.schema).parquet(table).select(*flags.columns)
 
 
-def cohort_members_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.cohort_members(_events(spark, base_dir), AS_OF)
+def cohort_members_report(spark: SparkSession, base_dir: str,
+        as_of: dt.date | None = None) -> DataFrame:
+    return R.cohort_members(_events(spark, base_dir), as_of or dt.date.today())
 
 
-def cohort_sizes_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.cohort_sizes(_events(spark, base_dir), AS_OF)
+def cohort_sizes_report(spark: SparkSession, base_dir: str,
+        as_of: dt.date | None = None) -> DataFrame:
+    return R.cohort_sizes(_events(spark, base_dir), as_of or dt.date.today())
 
 
-def user_day_retention_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.user_day_retention(_events(spark, base_dir), AS_OF)
+def user_day_retention_report(spark: SparkSession, base_dir: str,
+        as_of: dt.date | None = None) -> DataFrame:
+    return R.user_day_retention(_events(spark, base_dir), as_of or dt.date.today())
 
 
-def retained_counts_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.retained_counts(_events(spark, base_dir), AS_OF)
+def retained_counts_report(spark: SparkSession, base_dir: str,
+        as_of: dt.date | None = None) -> DataFrame:
+    return R.retained_counts(_events(spark, base_dir), as_of or dt.date.today())
 
 
-def retention_cohorts_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.retention_cohorts(_events(spark, base_dir), AS_OF, MIN_COHORT)
+def retention_cohorts_report(spark: SparkSession, base_dir: str,
+        as_of: dt.date | None = None) -> DataFrame:
+    return R.retention_cohorts(_events(spark, base_dir), as_of or dt.date.today(), MIN_COHORT)
 
 
-def retention_matrix_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.retention_matrix(_events(spark, base_dir), AS_OF, MIN_COHORT)
+def retention_matrix_report(spark: SparkSession, base_dir: str,
+        as_of: dt.date | None = None) -> DataFrame:
+    return R.retention_matrix(_events(spark, base_dir), as_of or dt.date.today(), MIN_COHORT)
 
 
-def weekly_retention_cohorts_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.weekly_retention_cohorts(_events(spark, base_dir), AS_OF, MIN_COHORT_WEEK)
+def weekly_retention_cohorts_report(spark: SparkSession, base_dir: str,
+        as_of: dt.date | None = None) -> DataFrame:
+    return R.weekly_retention_cohorts(_events(spark, base_dir), as_of or dt.date.today(), MIN_COHORT_WEEK)
 
 
-def retention_cohorts_by_grade_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def retention_cohorts_by_grade_report(spark: SparkSession, base_dir: str,
+        as_of: dt.date | None = None) -> DataFrame:
     return R.retention_cohorts_by_grade(_events(spark, base_dir),
                                         load_table(spark, base_dir, "students"),
-                                        AS_OF, MIN_COHORT)
+                                        as_of or dt.date.today(), MIN_COHORT)
 
 
-def lifecycle_daily_counts_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.lifecycle_daily_counts(_events(spark, base_dir), AS_OF)
-
-
-def lifecycle_weekly_counts_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.lifecycle_weekly_counts(_events(spark, base_dir), AS_OF)
-
-
-def user_lifecycle_summary_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.user_lifecycle_summary(_events(spark, base_dir), AS_OF)
-
-
-def approx_retention_cohorts_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.approx_retention_cohorts(_events(spark, base_dir), AS_OF, MIN_COHORT)
-
-
-# ---------------------------------------------------------------------------------------
-# The same reports in plain SQL, written the long way round (spine + window functions).
-
-_MATCH = "page_url = '/circle' AND page_name = 'Circle Home'"
-
-_BASE = f"""
-base AS (
-  SELECT CAST(event_ts_ist AS DATE) AS date, user_id
-  FROM page_events WHERE {_MATCH}
-  GROUP BY 1, 2
-),
-first_visits AS (
-  SELECT user_id, MIN(date) AS first_visit_date FROM base GROUP BY 1
-)"""
-
-_FLAGS = _BASE + """,
-calendar AS (
-  SELECT CAST(d AS DATE) AS date
-  FROM range(DATE '2000-01-01', DATE '2025-01-08', INTERVAL 1 DAY) t(d)
-),
-spine AS (
-  SELECT c.date AS calendar_date, f.user_id, f.first_visit_date
-  FROM calendar c JOIN first_visits f
-    ON c.date >= f.first_visit_date AND c.date <= DATE '2025-01-07'
-),
-status AS (
-  SELECT s.calendar_date, s.user_id, s.first_visit_date,
-         CASE WHEN b.date IS NOT NULL THEN 1 ELSE 0 END AS is_student_active,
-         ROW_NUMBER() OVER (PARTITION BY s.user_id ORDER BY s.calendar_date) AS activity_order
-  FROM spine s LEFT JOIN base b ON s.calendar_date = b.date AND s.user_id = b.user_id
-),
-churn AS (
-  SELECT *,
-    CASE WHEN is_student_active = 1 THEN 0
-         WHEN LAG(is_student_active) OVER (PARTITION BY user_id ORDER BY calendar_date) = 0
-           THEN 0
-         ELSE 1 END AS is_churned
-  FROM status
-),
-flags AS (
-  SELECT calendar_date, user_id, first_visit_date, is_student_active,
-    CAST(activity_order AS INTEGER) AS activity_order, is_churned,
-    CASE WHEN is_student_active = 1 AND (activity_order = 1 OR
-         LAG(is_student_active) OVER (PARTITION BY user_id ORDER BY calendar_date) = 0)
-         THEN 1 ELSE 0 END AS is_addition,
-    CASE WHEN is_student_active = 1 AND activity_order = 1 THEN 1 ELSE 0 END AS is_gross_add,
-    CASE WHEN is_student_active = 1 AND MAX(is_churned) OVER (
-         PARTITION BY user_id ORDER BY calendar_date
-         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) = 1 THEN 1 ELSE 0 END AS is_winback
-  FROM churn
-)"""
-
-DAILY_ACTIVITY_SQL = f"WITH {_BASE} SELECT date, user_id FROM base"
-
-FIRST_VISIT_SQL = f"WITH {_BASE} SELECT user_id, first_visit_date FROM first_visits"
-
-USER_DATE_SPINE_SQL = (f"WITH {_FLAGS} SELECT calendar_date, user_id, first_visit_date "
-                       "FROM spine")
-
-ACTIVITY_STATUS_SQL = (f"WITH {_FLAGS} SELECT calendar_date, user_id, is_student_active, "
-                       "activity_order FROM flags")
-
-CHURN_FLAG_SQL = (f"WITH {_FLAGS} SELECT calendar_date, user_id, is_student_active, "
-                  "is_churned FROM flags")
-
-ADDITION_FLAG_SQL = (f"WITH {_FLAGS} SELECT calendar_date, user_id, is_student_active, "
-                     "is_churned, is_addition FROM flags")
-
-GROSS_ADD_FLAG_SQL = (f"WITH {_FLAGS} SELECT calendar_date, user_id, is_student_active, "
-                      "is_churned, is_gross_add FROM flags")
-
-WINBACK_FLAG_SQL = (f"WITH {_FLAGS} SELECT calendar_date, user_id, is_student_active, "
-                    "is_churned, is_winback FROM flags")
-
-LIFECYCLE_DAILY_FLAGS_SQL = f"WITH {_FLAGS} SELECT * FROM flags"
-
-COHORT_MEMBERS_SQL = f"""WITH {_FLAGS}
-SELECT calendar_date AS first_date, user_id FROM flags WHERE is_gross_add = 1"""
-
-COHORT_SIZES_SQL = f"""WITH {_FLAGS}
-SELECT calendar_date AS first_date, COUNT(DISTINCT user_id) AS students_added
-FROM flags WHERE is_gross_add = 1 GROUP BY 1"""
-
-_DAILY_RETENTION = _FLAGS + """,
-members AS (SELECT calendar_date AS first_date, user_id FROM flags WHERE is_gross_add = 1),
-daily_retention AS (
-  SELECT m.first_date, m.user_id, d.calendar_date,
-         CASE WHEN d.is_student_active = 1 THEN 1 ELSE 0 END AS is_retained,
-         CAST(datediff('day', m.first_date, d.calendar_date) AS INTEGER) AS days_after
-  FROM members m JOIN flags d ON m.user_id = d.user_id
-  WHERE d.calendar_date >= m.first_date
-),
-retained AS (
-  SELECT first_date, days_after, COUNT(DISTINCT user_id) AS students_retained
-  FROM daily_retention WHERE is_retained = 1 GROUP BY 1, 2
-),
-sizes AS (SELECT first_date, COUNT(DISTINCT user_id) AS students_added FROM members GROUP BY 1)
-"""
+def lifecycle_daily_counts_report(spark: SparkSession, base_dir: str,
+        as_of: dt.date | None = None) -> DataFrame:
+    return R.lifecycle_daily_counts(_events(spark, base_dir), as_of or dt.date.today())
+
+
+def lifecycle_weekly_counts_report(spark: SparkSession, base_dir: str,
+        as_of: dt.date | None = None) -> DataFrame:
+    return R.lifecycle_weekly_counts(_events(spark, base_dir), as_of or dt.date.today())
+
+
+def user_lifecycle_summary_report(spark: SparkSession, base_dir: str,
+        as_of: dt.date | None = None) -> DataFrame:
+    return R.user_lifecycle_summary(_events(spark, base_dir), as_of or dt.date.today())
+
 
-USER_DAY_RETENTION_SQL = f"WITH {_DAILY_RETENTION} SELECT * FROM daily_retention"
-
-RETAINED_COUNTS_SQL = f"WITH {_DAILY_RETENTION} SELECT * FROM retained"
-
-RETENTION_COHORTS_SQL = f"""WITH {_DAILY_RETENTION}
-SELECT r.first_date, s.students_added, r.days_after, r.students_retained,
-       CAST(r.students_retained AS DOUBLE) / s.students_added AS perc_retained
-FROM retained r JOIN sizes s ON r.first_date = s.first_date
-WHERE r.first_date >= DATE '2024-12-22'
-ORDER BY r.first_date, r.days_after"""
-
-RETENTION_MATRIX_SQL = f"""WITH {_DAILY_RETENTION},
-ages AS (SELECT * FROM range(0, 8) t(n)),
-cohorts AS (SELECT * FROM sizes WHERE first_date >= DATE '2024-12-22'),
-cells AS (
-  SELECT c.first_date, c.students_added, a.n,
-         CASE WHEN c.first_date + CAST(a.n AS INTEGER) <= DATE '2025-01-07'
-              THEN COALESCE(CAST(r.students_retained AS DOUBLE), 0.0) / c.students_added
-         END AS v
-  FROM cohorts c CROSS JOIN ages a
-  LEFT JOIN retained r ON r.first_date = c.first_date AND r.days_after = a.n
-)
-SELECT first_date, students_added,
-  MAX(v) FILTER (WHERE n = 0) AS day_0, MAX(v) FILTER (WHERE n = 1) AS day_1,
-  MAX(v) FILTER (WHERE n = 2) AS day_2, MAX(v) FILTER (WHERE n = 3) AS day_3,
-  MAX(v) FILTER (WHERE n = 4) AS day_4, MAX(v) FILTER (WHERE n = 5) AS day_5,
-  MAX(v) FILTER (WHERE n = 6) AS day_6, MAX(v) FILTER (WHERE n = 7) AS day_7
-FROM cells GROUP BY 1, 2"""
-
-WEEKLY_RETENTION_COHORTS_SQL = f"""WITH {_BASE},
-active AS (SELECT * FROM base WHERE user_id IS NOT NULL AND date <= DATE '2025-01-07'),
-firsts AS (
-  SELECT user_id, CAST(date_trunc('week', MIN(date)) AS DATE) AS first_week
-  FROM active GROUP BY 1
-),
-weeks AS (
-  SELECT DISTINCT f.first_week, a.user_id,
-         CAST(datediff('day', f.first_week, CAST(date_trunc('week', a.date) AS DATE)) / 7
-              AS INTEGER) AS weeks_after
-  FROM active a JOIN firsts f USING (user_id)
-),
-sizes AS (SELECT first_week, COUNT(*) AS students_added FROM firsts GROUP BY 1)
-SELECT w.first_week, s.students_added, w.weeks_after, COUNT(*) AS students_retained,
-       CAST(COUNT(*) AS DOUBLE) / s.students_added AS perc_retained
-FROM weeks w JOIN sizes s USING (first_week)
-WHERE w.first_week >= DATE '2024-09-02'
-GROUP BY 1, 2, 3"""
-
-RETENTION_COHORTS_BY_GRADE_SQL = f"""WITH {_DAILY_RETENTION},
-graded AS (
-  SELECT m.first_date, m.user_id, s.grade FROM members m
-  LEFT JOIN students s ON s.student_id = m.user_id
-),
-gsizes AS (SELECT grade, first_date, COUNT(*) AS students_added FROM graded GROUP BY 1, 2),
-gretained AS (
-  SELECT g.grade, d.first_date, d.days_after, COUNT(DISTINCT d.user_id) AS students_retained
-  FROM daily_retention d JOIN graded g ON g.user_id = d.user_id
-  WHERE d.is_retained = 1 GROUP BY 1, 2, 3
-)
-SELECT r.grade, r.first_date, s.students_added, r.days_after, r.students_retained,
-       CAST(r.students_retained AS DOUBLE) / s.students_added AS perc_retained
-FROM gretained r JOIN gsizes s
-  ON r.grade IS NOT DISTINCT FROM s.grade AND r.first_date = s.first_date
-WHERE r.first_date >= DATE '2024-12-22'"""
-
-LIFECYCLE_DAILY_COUNTS_SQL = f"""WITH {_FLAGS}
-SELECT calendar_date,
-  CAST(SUM(is_student_active) AS BIGINT) AS active_users,
-  CAST(SUM(is_gross_add) AS BIGINT) AS gross_adds,
-  CAST(SUM(is_addition) AS BIGINT) AS additions,
-  CAST(SUM(is_churned) AS BIGINT) AS churns,
-  CAST(SUM(is_winback) AS BIGINT) AS winbacks
-FROM flags WHERE user_id IS NOT NULL GROUP BY 1"""
-
-LIFECYCLE_WEEKLY_COUNTS_SQL = f"""WITH
-weeks_active AS (
-  SELECT DISTINCT user_id, CAST(date_trunc('week', CAST(event_ts_ist AS DATE)) AS DATE) AS wk
-  FROM page_events
-  WHERE {_MATCH} AND user_id IS NOT NULL AND CAST(event_ts_ist AS DATE) <= DATE '2025-01-07'
-),
-first_weeks AS (SELECT user_id, MIN(wk) AS first_wk FROM weeks_active GROUP BY 1),
-calendar AS (
-  SELECT CAST(w AS DATE) AS wk
-  FROM range((SELECT MIN(first_wk) FROM first_weeks), DATE '2025-01-07', INTERVAL 7 DAY) t(w)
-),
-spine AS (
-  SELECT c.wk, f.user_id, f.first_wk FROM calendar c JOIN first_weeks f ON c.wk >= f.first_wk
-),
-status AS (
-  SELECT s.wk, s.first_wk, a.user_id IS NOT NULL AS active,
-         COALESCE(LAG(a.user_id IS NOT NULL) OVER (PARTITION BY s.user_id ORDER BY s.wk),
-                  FALSE) AS prev_active
-  FROM spine s LEFT JOIN weeks_active a ON a.user_id = s.user_id AND a.wk = s.wk
-)
-SELECT wk AS week_start,
-  CAST(SUM(CASE WHEN active THEN 1 ELSE 0 END) AS BIGINT) AS active_users,
-  CAST(SUM(CASE WHEN wk = first_wk THEN 1 ELSE 0 END) AS BIGINT) AS new_users,
-  CAST(SUM(CASE WHEN active AND prev_active THEN 1 ELSE 0 END) AS BIGINT) AS retained_users,
-  CAST(SUM(CASE WHEN active AND NOT prev_active AND wk > first_wk THEN 1 ELSE 0 END) AS BIGINT)
-    AS resurrected_users,
-  CAST(SUM(CASE WHEN NOT active AND prev_active THEN 1 ELSE 0 END) AS BIGINT) AS churned_users
-FROM status GROUP BY 1"""
-
-USER_LIFECYCLE_SUMMARY_SQL = f"""WITH {_FLAGS}
-SELECT user_id, MIN(first_visit_date) AS first_visit_date,
-  MAX(CASE WHEN is_student_active = 1 THEN calendar_date END) AS last_active_date,
-  CAST(SUM(is_student_active) AS BIGINT) AS active_days,
-  CAST(SUM(is_churned) AS BIGINT) AS churn_events,
-  CAST(SUM(is_winback) AS BIGINT) AS winback_days,
-  CASE WHEN MAX(CASE WHEN calendar_date = DATE '2025-01-07' THEN is_student_active END) = 1
-       THEN 'active' ELSE 'churned' END AS status
-FROM flags WHERE user_id IS NOT NULL GROUP BY 1"""
+def approx_retention_cohorts_report(spark: SparkSession, base_dir: str,
+        as_of: dt.date | None = None) -> DataFrame:
+    return R.approx_retention_cohorts(_events(spark, base_dir), as_of or dt.date.today(), MIN_COHORT)

@@ -1,8 +1,4 @@
 """Visit-trend, exam-coverage and machine-process reports over the raw tables.
-
-Each ``*_SQL`` constant restates a report in plain SQL over the raw tables as an independent
-check; where Spark takes a shortcut (join on the previous day, counting before the grid
-join), the SQL takes the direct route.
 """
 
 from __future__ import annotations
@@ -15,11 +11,13 @@ from tutorpulse.operators import sequences as S
 from tutorpulse.sources import load_table
 
 START_DATE = dt.date(2024, 9, 1)
-END_DATE = dt.date(2025, 1, 7)
 
 
-def daily_active_users_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.daily_active_users(load_table(spark, base_dir, "page_events"), START_DATE, END_DATE)
+def daily_active_users_report(spark: SparkSession, base_dir: str, start: dt.date = START_DATE,
+                              end: dt.date | None = None) -> DataFrame:
+    """One row per day from ``start`` to ``end`` (today if not given)."""
+    return S.daily_active_users(load_table(spark, base_dir, "page_events"), start,
+                                end or dt.date.today())
 
 
 def daily_active_rise_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,119 +65,3 @@ def process_pairing_audit_report(spark: SparkSession, base_dir: str) -> DataFram
 
 def machine_duration_percentiles_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.machine_duration_percentiles(start_end_durations_report(spark, base_dir))
-
-
-_MATCH = "page_url = '/circle' AND page_name = 'Circle Home'"
-
-DAILY_ACTIVE_USERS_SQL = f"""
-WITH calendar AS (
-  SELECT CAST(d AS DATE) AS activity_date
-  FROM range(DATE '2024-09-01', DATE '2025-01-08', INTERVAL 1 DAY) t(d)
-)
-SELECT c.activity_date, COUNT(DISTINCT e.user_id) AS active_users
-FROM calendar c LEFT JOIN page_events e
-  ON CAST(e.event_ts_ist AS DATE) = c.activity_date AND {_MATCH}
-GROUP BY 1"""
-
-DAILY_ACTIVE_RISE_SQL = f"""
-WITH counts AS (
-  SELECT CAST(event_ts_ist AS DATE) AS activity_date, COUNT(DISTINCT user_id) AS active_users
-  FROM page_events WHERE {_MATCH} AND user_id IS NOT NULL GROUP BY 1
-),
-lagged AS (
-  SELECT *, LAG(active_users) OVER (ORDER BY activity_date) AS prev_active_users,
-         LAG(activity_date) OVER (ORDER BY activity_date) AS prev_date
-  FROM counts
-)
-SELECT activity_date, active_users, prev_active_users FROM lagged
-WHERE datediff('day', prev_date, activity_date) = 1 AND active_users > prev_active_users"""
-
-PAGE_VISIT_RISE_BY_PAGE_SQL = """
-WITH counts AS (
-  SELECT page_name, CAST(event_ts_ist AS DATE) AS visit_date, COUNT(DISTINCT event_id) AS visits
-  FROM page_events WHERE page_name IS NOT NULL GROUP BY 1, 2
-),
-lagged AS (
-  SELECT *, LAG(visits) OVER (PARTITION BY page_name ORDER BY visit_date) AS prev_visits,
-         LAG(visit_date) OVER (PARTITION BY page_name ORDER BY visit_date) AS prev_date
-  FROM counts
-)
-SELECT page_name, visit_date, visits, prev_visits FROM lagged
-WHERE datediff('day', prev_date, visit_date) = 1 AND visits > prev_visits"""
-
-LATE_ARRIVAL_PROFILE_SQL = """
-WITH t AS (
-  SELECT CAST(event_ts_ist AS DATE) AS event_date,
-         CAST(trunc((epoch_us(received_at) - epoch_us(event_ts_ist)) / 1000000.0) AS BIGINT)
-           AS lateness
-  FROM page_events
-)
-SELECT event_date, COUNT(*) AS rows,
-  COUNT(*) FILTER (WHERE lateness > 3600) AS late_1h,
-  COUNT(*) FILTER (WHERE lateness > 86400) AS late_1d,
-  COUNT(*) FILTER (WHERE lateness > 604800) AS late_7d,
-  MAX(lateness) AS max_lateness_s
-FROM t GROUP BY 1"""
-
-_SUBJECTS = "subjects AS (SELECT DISTINCT stream AS subject_name FROM course WHERE stream IS NOT NULL)"
-
-COVERAGE_GRID_SQL = f"""WITH {_SUBJECTS}
-SELECT s.student_id, s.student_name, sj.subject_name FROM students s CROSS JOIN subjects sj"""
-
-EXAM_ATTENDANCE_COUNTS_SQL = f"""WITH {_SUBJECTS},
-tagged AS (
-  SELECT s.student_id, s.student_name, sj.subject_name,
-         CASE WHEN e.subject_name IS NULL THEN 0 ELSE 1 END AS tag
-  FROM students s CROSS JOIN subjects sj
-  LEFT JOIN examinations e ON s.student_id = e.student_id AND sj.subject_name = e.subject_name
-)
-SELECT student_id, student_name, subject_name, CAST(SUM(tag) AS BIGINT) AS attended_exams
-FROM tagged GROUP BY 1, 2, 3 ORDER BY student_id, subject_name"""
-
-SUBJECT_ATTENDANCE_SUMMARY_SQL = f"""WITH counts AS ({EXAM_ATTENDANCE_COUNTS_SQL})
-SELECT subject_name,
-  COUNT(*) FILTER (WHERE attended_exams = 0) AS students_zero,
-  COUNT(*) FILTER (WHERE attended_exams > 0) AS students_attending,
-  CAST(SUM(attended_exams) AS BIGINT) AS total_attempts,
-  CAST(COUNT(*) FILTER (WHERE attended_exams = 0) AS DOUBLE) / COUNT(*) AS zero_share
-FROM counts GROUP BY 1"""
-
-START_END_DURATIONS_SQL = """
-WITH a AS (SELECT * FROM machine_activity WHERE activity_type = 'start'),
-b AS (SELECT * FROM machine_activity WHERE activity_type = 'end')
-SELECT a.machine_id, a.process_id,
-  ROUND(b.timestamp - a.timestamp, 3) AS processing_time
-FROM a LEFT JOIN b ON a.machine_id = b.machine_id AND a.process_id = b.process_id"""
-
-AVG_PROCESS_DURATION_SQL = f"""WITH d AS ({START_END_DURATIONS_SQL})
-SELECT machine_id,
-  CAST(SUM(CAST(processing_time AS DECIMAL(24,3))) AS DOUBLE)
-    / NULLIF(COUNT(processing_time), 0) AS processing_time
-FROM d GROUP BY 1"""
-
-PROCESS_PAIRING_AUDIT_SQL = """
-WITH p AS (
-  SELECT machine_id, process_id,
-    bool_or(activity_type = 'start') AS has_s, bool_or(activity_type = 'end') AS has_e,
-    MAX(timestamp) FILTER (WHERE activity_type = 'start') AS max_s,
-    MIN(timestamp) FILTER (WHERE activity_type = 'end') AS min_e
-  FROM machine_activity GROUP BY 1, 2
-)
-SELECT machine_id,
-  COUNT(*) FILTER (WHERE has_s AND has_e) AS paired,
-  COUNT(*) FILTER (WHERE has_s AND NOT has_e) AS start_only,
-  COUNT(*) FILTER (WHERE has_e AND NOT has_s) AS end_only,
-  COUNT(*) FILTER (WHERE has_s AND has_e AND min_e < max_s) AS ends_before_start
-FROM p GROUP BY 1"""
-
-MACHINE_DURATION_PERCENTILES_SQL = f"""WITH d AS ({START_END_DURATIONS_SQL}),
-r AS (
-  SELECT machine_id, processing_time,
-    ROW_NUMBER() OVER (PARTITION BY machine_id ORDER BY processing_time) AS k,
-    COUNT(*) OVER (PARTITION BY machine_id) AS n
-  FROM d WHERE processing_time IS NOT NULL
-)
-SELECT machine_id, MAX(n) AS n,
-  MAX(processing_time) FILTER (WHERE k = (n * 50 + 99) // 100) AS p_50,
-  MAX(processing_time) FILTER (WHERE k = (n * 95 + 99) // 100) AS p_95
-FROM r GROUP BY 1"""

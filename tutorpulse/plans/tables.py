@@ -13,18 +13,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
-def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """The table at ``path``, or None when nothing has been written there yet."""
-    reader = spark.read
-    try:
-        return reader.parquet(path) if schema is None else reader.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """The table at ``path``, or None if the path does not exist.
+
+    The schema is declared, so a table that has no rows yet reads as an empty table, and any
+    other failure to read stored rows is raised instead of being taken for a missing table.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return spark.read.schema(schema).parquet(path) if fs.exists(hadoop_path) else None
 
 
 def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str], partition_col: str,
@@ -36,7 +39,7 @@ def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str], partit
     the table unchanged. ``partition_col`` must be one of ``keys`` or a function of them.
     """
     spark = updates.sparkSession
-    current = read_table(spark, path)
+    current = read_table(spark, path, updates.schema)
     combined = updates
     if current is not None:
         touched = updates.select(partition_col).distinct()
@@ -100,7 +103,7 @@ def replace_rows(updates: DataFrame, path: str, key: str, partition_col: str) ->
     """
     spark = updates.sparkSession
     updates = updates.dropDuplicates([key])
-    current = read_table(spark, path)
+    current = read_table(spark, path, updates.schema)
     merged = updates
     if current is not None:
         touched = updates.select(partition_col).distinct()

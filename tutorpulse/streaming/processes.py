@@ -4,9 +4,9 @@ Events arrive in any order (an end may come before its start), so pairing cannot
 decided on arrival. Each micro-batch appends its events to a history table bucketed by
 machine, recomputes per-process pair statistics for the processes it touched (sum and count
 of rounded durations over all start-end pairs, and whether a start exists), and then the
-per-machine means for the machines it touched. Work per batch grows with the touched
-processes' history, never with the whole history, and no machine's events are gathered in
-one place: a busy machine only contributes its small per-process rows.
+per-machine means for the machines it touched. Each batch scans the history for the processes
+it touches. No machine's events are gathered in one place: a busy machine only contributes its
+small per-process rows.
 """
 
 from __future__ import annotations
@@ -51,14 +51,14 @@ def apply_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
      .write.mode("overwrite").parquet(os.path.join(history_dir, f"batch_id={batch_id}")))
 
     touched = events.select("machine_id", "process_id").distinct()
-    history = spark.read.parquet(history_dir).join(touched, ["machine_id", "process_id"],
+    history = spark.read.schema(SCHEMAS["machine_activity"]).parquet(history_dir).join(touched, ["machine_id", "process_id"],
                                                    "left_semi")
     stats = process_stats(history).withColumn("bucket", _bucket())
     stats = stats.withColumn("key", F.concat_ws("/", "machine_id", "process_id"))
     replace_rows(stats, process_dir, "key", "bucket")
 
     machines = touched.select("machine_id").distinct()
-    per_process = read_table(spark, process_dir).join(machines, "machine_id", "left_semi")
+    per_process = read_table(spark, process_dir, stats.schema).join(machines, "machine_id", "left_semi")
     means = (per_process.groupBy("machine_id")
              .agg((F.sum("duration_sum").cast("double")
                    / F.nullif(F.sum("duration_count"), F.lit(0))).alias("processing_time"))
@@ -67,10 +67,14 @@ def apply_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
 
 
 def start_process_durations(spark: SparkSession, landing_dir: str, state_dir: str,
-                            checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    stream = (spark.readStream.schema(SCHEMAS["machine_activity"])
-              .option("recursiveFileLookup", "true")
-              .option("maxFilesPerTrigger", 1).parquet(landing_dir))
+                            checkpoint_dir: str, available_now: bool = True,
+                            files_per_batch: int | None = None) -> StreamingQuery:
+    """Keep the durations current; a batch takes all waiting files unless a number is given."""
+    reader = (spark.readStream.schema(SCHEMAS["machine_activity"])
+              .option("recursiveFileLookup", "true"))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(landing_dir)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint_dir)
               .foreachBatch(lambda df, bid: apply_batch(df, bid, state_dir)))
     writer = writer.trigger(availableNow=True) if available_now else \
@@ -79,5 +83,5 @@ def start_process_durations(spark: SparkSession, landing_dir: str, state_dir: st
 
 
 def read_process_durations(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(state_dir, "machines")).select(
-        "machine_id", "processing_time")
+    return spark.read.schema("machine_id bigint, processing_time double").parquet(
+        os.path.join(state_dir, "machines")).select("machine_id", "processing_time")

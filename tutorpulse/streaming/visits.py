@@ -23,13 +23,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tutorpulse.operators import retention as R
-from tutorpulse.plans.incremental import merge_daily_activity, read_daily_activity, \
-    refresh_retention
-from tutorpulse.plans.loads import VISIT_COLUMNS, bad_visits, clean_visits
+from tutorpulse.plans.incremental import (
+    DAILY_ACTIVITY_SCHEMA,
+    RETENTION_COLUMNS,
+    merge_daily_activity,
+    read_daily_activity,
+    refresh_retention,
+)
+from tutorpulse.plans.loads import VISIT_COLUMNS, VISIT_SCHEMA, bad_visits, clean_visits
 from tutorpulse.plans.retention_jobs import MIN_COHORT
-from tutorpulse.plans.tables import read_table, replace_rows
+from tutorpulse.plans.tables import latest_snapshot, read_table, replace_rows
 from tutorpulse.sources.tables import SCHEMAS
 
+
 def read_visit_stream(spark: SparkSession, landing_dir: str,
                       files_per_batch: int | None = None) -> DataFrame:
     """Visits landing in ``landing_dir`` as a stream, with the declared visit schema."""
@@ -52,7 +58,7 @@ def append_new_visits(batch: DataFrame, batch_id: int, table_dir: str,
     (bad_visits(batch).withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").parquet(os.path.join(quarantine_dir, f"batch_id={batch_id}")))
     fresh = clean_visits(batch)
-    stored = read_table(spark, table_dir)
+    stored = read_table(spark, table_dir, VISIT_SCHEMA)
     if stored is not None:
         days = fresh.select("event_date").distinct()
         seen = stored.join(days, "event_date", "left_semi").select("event_date", "event_id")
@@ -63,8 +69,9 @@ def append_new_visits(batch: DataFrame, batch_id: int, table_dir: str,
 
 def start_visit_ingest(spark: SparkSession, landing_dir: str, table_dir: str,
                        quarantine_dir: str, checkpoint_dir: str,
-                       available_now: bool = True) -> StreamingQuery:
-    stream = read_visit_stream(spark, landing_dir, files_per_batch=1)
+                       available_now: bool = True,
+                       files_per_batch: int | None = None) -> StreamingQuery:
+    stream = read_visit_stream(spark, landing_dir, files_per_batch)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint_dir)
               .foreachBatch(lambda df, bid: append_new_visits(df, bid, table_dir,
                                                               quarantine_dir)))
@@ -85,7 +92,7 @@ def update_daily_active_users(batch: DataFrame, table_dir: str, activity_dir: st
     days = (batch.filter((F.col("page_url") == page_url) & (F.col("page_name") == page_name)
                          & F.col("user_id").isNotNull())
             .select(F.to_date("event_ts_ist").alias("date")).distinct())
-    stored = read_table(spark, activity_dir)
+    stored = read_table(spark, activity_dir, DAILY_ACTIVITY_SCHEMA)
     if stored is None:
         return  # no matching visit has arrived yet, so there is nothing to count
     counts = (stored.select("date", "user_id")
@@ -101,7 +108,8 @@ def start_daily_active_users(spark: SparkSession, landing_dir: str, table_dir: s
                              checkpoint_dir: str, page_url: str = R.DEFAULT_PAGE_URL,
                              page_name: str = R.DEFAULT_PAGE_NAME,
                              available_now: bool = True,
-                             activity_dir: str | None = None) -> StreamingQuery:
+                             activity_dir: str | None = None,
+                             files_per_batch: int | None = None) -> StreamingQuery:
     """Distinct daily visitors of one page, kept in ``table_dir`` per micro-batch.
 
     The distinct (day, user) pairs live in a date-partitioned table (``activity_dir``,
@@ -109,7 +117,7 @@ def start_daily_active_users(spark: SparkSession, landing_dir: str, table_dir: s
     shared storage one day-partition at a time and a batch reads only the days it touches.
     """
     activity_dir = activity_dir or table_dir.rstrip("/") + "_user_days"
-    stream = read_visit_stream(spark, landing_dir, files_per_batch=1)
+    stream = read_visit_stream(spark, landing_dir, files_per_batch)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint_dir)
               .foreachBatch(lambda df, bid: update_daily_active_users(
                   df, table_dir, activity_dir, page_url, page_name)))
@@ -117,20 +125,22 @@ def start_daily_active_users(spark: SparkSession, landing_dir: str, table_dir: s
 
 
 def read_daily_active_users(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select("activity_date", "active_users")
+    return spark.read.schema("activity_date date, active_users bigint").parquet(table_dir).select(
+        "activity_date", "active_users")
 
 
 def start_retention_cohorts(spark: SparkSession, landing_dir: str, state_dir: str,
                             checkpoint_dir: str, min_cohort=MIN_COHORT,
                             page_url: str = R.DEFAULT_PAGE_URL,
                             page_name: str = R.DEFAULT_PAGE_NAME,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True,
+                            files_per_batch: int | None = None) -> StreamingQuery:
     """Cohort retention kept current; ``as_of`` is the latest matching event date so far."""
-    stream = read_visit_stream(spark, landing_dir, files_per_batch=1)
+    stream = read_visit_stream(spark, landing_dir, files_per_batch)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         activity_dir = os.path.join(state_dir, "daily_activity")
-        seen = read_table(batch.sparkSession, activity_dir)
+        seen = read_table(batch.sparkSession, activity_dir, DAILY_ACTIVITY_SCHEMA)
         matching = batch.filter((F.col("page_url") == page_url)
                                 & (F.col("page_name") == page_name))
         dates = matching.select(F.to_date("event_ts_ist").alias("date"))
@@ -149,7 +159,5 @@ def start_retention_cohorts(spark: SparkSession, landing_dir: str, state_dir: st
 
 
 def read_retention_cohorts(spark: SparkSession, state_dir: str) -> DataFrame:
-    from tutorpulse.plans.incremental import RETENTION_COLUMNS
-    from tutorpulse.plans.tables import latest_snapshot
     snap = latest_snapshot(spark, os.path.join(state_dir, "retention"), "run")
     return snap.select(*RETENTION_COLUMNS)
