@@ -18,11 +18,19 @@ def _star(edges: DataFrame, node: str, other: str, towards_larger: bool) -> Data
             .union(least.select(F.col("hub").alias("a"), F.col("least").alias("b"))))
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every component is a star: each node has one edge, to a node that has none."""
+    ends = (edges.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into"))
+            .union(edges.select("b", F.lit(0), F.lit(1))))
+    return (ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+            .filter("out + into > 1").isEmpty())
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for edges ``(a, b)``: the smallest node each one can reach.
 
     Alternates large-star and small-star steps (every node links to the smallest node it
-    sees) until the edges stop changing, which takes about log(nodes) rounds. A hub with very
+    sees) until every component is a star around its smallest node, which takes about log(nodes) rounds. A hub with very
     many neighbours is one row of an aggregate joined to its edges, a join that adaptive
     execution splits. Each round is cut off with a reliable checkpoint. Edges with a null end
     are ignored; no edges give no rows.
@@ -30,15 +38,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     current = (edges.select("a", "b").dropna().filter("a <> b")
                .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                .distinct().checkpoint())
-    before = None
-    while True:
+    while not _settled(current):
         both = current.union(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _star(both, "a", "b", towards_larger=True)
         current = (_star(large, "a", "b", towards_larger=False)
                    .filter("a > b").distinct().checkpoint())
-        state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
     roots = current.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("component"))
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
