@@ -81,8 +81,8 @@ def candidate_edges(classes: DataFrame) -> DataFrame:
             .filter("class_id <> b").select(F.col("class_id").alias("a"), "b").distinct())
 
 
-def _links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all sets whose similarity reaches ``percent``, as a forest.
+def _groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """A group label per set: sets linked by a similarity of ``percent`` or more share one.
 
     Sets already connected need no comparison. Each set outside the largest component so far
     is compared with all sets of a fitting size, so no link between components is missed.
@@ -94,11 +94,13 @@ def _links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     mark = np.zeros(len(names), dtype=np.int32)
     label = np.arange(len(sets))
-    largest, done, links = -1, np.zeros(len(sets), dtype=bool), []
+    largest, done = -1, np.zeros(len(sets), dtype=bool)
     while True:
         todo = np.flatnonzero(~done & (label != largest))
         if not len(todo):
-            return links
+            labels = np.empty(len(sets), dtype=np.int64)
+            labels[order] = label
+            return labels
         q = int(todo[0] if largest >= 0 else todo[len(todo) // 2])
         done[q] = True
         low = int(np.searchsorted(sizes * 100, percent * sizes[q], side="left"))
@@ -109,15 +111,16 @@ def _links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         union = sizes[low:high] + sizes[q] - common
         for y in (np.flatnonzero(100 * common >= percent * union) + low).tolist():
             if label[y] != label[q]:
-                links.append((int(order[q]), int(order[y])))
                 label[label == label[y]] = label[q]
         largest = int(np.bincount(label).argmax())
 
 
 def confirmed_links(texts: DataFrame, members: DataFrame, shingle_words: int, percent: int
                     ) -> DataFrame:
-    """Links ``(a, b)`` between classes of a clump whose full sets are similar enough.
+    """Edges ``(a, b)`` that connect the classes of a clump whose full sets are similar enough.
 
+    Every class points at the least class of its group, so a clump that is compared in one task
+    needs no further search for components.
     ``members``: class_id, clump, n_shingles. A clump of more than a million shingles
     is split into blocks, and every pair of blocks is compared in a task of its own.
     """
@@ -134,13 +137,16 @@ def confirmed_links(texts: DataFrame, members: DataFrame, shingle_words: int, pe
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in B.groups(batches, ["clump", "one", "two"]):
-            ids = group["class_id"].to_pylist()
+            ids = group["class_id"].to_numpy()
             sets = [np.unique(s) for _, _, data, offsets in B.text_pieces(group["text"])
                     for s in B.shingle_hashes(*B.lower_words(data, offsets), shingle_words)]
-            links = _links(sets, percent) if len(sets) > 1 else []
+            _, place = np.unique(_groups(sets, percent), return_inverse=True)
+            least = np.full(len(ids), np.iinfo(np.int64).max)
+            np.minimum.at(least, place, ids)
+            linked = ids != least[place]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([ids[x] for x, _ in links], pa.int64()),
-                 pa.array([ids[y] for _, y in links], pa.int64())], names=["a", "b"])
+                [pa.array(ids[linked], pa.int64()), pa.array(least[place][linked], pa.int64())],
+                names=["a", "b"])
 
     return paired.mapInArrow(compare, "a bigint, b bigint")
 
