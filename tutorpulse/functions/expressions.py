@@ -23,9 +23,22 @@ def round_money(value: Column, places: int, precision: int = 18) -> Column:
     return F.round(value, places).cast(f"decimal({precision},{places})")
 
 
+# Follows the text inside an array, so that a parse which stops early can be told.
+_END_OF_TEXT = "end of text"
+
+
 def parse_json(text: Column) -> Column:
-    """Parse JSON text once into a VARIANT; NULL for NULL or invalid text."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a VARIANT; NULL for NULL or invalid text.
+
+    Spark's parser stops after the first value and ignores what follows. The text is therefore
+    parsed as the first element of an array that must end with a mark, which makes
+    ``{"a": 1} junk`` invalid. Objects that repeat a key are valid, and the last value counts,
+    with the session setting ``spark.sql.variant.allowDuplicateKeys`` of the jobs.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_OF_TEXT}"]')))
+    whole = ((F.try_variant_get(parsed, "$[1]", "string") == _END_OF_TEXT)
+             & F.variant_get(parsed, "$[2]", "variant").isNull())
+    return F.when(whole, F.variant_get(parsed, "$[0]", "variant"))
 
 
 def json_raw(variant: Column, key: str) -> Column:

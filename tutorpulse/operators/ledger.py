@@ -40,7 +40,8 @@ def parse_class_log(class_log: DataFrame) -> DataFrame:
 
     Booleans are NULL unless the JSON value is a real boolean (the string "true" is not);
     ``teacher_no_show_present`` is true when that key holds any non-null value;
-    ``meta_valid`` is false only for non-NULL text that is not valid JSON.
+    ``meta_valid`` is false only for non-NULL text that is not valid JSON, which
+    ``invalid_meta`` then holds.
     """
     v = F.col("_v")
     return (class_log.withColumn("_v", parse_json(F.col("meta")))
@@ -50,7 +51,8 @@ def parse_class_log(class_log: DataFrame) -> DataFrame:
                     json_bool(v, "student_no_show").alias("student_no_show"),
                     json_bool(v, "teacher_no_show").alias("teacher_no_show"),
                     json_present(v, "teacher_no_show").alias("teacher_no_show_present"),
-                    (F.col("meta").isNull() | v.isNotNull()).alias("meta_valid")))
+                    (F.col("meta").isNull() | v.isNotNull()).alias("meta_valid"),
+                    F.when(v.isNull(), F.col("meta")).alias("invalid_meta")))
 
 
 def fee_payment_ids(course_fee: DataFrame) -> DataFrame:

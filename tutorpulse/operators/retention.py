@@ -436,16 +436,16 @@ def approx_retention_cohorts(events: DataFrame, as_of, min_cohort=DEFAULT_MIN_CO
                              lg_config_k: int = 16, **page) -> DataFrame:
     """Day-N cohort retention with HyperLogLog sketches in place of distinct counts.
 
-    Visits are never deduplicated: each user's first date comes from a partial ``min``, and
-    each (cohort, age) cell counts users with a mergeable HLL sketch, which is exact for small
-    cells and within a fraction of a percent for large ones (lgK 16). The cohort size is the
-    day-0 estimate, so day 0 is exactly 1.0 and the key set is exact.
+    Visits are reduced to one set of active days per user, which also gives the first date, so
+    no raw visit is joined. Each (cohort, age) cell counts users with a mergeable HLL sketch,
+    which is exact for small cells and within a fraction of a percent for large ones (lgK 16).
+    The cohort size is the day-0 estimate, so day 0 is exactly 1.0 and the key set is exact.
     """
-    visits = (page_visits(events, **page)
-              .filter(F.col("user_id").isNotNull() & (F.col("date") <= _date(as_of))))
-    firsts = (visits.groupBy("user_id").agg(F.min("date").alias("first_date"))
-              .filter(F.col("first_date") >= _date(min_cohort)))
-    cells = (visits.join(firsts, "user_id")
+    cells = (user_active_days(events, as_of, **page)
+             .filter(F.col("user_id").isNotNull() & (F.col("first_visit_date") <= _date(as_of))
+                     & (F.col("first_visit_date") >= _date(min_cohort)))
+             .select("user_id", F.col("first_visit_date").alias("first_date"),
+                     F.explode("active_days").alias("date"))
              .withColumn("days_after", F.datediff("date", "first_date"))
              .groupBy("first_date", "days_after")
              .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k))

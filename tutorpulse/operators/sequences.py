@@ -1,8 +1,7 @@
 """Event-sequence and coverage reports.
 
-* Day-over-day rises compare each day with the previous calendar day through an equi-join on
-  ``date - 1`` of the per-day aggregates, never an unpartitioned window (which would move the
-  whole series into one task) and never across a gap.
+* Day-over-day rises hand each day's count to its own day and to the next calendar day, so one
+  scan and one aggregate compare them: no self-join, no unpartitioned window, no step over a gap.
 * Zero-filled counts aggregate the facts first, then left-join them onto the template grid.
 * Process durations pair start and end events on both machine and process ids.
 """
@@ -26,9 +25,13 @@ def day_over_day_rises(counts: DataFrame, keys: list[str], date_col: str, value_
     ``counts`` must hold one row per series key and date. The first date, a gap day, a tie
     or a NULL value gives no row.
     """
-    prev = counts.select(*keys, F.date_add(F.col(date_col), 1).alias(date_col),
-                         F.col(value_col).alias(prev_col))
-    return (counts.join(prev, keys + [date_col], "inner")
+    day, value, nothing = F.col(date_col), F.col(value_col), F.lit(None)
+    given = F.array(
+        F.struct(day.alias(date_col), value.alias(value_col), nothing.alias(prev_col)),
+        F.struct(F.date_add(day, 1).alias(date_col), nothing.alias(value_col), value.alias(prev_col)))
+    return (counts.filter(day.isNotNull()).select(*keys, F.inline(given))
+            .groupBy(*keys, date_col)
+            .agg(F.max(value_col).alias(value_col), F.max(prev_col).alias(prev_col))
             .filter(F.col(value_col) > F.col(prev_col))
             .select(*keys, date_col, value_col, prev_col))
 
@@ -85,9 +88,9 @@ def approx_daily_active_users(events: DataFrame, lg_config_k: int = 16) -> DataF
 
 def late_arrival_profile(events: DataFrame) -> DataFrame:
     """Per event day: rows, rows later than 1 hour / 1 day / 7 days, and the largest delay."""
-    # Whole seconds between two zone-less timestamps, truncated toward zero; no time zone
-    # (and so no daylight-saving shift) is involved.
-    late_s = F.timestamp_diff("SECOND", F.col("event_ts_ist"), F.col("received_at"))
+    # The difference of two zone-less timestamps is an interval that no daylight-saving shift
+    # of the session's zone changes; the cast truncates it to whole seconds.
+    late_s = (F.col("received_at") - F.col("event_ts_ist")).cast("interval second")
 
     def above(seconds: int) -> Column:
         return F.count(F.when(F.col("lateness") > seconds, 1))

@@ -81,12 +81,19 @@ CLASS_LOG_COLUMNS = ["id", "student_course_id", "teacher_id", "class_taken_on",
                      "teacher_no_show", "teacher_no_show_present", "meta_valid"]
 
 
+def invalid_class_logs(parsed: DataFrame) -> DataFrame:
+    """Class logs whose ``meta`` is not valid JSON, as they came."""
+    return (parsed.filter(~F.col("meta_valid"))
+            .select("id", "student_course_id", "teacher_id", "class_taken_on",
+                    F.col("invalid_meta").alias("meta")))
+
+
 def write_parsed_class_log(class_log: DataFrame, table_dir: str, quarantine_dir: str) -> None:
     """Parse ``meta`` once; write the typed class table and the rows with invalid JSON."""
     parsed = L.parse_class_log(class_log)
-    invalid = class_log.join(parsed.filter(~F.col("meta_valid")).select("id"), "id", "left_semi")
-    invalid.write.mode("overwrite").parquet(quarantine_dir)
-    parsed.select(*CLASS_LOG_COLUMNS).write.mode("overwrite").parquet(table_dir)
+    parsed.write.mode("overwrite").parquet(table_dir)
+    written = class_log.sparkSession.read.schema(parsed.schema).parquet(table_dir)
+    invalid_class_logs(written).write.mode("overwrite").parquet(quarantine_dir)
 
 
 def class_log_meta_parse_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,9 +125,8 @@ def write_class_margin_facts(m: MarginInputs, table_dir: str, quarantine_dir: st
 
     Returns the schema of the facts.
     """
-    parsed = L.parse_class_log(m.class_log)
-    (m.class_log.join(parsed.filter(~F.col("meta_valid")).select("id"), "id", "left_semi")
-     .write.mode("overwrite").parquet(quarantine_dir))
+    classes, _ = m.parsed()
+    invalid_class_logs(classes).write.mode("overwrite").parquet(quarantine_dir)
     facts = class_margin_facts(m).withColumn("month", F.trunc("class_taken_on", "month"))
     (facts.hint("rebalance", "month").write.mode("overwrite").partitionBy("month")
      .parquet(table_dir))

@@ -35,6 +35,7 @@ class MarginInputs:
     course_fee: DataFrame
     class_payout: DataFrame
     _cohorts: dict = field(default_factory=dict, repr=False)
+    _parsed: tuple[DataFrame, DataFrame] | None = field(default=None, repr=False)
 
     @classmethod
     def load(cls, spark: SparkSession, base_dir: str) -> "MarginInputs":
@@ -63,11 +64,23 @@ class MarginInputs:
         cutoff = P.COHORT_CUTOFF if members else None
         return P.enriched_payments(self.payment, self.payment_link, self.cohort(cutoff), members)
 
+    def parsed(self) -> tuple[DataFrame, DataFrame]:
+        """Class logs and payouts with their JSON parsed, written once to the checkpoint folder.
+
+        Filters on parsed columns would otherwise be pushed below the parse and repeat it, and
+        every further ledger of the job would parse both tables again.
+        """
+        if self._parsed is None:
+            shared_dir(self.payment.sparkSession)
+            payouts = PO.parse_payouts(self.class_payout).drop("meta")
+            self._parsed = L.parse_class_log(self.class_log).checkpoint(), payouts.checkpoint()
+        return self._parsed
+
     def ledger(self, members: bool) -> DataFrame:
         cutoff = P.COHORT_CUTOFF if members else None
-        return L.class_ledger(self.student_course, self.course, L.parse_class_log(self.class_log),
-                              self.course_fee, self.enriched(members),
-                              PO.parse_payouts(self.class_payout), self.cohort(cutoff), members)
+        classes, payouts = self.parsed()
+        return L.class_ledger(self.student_course, self.course, classes, self.course_fee,
+                              self.enriched(members), payouts, self.cohort(cutoff), members)
 
 
 def payment_unit_rate_report(spark: SparkSession, base_dir: str) -> DataFrame:

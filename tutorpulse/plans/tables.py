@@ -30,6 +30,18 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return spark.read.schema(schema).parquet(path) if fs.exists(hadoop_path) else None
 
 
+def touched_partitions(current: DataFrame, updates: DataFrame, partition_col: str) -> DataFrame:
+    """Rows of ``current`` in the partitions that ``updates`` has rows for.
+
+    The partition values of a batch (days, months or hash buckets) are few. They are fetched and
+    compared as literals, so the other partitions are never listed or read.
+    """
+    values = [row[0] for row in updates.select(partition_col).distinct().collect()]
+    column = F.col(partition_col)
+    touched = column.isin([v for v in values if v is not None])
+    return current.filter(touched | column.isNull() if None in values else touched)
+
+
 def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str], partition_col: str,
                       merge_aggs: Sequence[Column]) -> None:
     """Upsert ``updates`` into the table at ``path`` keyed by ``keys``.
@@ -42,8 +54,7 @@ def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str], partit
     current = read_table(spark, path, updates.schema)
     combined = updates
     if current is not None:
-        touched = updates.select(partition_col).distinct()
-        old = current.join(touched, partition_col, "left_semi").select(*updates.columns)
+        old = touched_partitions(current, updates, partition_col).select(*updates.columns)
         combined = old.unionByName(updates)
     merged = combined.groupBy(*keys).agg(*merge_aggs).select(*updates.columns)
     _overwrite_partitions(merged.checkpoint(eager=True), path, partition_col)
@@ -106,8 +117,7 @@ def replace_rows(updates: DataFrame, path: str, key: str, partition_col: str) ->
     current = read_table(spark, path, updates.schema)
     merged = updates
     if current is not None:
-        touched = updates.select(partition_col).distinct()
-        old = (current.join(touched, partition_col, "left_semi")
+        old = (touched_partitions(current, updates, partition_col)
                .join(updates.select(key), key, "left_anti").select(*updates.columns))
         merged = old.unionByName(updates)
     _overwrite_partitions(merged.checkpoint(eager=True), path, partition_col)

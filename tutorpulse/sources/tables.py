@@ -57,7 +57,11 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one raw table from ``base_dir`` with its declared schema."""
+    """Read one raw table from ``base_dir`` with its declared schema.
+
+    JSON columns may repeat a key, so the session is told to accept that when it parses them.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 

@@ -60,9 +60,10 @@ def append_new_visits(batch: DataFrame, batch_id: int, table_dir: str,
     fresh = clean_visits(batch)
     stored = read_table(spark, table_dir, VISIT_SCHEMA)
     if stored is not None:
-        days = fresh.select("event_date").distinct()
-        seen = stored.join(days, "event_date", "left_semi").select("event_date", "event_id")
-        fresh = fresh.join(seen, ["event_date", "event_id"], "left_anti")
+        # A re-delivery may carry another event date, so ids are looked up in all days. Only the
+        # id column is read, and cut to the batch's ids before it is joined.
+        seen = stored.select("event_id").join(fresh.select("event_id"), "event_id", "left_semi")
+        fresh = fresh.join(seen, "event_id", "left_anti")
     staged = fresh.select(*VISIT_COLUMNS).checkpoint(eager=True)
     staged.write.mode("append").partitionBy("event_date").parquet(table_dir)
 
