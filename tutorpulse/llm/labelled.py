@@ -11,17 +11,24 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
-def training_rows(docs: DataFrame, label: str, per_label: int) -> list[tuple]:
-    """``(text, label)`` rows for fitting: about ``per_label`` of each label, chosen by hash.
+def drawn(rows: DataFrame, label: str, per_label: int) -> DataFrame:
+    """The ``rows`` (doc_id, label and maybe more) to fit on: about ``per_label`` ids of each label.
 
-    Held-out documents and rows with a null id, text or label are left out. Only this bounded
-    sample reaches the driver.
+    Ids are chosen by hash. Held-out documents and rows with a null are left out.
     """
-    usable = docs.select("doc_id", "text", label).dropna().filter(~held_out())
+    usable = rows.dropna().filter(~held_out())
     counts = usable.groupBy(label).count().collect()
     draw = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1_000_000))
     keep = F.lit(False)
     for value, n in counts:
         keep = keep | ((F.col(label) == F.lit(value)) & (draw < int(1_000_000 * per_label / n) + 1))
-    rows = usable.filter(keep).select("doc_id", "text", label).collect()
-    return [(r[1], r[2]) for r in sorted(rows)]
+    return usable.filter(keep)
+
+
+def training_rows(texts: DataFrame, label: str) -> list[tuple]:
+    """``(text, label)`` of drawn rows, one text for each id and label.
+
+    Only this bounded sample reaches Spark's driver, however often an id repeats.
+    """
+    rows = texts.groupBy("doc_id", label).agg(F.min("text").alias("text")).collect()
+    return [(text, value) for _, value, text in sorted(rows)]

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from tutorpulse.llm import buffers as B
-from tutorpulse.llm.labelled import held_out, training_rows
+from tutorpulse.llm.labelled import drawn, held_out, training_rows
 
 BUCKETS = 1 << 15
 DIMENSIONS = 16
@@ -155,7 +155,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
 def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
     """A model of the languages labelled in ``docs.lang``, from a bounded sample of each."""
-    rows = training_rows(docs, "lang", per_language)
+    rows = training_rows(drawn(docs.select("doc_id", "text", "lang"), "lang", per_language), "lang")
     return fit(rows) if rows else None
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tutorpulse.llm import buffers as B
-from tutorpulse.llm.labelled import held_out, training_rows
+from tutorpulse.llm.labelled import drawn, held_out, training_rows
 
 FILTERS = 8
 WIDTH = 4
@@ -115,10 +115,16 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> QualityModel:
-    """Learn ``labels.quality`` from a bounded sample of labelled texts outside the test rows."""
-    marked = docs.select("doc_id", "text").join(
-        labels.select("doc_id", "quality").dropna().dropDuplicates(["doc_id"]), "doc_id")
-    return fit(training_rows(marked, "quality", per_label))
+    """Learn ``labels.quality`` from a bounded sample of labelled texts outside the test rows.
+
+    The sample is drawn from ids alone, so that texts are never shuffled: its about
+    ``2 * per_label`` ids are broadcast to the scan of the documents. Of an id's differing
+    labels the lower one counts.
+    """
+    marks = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    present = marks.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    sample = F.broadcast(drawn(present, "quality", per_label))
+    return fit(training_rows(docs.select("doc_id", "text").dropna().join(sample, "doc_id"), "quality"))
 
 
 def quality_report(spark, base_dir: str) -> DataFrame:
