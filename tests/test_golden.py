@@ -150,6 +150,10 @@ def test_zero_filled_exam_counts(spark):
     got = [(r.student_id, r.subject_name, r.attended_exams)
            for r in S.exam_attendance_counts(students, subjects, exams).collect()]
     assert got == [("1", "Art", 1), ("1", "Math", 2), ("2", "Art", 0), ("2", "Math", 0)]
+    more = subjects.union(spark.createDataFrame([("Chess",)], "subject_name string"))
+    summary = {tuple(r) for r in S.subject_attendance_summary(students, more, exams).collect()}
+    assert summary == {("Art", 1, 1, 1, 0.5), ("Math", 1, 1, 2, 0.5), ("Chess", 2, 0, 0, 1.0)}
+    assert S.subject_attendance_summary(students.limit(0), more, exams).collect() == []
 
 
 def test_process_durations_pair_on_both_keys(spark):

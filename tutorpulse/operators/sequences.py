@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from tutorpulse.functions.percentiles import nearest_rank
 from tutorpulse.operators.retention import DEFAULT_PAGE_NAME, DEFAULT_PAGE_URL, page_visits
 
-# Largest category list that is shipped to every task when building a template grid.
-MAX_BROADCAST_CATEGORIES = 100_000
-
 
 def day_over_day_rises(counts: DataFrame, keys: list[str], date_col: str, value_col: str,
                        prev_col: str) -> DataFrame:
@@ -112,12 +109,9 @@ def subjects_from_courses(course: DataFrame) -> DataFrame:
 def coverage_grid(students: DataFrame, subjects: DataFrame) -> DataFrame:
     """Every student paired with every subject: the template for zero-filled counts.
 
-    The grid is the product by definition. The subject list is a small dimension; it is
-    broadcast only after checking its size, otherwise Spark plans an ordinary product.
+    The grid is the product by definition; Spark broadcasts the subject list if it is small.
     """
-    n_subjects = subjects.limit(MAX_BROADCAST_CATEGORIES + 1).count()
-    right = F.broadcast(subjects) if n_subjects <= MAX_BROADCAST_CATEGORIES else subjects
-    return students.select("student_id", "student_name").crossJoin(right)
+    return students.select("student_id", "student_name").crossJoin(subjects)
 
 
 def exam_attendance_counts(students: DataFrame, subjects: DataFrame,
@@ -136,13 +130,23 @@ def exam_attendance_counts(students: DataFrame, subjects: DataFrame,
             .orderBy("student_id", "subject_name"))
 
 
-def subject_attendance_summary(counts: DataFrame) -> DataFrame:
-    """Per subject: grid rows with no attempt, with attempts, total attempts, zero share."""
-    zero = F.count(F.when(F.col("attended_exams") == 0, 1))
-    some = F.count(F.when(F.col("attended_exams") > 0, 1))
-    return (counts.groupBy("subject_name")
-            .agg(zero.alias("students_zero"), some.alias("students_attending"),
-                 F.sum("attended_exams").cast("bigint").alias("total_attempts"))
+def subject_attendance_summary(students: DataFrame, subjects: DataFrame,
+                               examinations: DataFrame) -> DataFrame:
+    """Per subject: students with no attempt, with attempts, total attempts, share without.
+
+    The student-by-subject grid is never built: students without an attempt are all students
+    less those with one. Without students there are no rows.
+    """
+    attempts = examinations.groupBy("student_id", "subject_name").agg(F.count("*").alias("_n"))
+    attended = (attempts.join(students.select("student_id"), "student_id").groupBy("subject_name")
+                .agg(F.count("*").alias("_some"), F.sum("_n").alias("_total")))
+    n_students = students.agg(F.count("*")).scalar()
+    some = F.coalesce("_some", F.lit(0))
+    return (subjects.join(attended, "subject_name", "left").withColumn("_students", n_students)
+            .filter("_students > 0")
+            .select("subject_name", (F.col("_students") - some).alias("students_zero"),
+                    some.cast("bigint").alias("students_attending"),
+                    F.coalesce("_total", F.lit(0)).cast("bigint").alias("total_attempts"))
             .withColumn("zero_share", F.col("students_zero").cast("double")
                         / (F.col("students_zero") + F.col("students_attending"))))
 

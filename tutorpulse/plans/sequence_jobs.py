@@ -48,7 +48,9 @@ def exam_attendance_counts_report(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def subject_attendance_summary_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.subject_attendance_summary(exam_attendance_counts_report(spark, base_dir))
+    return S.subject_attendance_summary(load_table(spark, base_dir, "students"),
+                                        S.subjects_from_courses(load_table(spark, base_dir, "course")),
+                                        load_table(spark, base_dir, "examinations"))
 
 
 def start_end_durations_report(spark: SparkSession, base_dir: str) -> DataFrame:
