@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tutorpulse.plans import incremental as I
 from tutorpulse.plans.loads import read_visits, write_visits
 from tutorpulse.plans.payment_facts import merge_payment_facts
-from tutorpulse.plans.tables import read_table
+from tutorpulse.plans.tables import read_table, replace_rows
 from tutorpulse.sources.tables import SCHEMAS
 from tutorpulse.streaming import processes as SP
 
@@ -51,3 +51,13 @@ def test_only_a_missing_path_reads_as_no_table(spark, tmp_path):
     assert read_table(spark, str(tmp_path / "missing"), "a int") is None
     (tmp_path / "there").mkdir()
     assert read_table(spark, str(tmp_path / "there"), "a int").count() == 0
+
+
+def test_newest_version_of_a_repeated_key_stays(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rows = [("a", 9, 1, 0), ("a", 5, 2, 0), ("b", None, 1, 0), ("b", 3, 1, 0), (None, 7, 1, 0)]
+    batch = spark.createDataFrame(rows, "id string, amount int, changed int, bucket int")
+    for _ in range(2):
+        replace_rows(batch, path, "id", "bucket", version="changed")
+    got = read_table(spark, path, "id string, amount int, bucket int").dropna(subset="id").collect()
+    assert sorted(map(tuple, got)) == [("a", 5, 0), ("b", 3, 0)]

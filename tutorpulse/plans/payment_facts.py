@@ -44,8 +44,12 @@ def _current(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def merge_payment_facts(spark: SparkSession, state_dir: str, payment_batch: DataFrame,
                         link_batch: DataFrame, payout_change: DataFrame,
-                        cutoff=P.COHORT_CUTOFF) -> DataFrame:
-    """Apply one batch of new or changed payments and links; return the fact table."""
+                        cutoff=P.COHORT_CUTOFF, version: str | None = None) -> DataFrame:
+    """Apply one batch of new or changed payments and links; return the fact table.
+
+    ``version`` names a column of both batches, such as an update time, that tells which of
+    several rows with one id is the newest.
+    """
     pay_dir = os.path.join(state_dir, "payment")
     link_dir = os.path.join(state_dir, "payment_link")
     fact_dir = os.path.join(state_dir, "payment_fact")
@@ -58,8 +62,8 @@ def merge_payment_facts(spark: SparkSession, state_dir: str, payment_batch: Data
                         .checkpoint(eager=True))
 
     replace_rows(payment_batch.withColumn("bucket", _bucket("payment_id")), pay_dir,
-                 "payment_id", "bucket")
-    replace_rows(link_batch.withColumn("bucket", _bucket("id")), link_dir, "id", "bucket")
+                 "payment_id", "bucket", version)
+    replace_rows(link_batch.withColumn("bucket", _bucket("id")), link_dir, "id", "bucket", version)
     payment = _current(spark, pay_dir, "payment")
     link = _current(spark, link_dir, "payment_link")
 

@@ -106,14 +106,27 @@ def latest_snapshot(spark: SparkSession, root: str, key: str,
     return spark.read.parquet(f"{root.rstrip('/')}/{key}={values[-1]}")
 
 
-def replace_rows(updates: DataFrame, path: str, key: str, partition_col: str) -> None:
+def newest_rows(rows: DataFrame, key: str, version: str | None = None) -> DataFrame:
+    """One row per ``key``: the one with the greatest ``version``, a column that is then dropped.
+
+    Among equal versions, or without such a column, the row with the greatest values stays, so a
+    rerun keeps the same one.
+    """
+    columns = [c for c in rows.columns if c != version]
+    order = F.struct(*([version] if version else []), *[c for c in columns if c != key])
+    return (rows.groupBy(key).agg(F.max(order).alias("_newest"))
+            .select(*[F.col(c if c == key else f"_newest.{c}") for c in columns]))
+
+
+def replace_rows(updates: DataFrame, path: str, key: str, partition_col: str,
+                 version: str | None = None) -> None:
     """Upsert where a batch row replaces the stored row with the same ``key``.
 
-    Only partitions holding batch keys are rewritten. If a batch repeats a key, one of its
-    rows is kept; rerunning the same batch leaves the table unchanged.
+    Only partitions holding batch keys are rewritten. If a batch repeats a key, ``newest_rows``
+    decides; rerunning the same batch leaves the table unchanged.
     """
     spark = updates.sparkSession
-    updates = updates.dropDuplicates([key])
+    updates = newest_rows(updates, key, version)
     current = read_table(spark, path, updates.schema)
     merged = updates
     if current is not None:
