@@ -14,7 +14,7 @@ from tutorpulse.llm.language import fit_languages, language_of
 from tutorpulse.llm.near_duplicates import similar_groups
 from tutorpulse.llm.repeated_passages import cut_passages
 from tutorpulse.llm.rows import free_name, numbered
-from tutorpulse.llm.source_mix import taken_words
+from tutorpulse.llm.source_mix import fair_queues, first_words, playlist
 from tutorpulse.session import new_run_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -61,11 +61,20 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of the mix with the words to take from each, repeats included."""
+    """The mix itself: one row each time a document is taken, in the order of ``finish``.
+
+    Documents beyond their source's target are left out, and those of a small source come again
+    with the next ``pass``. The document that reaches the target is cut there. ``taken`` counts
+    the words of each row.
+    """
     rows = numbered(docs.select(*COLUMNS)).select("row", *COLUMNS)
-    mix = taken_words(rows.select("row", "doc_id", "text", "source")).select(
-        "row", "size", "source_size", "target", "taken")
-    return rows.join(mix, "row").drop("row")
+    mix = playlist(fair_queues(rows.select("row", "doc_id", "text", "source"))).select(
+        "row", "size", "source_size", "target", "pass", F.col("words").alias("taken"), "finish")
+    is_cut = F.col("taken") < F.col("size")
+    text = F.when(is_cut, first_words(F.col("text"), F.col("taken"))).otherwise(F.col("text"))
+    n_chars = F.when(is_cut, F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
+    return (rows.join(mix, "row").withColumn("text", text).withColumn("n_chars", n_chars)
+            .orderBy("finish", "source", "doc_id", "row").drop("row"))
 
 
 STAGES = [

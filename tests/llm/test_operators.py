@@ -195,6 +195,22 @@ def test_pipeline_stages_keep_columns_and_take_empty_tables(spark, docs, tmp_pat
         for _, stage in corpus_pipeline.STAGES[:-1]:
             assert stage(spark, table, str(tmp_path)).columns == docs.columns
         mix = corpus_pipeline.mix_sources(spark, table, str(tmp_path))
-        assert mix.count() == table.count() and "taken" in mix.columns
+        assert (mix.count() > 0) == (table.count() > 0) and "taken" in mix.columns
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path))
     assert {0, 4, 5}.issubset({r.doc_id for r in kept.collect()}) and kept.filter("doc_id = 1").count() == 0
+
+
+def test_pipeline_mix_holds_what_is_taken(spark, docs, rows, tmp_path):
+    texts = {r[0]: r[1] for r in rows}
+    taken = {r.doc_id: r.taken for r in source_mix.mixed_documents(docs).collect()}
+    mix = corpus_pipeline.mix_sources(spark, docs, str(tmp_path)).collect()
+    held = dict.fromkeys(taken, 0)
+    for r in mix:
+        assert len(r.text.encode().split()) == r.taken > 0
+        assert r.text == texts[r.doc_id] if r.taken == r["size"] else r.text in texts[r.doc_id]
+        held[r.doc_id] += r.taken
+    assert held == taken
+    assert any(texts[i] and texts[i].strip() and not n for i, n in taken.items())
+    assert len({(r.doc_id, r["pass"]) for r in mix}) == len(mix) > len({r.doc_id for r in mix})
+    assert any(r.taken < r["size"] for r in mix)
+    assert [r.finish for r in mix] == sorted(r.finish for r in mix)

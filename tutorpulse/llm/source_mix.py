@@ -24,6 +24,12 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
 
 
+def first_words(text: Column, n: Column) -> Column:
+    """``text`` from its first word to the ``n``-th, with the white space that follows each."""
+    words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
+    return F.array_join(F.slice(words, F.lit(1), n.cast("int")), "")
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
                    max_passes: int = MAX_PASSES) -> DataFrame:
     """``source, source_size, target``: the words each source contributes.
@@ -83,8 +89,8 @@ def fair_queues(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
 def playlist(queues: DataFrame) -> DataFrame:
     """Entries of the mix in the order of their virtual finish time.
 
-    One row per document and pass, with ``words`` taken. The entry that a source's target
-    falls into is cut there, so every source gives its target to the word.
+    One row per document and pass, with ``words`` taken of its ``size``. The entry that a
+    source's target falls into is cut there, so every source gives its target to the word.
     """
     goal = F.round("target").cast("bigint")
     passes = F.ceil((goal - F.col("start")) / F.col("source_size")).cast("int")
@@ -92,8 +98,8 @@ def playlist(queues: DataFrame) -> DataFrame:
     return (queues.filter((F.col("size") > 0) & (F.col("start") < goal))
             .withColumn("pass", F.explode(F.sequence(F.lit(0), passes - 1)))
             .withColumn("words", F.least(F.col("size"), goal - served))
-            .withColumn("finish", (served + F.col("size")) / F.col("target"))
-            .select("row", "doc_id", "source", "pass", "words", "finish")
+            .withColumn("finish", (served + F.col("words")) / F.col("target"))
+            .select("row", "doc_id", "source", "size", "source_size", "target", "pass", "words", "finish")
             .orderBy("finish", "source", "doc_id", "row"))
 
 
