@@ -136,6 +136,17 @@ def test_url_rules(spark):
     assert url_filter.judge_urls(pages.limit(0)).collect() == []
 
 
+def test_blocked_domains_cover_subdomains(spark):
+    urls = ["http://www.casino-win.example.org/a", "http://spam-farm.example.org", "http://a.b.free-bets.example.net/",
+            "http://m.ads-track.example.com", "http://notspam-farm.example.org/", "http://example.org/",
+            "http://spam-farm.example.org.test/", "http://www.casino-win.example.com/a"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages).collect()}
+    assert [got[i] for i in range(8)] == ["block"] * 4 + ["allow"] * 4
+    none = url_filter.judge_urls(pages, blocked_domains=())
+    assert {r.verdict for r in none.collect()} == {"allow"}
+
+
 def test_cascade_is_exact_for_its_universe(spark):
     universe = spark.range(3000).select(F.concat(F.lit("k"), "id").alias("key"))
     levels = url_filter.build_cascade(universe.filter("rand(1) < 0.1").checkpoint(), universe)

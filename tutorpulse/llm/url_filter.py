@@ -25,8 +25,10 @@ RULES = {
     "net/fr/": "block",
 }
 
-#: Hosts that no rule speaks of but whose pages are advertising.
-BLOCKED_HOSTS = ("spam-farm.example.org", "cheap-pills.example.com", "casino.example.net")
+#: Advertising domains; they count, with all their subdomains, where no rule fits.
+BLOCKED_DOMAINS = tuple(
+    f"{name}.example.{ending}" for ending in ("com", "net", "org")
+    for name in ("ads-track", "adult-x", "casino", "casino-win", "cheap-pills", "free-bets", "spam-farm"))
 
 
 def url_host(url: Column) -> Column:
@@ -118,34 +120,44 @@ def _rule_keys(host: Column, path: Column, rules: list[str]) -> Column:
         lambda key: F.struct(F.length(key).alias("length"), key.alias("key")))))
 
 
+def _domains(host: Column, listed: tuple[str, ...]) -> Column:
+    """The host and the domains above it, as far as any listed one has as many labels."""
+    labels = F.split(host, r"\.")
+    return F.array_compact(F.array(*[
+        F.when(F.size(labels) >= n, F.array_join(F.slice(labels, -n, n), "."))
+        for n in sorted({d.count(".") + 1 for d in listed})]).cast("array<string>"))
+
+
 def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES,
-               blocked_hosts: tuple[str, ...] = BLOCKED_HOSTS) -> DataFrame:
+               blocked_domains: tuple[str, ...] = BLOCKED_DOMAINS) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for the ``url`` of every page.
 
     ``rules`` map a host and the start of a path to ``allow`` or ``block``; the longest that
-    fits decides. URLs without a fitting rule are blocked if their host is on the list of
-    blocked hosts, else allowed. A null URL, or one without ``://``, has an empty host and path
-    and is allowed. Rules and hosts are arguments, so their filters are small; any number of
-    pages may share a host.
+    fits decides. URLs without a fitting rule are blocked if their host is a blocked domain or
+    a subdomain of one, else allowed. A null URL, or one without ``://``, has an empty host and
+    path and is allowed. Rules and domains are arguments, so their filters are small; any number
+    of pages may share a host.
     """
     spark = pages.sparkSession
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    candidates = parts.withColumn("candidates", _rule_keys(F.col("host"), F.col("path"), list(rules)))
+    candidates = (parts.withColumn("candidates", _rule_keys(F.col("host"), F.col("path"), list(rules)))
+                  .withColumn("domains", _domains(F.col("host"), blocked_domains)))
     universe = (candidates.select(F.explode("candidates.key").alias("key"))
-                .union(parts.select("host")).distinct().checkpoint())
+                .union(candidates.select(F.explode("domains"))).distinct().checkpoint())
 
     def listing(keys: list[str]) -> DataFrame:
         return spark.createDataFrame([(k,) for k in keys], "key string")
 
     allowed = build_cascade(listing([k for k, v in rules.items() if v == "allow"]), universe)
     blocked = build_cascade(listing([k for k, v in rules.items() if v == "block"]), universe)
-    hosts = build_cascade(listing(list(blocked_hosts)), universe)
+    domains = build_cascade(listing(list(blocked_domains)), universe)
     fitting = F.filter("candidates.key", lambda key: is_listed(allowed, key) | is_listed(blocked, key))
-    judged = candidates.select("page_id", "host", "path", F.get(fitting, F.lit(0)).alias("rule"))
+    judged = candidates.select("page_id", "host", "path", F.get(fitting, F.lit(0)).alias("rule"), "domains")
     return judged.withColumn(
         "verdict", F.when(is_listed(allowed, F.col("rule")), "allow")
-        .when(is_listed(blocked, F.col("rule")) | is_listed(hosts, F.col("host")), "block")
-        .otherwise("allow"))
+        .when(is_listed(blocked, F.col("rule"))
+              | F.exists("domains", lambda domain: is_listed(domains, domain)), "block")
+        .otherwise("allow")).drop("domains")
 
 
 def url_report(spark, base_dir: str) -> DataFrame:
