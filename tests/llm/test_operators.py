@@ -162,13 +162,26 @@ def test_license_templates(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     got = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
     assert [got[i].labels for i in range(8)] == [
-        "mit", "apache,apache-2.0", "apache,apache-2.0", "copyright-notice", "", "", "", ""]
+        "mit", "apache,apache-2.0", "apache,apache-2.0", "copyright-notice", "copyright-notice", "", "", ""]
+    assert got[3].score > got[4].score
     assert (got[0].n_base, got[0].first_word, got[0].last_word, got[0].n_words) == (2, 3, 5, 7)
     assert got[7].n_words == 0 and got[7].first_word is None
     assert all(r.n_words == len(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (texts[i] or "").lower()))
                for i, r in got.items())
 
 
+def test_reserved_rights_need_no_copyright_words(spark):
+    texts = ["Some text.\nAll rights reserved.", "(c) 2020 Some One, all rights reserved", "all rights", "copyright 2020"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()}
+    assert got == {0: "copyright-notice", 1: "copyright-notice", 2: "", 3: ""}
+    strict = {"notice": "copyright {4} all rights reserved"}
+    docs = spark.createDataFrame([(4, "copyright a b c d all rights reserved"),
+                                  (5, "copyright a b c d e all rights reserved")], "doc_id int, text string")
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(docs, templates=strict).collect()}
+    assert got == {4: "notice", 5: ""}
+
+
 def test_language_and_quality_on_held_out_rows(spark):
     rng = random.Random(4)
     tongues = {"aa": "bada kofe ligi".split(), "bb": "muta nesu pori".split()}

@@ -38,7 +38,7 @@ TEMPLATES = {
         "to whom the software is furnished to do so subject to the following conditions the "
         "above copyright notice and this permission notice [including the next paragraph] shall "
         "be included in all copies or substantial portions of the software"),
-    "copyright-notice": "copyright [c] {4} all rights reserved",
+    "copyright-notice": "[copyright] [c] {4} all rights reserved",
 }
 
 ANY = -1
