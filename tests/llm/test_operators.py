@@ -112,6 +112,15 @@ def test_source_mix(docs, rows):
     assert sorted(map(str, got)) == sorted(map(str, source_mix.mixed_documents(docs.repartition(5)).collect()))
 
 
+def test_source_mix_tells_the_order(docs):
+    served = {}
+    got = source_mix.mixed_documents(docs).collect()
+    assert all((r.finish is None) == (r.taken == 0) for r in got)
+    for r in sorted((r for r in got if r.taken), key=lambda r: r.finish):
+        served[r.source] = min(served.get(r.source, 0) + r["size"], round(r.target))
+        assert r.finish == pytest.approx(served[r.source] / r.target)
+
+
 def test_winnowing_finds_shared_passages(spark):
     rng = random.Random(3)
     shared = words(rng, 12)

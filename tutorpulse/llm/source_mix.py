@@ -105,19 +105,22 @@ def playlist(queues: DataFrame) -> DataFrame:
 
 def taken_words(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_passes: int = MAX_PASSES
                 ) -> DataFrame:
-    """``row, doc_id, source, size, source_size, target, taken`` of numbered documents."""
+    """``row, doc_id, source, size, source_size, target, taken, finish`` of numbered documents."""
     queues = fair_queues(docs, weights, max_passes).checkpoint()
-    taken = playlist(queues).groupBy("row").agg(F.sum("words").alias("taken"))
+    taken = playlist(queues).groupBy("row").agg(
+        F.sum("words").alias("taken"), F.min("finish").alias("finish"))
     return (queues.join(taken, "row", "left")
             .select("row", "doc_id", "source", "size", "source_size", "target",
-                    F.coalesce("taken", F.lit(0)).alias("taken")))
+                    F.coalesce("taken", F.lit(0)).alias("taken"), "finish"))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
                     max_passes: int = MAX_PASSES) -> DataFrame:
-    """Per document: ``doc_id, source, size, source_size, target, taken``.
+    """Per document: ``doc_id, source, size, source_size, target, taken, finish``.
 
-    ``taken`` counts the words the mix takes from the document, repeats included. Null or
+    ``taken`` counts the words the mix takes from the document, repeats included. Taking the
+    documents by ``finish`` (null if not taken) keeps the sources in proportion from the first
+    one on; a repeat's finish is later by ``source_size / target`` for each pass. Null or
     empty texts have size 0 and are never taken; null sources form a source of their own.
     Repeated rows are separate documents. The same rows always give the same mix. Only
     doc_id, text and source are read. No rows give no rows.
