@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tutorpulse.functions.expressions import json_bool, json_string, map_exact, parse_json
+from tutorpulse.operators.prepaid import teacher_missed
 
 # A no-show payout is a quarter of the normal amount; scale it back up to compare margins.
 NO_SHOW_FACTOR = 4
@@ -108,3 +109,29 @@ def payout_duplicate_audit(class_payout: DataFrame) -> DataFrame:
         .select("class_log_id", "payout_rows", "distinct_payouts",
                 (F.col("payout_rows") - F.col("distinct_payouts")).alias("repeated_rows"),
                 "total_pre_tax"))
+
+
+def payout_exceptions(class_log: DataFrame, class_payout: DataFrame) -> DataFrame:
+    """Classes and payouts that contradict each other, one row per class, with the reason.
+
+    A tutor is paid for each class, but not for one that they missed. ``unpaid_class``: a dated
+    class that the tutor held, without a payout. ``paid_no_show``: a missed class with one.
+    ``unknown_class``: payouts for a class that the log doesn't have. Payout rows that repeat an id
+    are copies and count once. Both tables are brought to one row per class, then meet in one full
+    join on the class id.
+    """
+    payouts = (class_payout.groupBy("class_log_id", "id").agg(F.max("amount").alias("amount"))
+               .groupBy("class_log_id")
+               .agg(F.count("*").alias("payouts"), F.sum("amount").alias("payout_inr")))
+    classes = class_log.select("id", "teacher_id", "class_taken_on",
+                               teacher_missed(parse_json(F.col("meta"))).alias("missed"))
+    paid = F.col("payouts").isNotNull()
+    issue = (F.when(F.col("id").isNull(), "unknown_class")
+             .when(F.col("missed") & paid, "paid_no_show")
+             .when(~F.col("missed") & ~paid & F.col("class_taken_on").isNotNull(), "unpaid_class"))
+    return (classes.join(payouts, classes["id"] == payouts["class_log_id"], "full")
+            .select(F.coalesce("id", "class_log_id").alias("class_log_id"), issue.alias("issue"),
+                    "teacher_id", "class_taken_on",
+                    F.coalesce("payouts", F.lit(0)).cast("bigint").alias("payouts"),
+                    F.coalesce("payout_inr", F.lit(0)).cast("decimal(28,2)").alias("payout_inr"))
+            .filter(F.col("issue").isNotNull()))
