@@ -8,12 +8,15 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tutorpulse.llm import decontamination, language, licenses, near_duplicates, quality
+from tutorpulse.llm import buffers, decontamination, language, licenses, near_duplicates, quality
 from tutorpulse.llm import repeated_passages, source_mix, token_counts, url_filter, winnowing
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, row string, size int"
@@ -191,22 +194,57 @@ def test_reserved_rights_need_no_copyright_words(spark):
     assert got == {4: "notice", 5: ""}
 
 
-def test_language_and_quality_on_held_out_rows(spark):
+@pytest.fixture(scope="module")
+def two_tongues(spark):
+    """Made-up texts of two languages, and of two qualities: one language is in capitals."""
     rng = random.Random(4)
     tongues = {"aa": "bada kofe ligi".split(), "bb": "muta nesu pori".split()}
     made = [(i, " ".join(rng.choice(tongues[t]) + rng.choice("nrs") for _ in range(5 + i % 40)), t)
-            for i in range(240) for t in ["aa" if i % 2 else "bb"]]
+            for i in range(400) for t in ["aa" if i % 2 else "bb"]]
     docs = spark.createDataFrame([*made, (900, None, "aa"), (901, "12 34 !", "aa")], "doc_id int, text string, lang string")
+    unseen = {i: t for i, _, t in made if zlib.crc32(str(i).encode()) % 4 == 2}
+    return docs, unseen
+
+
+def test_language_of_documents_not_learned_from(spark, two_tongues):
+    docs, unseen = two_tongues
     got = {r.doc_id: r for r in language.identify(docs, language.fit_languages(docs)).collect()}
-    assert sum(got[i].lang_pred == t for i, _, t in made) >= 0.98 * len(made)
-    assert sum(got[i].rejected for i, _, _ in made) <= 3
+    assert len(unseen) > 80 and sum(got[i].lang_pred == t for i, t in unseen.items()) >= 0.98 * len(unseen)
+    assert sum(got[i].rejected for i in unseen) <= 3
     assert (got[900].lang_pred, got[901].lang_pred, got[901].score, got[901].rejected) == ("und", "und", 0.0, True)
     assert {r.lang_pred for r in language.identify(docs, language.fit_languages(docs.limit(0))).collect()} == {"und"}
+
+
+def test_quality_of_documents_not_learned_from(spark, two_tongues):
+    docs, unseen = two_tongues
     bad = docs.withColumn("text", F.when(F.col("lang") == "aa", F.upper("text")).otherwise(F.col("text")))
     labels = docs.select("doc_id", (F.col("lang") == "bb").cast("int").alias("quality"))
-    scores = {r.doc_id: r.score for r in quality.score_quality(bad, quality.fit_quality(bad, labels)).collect()}
-    assert sum((scores[i] > 0.5) == (t == "bb") for i, _, t in made) >= 0.98 * len(made)
+    model = quality.fit_quality(bad, labels)
+    scores = {r.doc_id: r.score for r in quality.score_quality(bad, model).collect()}
+    assert sum((scores[i] > 0.5) == (t == "bb") for i, t in unseen.items()) >= 0.98 * len(unseen)
     assert 0 <= scores[900] <= 1
+    assert quality.score_quality(bad.limit(0), model).count() == 0
+
+
+def test_scores_depend_on_the_own_text_alone():
+    rng = random.Random(7)
+    texts = ["ok", "", "bada", "ok", "x" * 97, "né", " a ", "kofe ligi " * 400] + [words(rng, n) for n in (1, 9, 30, 200)]
+    tongue = language.fit([(words(rng, 30), "aa") for _ in range(20)] + [("zyx wvu " * 9, "bb")] * 20)
+    marks = quality.fit([(words(rng, 30), 1) for _ in range(20)] + [("ZYX WVU " * 9, 0)] * 20, steps=30)
+
+    def scored(order):
+        column = pa.array([texts[i] for i in order])
+        out = {}
+        for first, last, data, offsets in buffers.text_pieces(column, limit=3000):
+            logits = tongue.logits(data, offsets)
+            rows = np.column_stack([logits, tongue.probabilities(logits), marks.scores(data, offsets)])
+            out |= {order[first + k]: rows[k].tolist() for k in range(last - first)}
+        return out
+
+    alone = {i: scored([i])[i] for i in range(len(texts))}
+    assert alone[0] == alone[3]
+    for _ in range(20):
+        assert scored(rng.sample(range(len(texts)), len(texts))) == alone
 
 
 def test_token_totals_do_not_count_a_batch_twice(spark, tmp_path):

@@ -70,6 +70,19 @@ def text_pieces(column: pa.Array, limit: int = PIECE_BYTES
         first = last
 
 
+def set_apart(data: np.ndarray, offsets: np.ndarray, gap: int, fill: int
+              ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(bytes, starts, ends)`` of a piece with ``gap`` bytes ``fill`` behind every document.
+
+    Windows of up to ``gap + 1`` bytes that begin in one document then never see the next.
+    """
+    lengths = np.diff(offsets)
+    shifts = gap * np.arange(len(lengths))
+    spaced = np.full(len(data) + gap * len(lengths), fill, dtype=np.uint8)
+    spaced[np.arange(len(data)) + np.repeat(shifts, lengths)] = data
+    return spaced, offsets[:-1] + shifts, offsets[1:] + shifts
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray
                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(starts, ends, per document first word)`` of all maximal runs of ``word_bytes``.

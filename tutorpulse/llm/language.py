@@ -45,16 +45,18 @@ class LanguageModel:
     least_confidence: float
 
     def logits(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """One row of averaged logits for each document of a piece."""
+        """One row of averaged logits for each document of a piece, from its own text alone."""
+        data, starts, ends = B.set_apart(data, offsets, 4, 32)
         buckets, valid = subwords(data)
-        out = np.zeros((len(offsets) - 1, len(self.languages)))
-        full = np.flatnonzero(np.diff(offsets))
+        out = np.zeros((len(starts), len(self.languages)))
+        full = np.flatnonzero(ends > starts)
         if len(full):
-            starts = offsets[:-1][full]
-            n = np.add.reduceat(valid.sum(0), starts)
+            borders = np.stack([starts[full], ends[full]], axis=1).reshape(-1)
+            n = np.add.reduceat(valid.sum(0), borders)[::2]
             for k in range(len(self.languages)):
                 own = self.scores[:, k]
-                out[full, k] = np.add.reduceat((own[buckets] * valid).sum(0), starts) / np.maximum(n, 1)
+                sums = np.add.reduceat((own[buckets] * valid).sum(0), borders)[::2]
+                out[full, k] = sums / np.maximum(n, 1)
         return out
 
     def probabilities(self, logits: np.ndarray) -> np.ndarray:
@@ -121,8 +123,9 @@ LANGUAGE_TYPE = T.StructType([T.StructField("lang_pred", T.StringType()),
 def language_of(model: LanguageModel | None, text: str = "text") -> Column:
     """``lang_pred, score, rejected`` of a whole text, as one column.
 
-    Null texts and texts without letters are ``und`` with score 0, as is everything when there
-    was nothing to learn from (``model`` is None). ``rejected`` also marks texts whose
+    A text's result depends on nothing but the text, so equal texts get equal results. Null texts
+    and texts without letters are ``und`` with score 0, as is everything when there was nothing to
+    learn from (``model`` is None). Of equally likely languages the first in the alphabet counts. ``rejected`` also marks texts whose
     calibrated confidence is below the model's threshold; they keep their best guess.
     """
     def predict(texts: pa.Array) -> pa.Array:

@@ -37,20 +37,22 @@ class QualityModel:
         return out
 
     def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """One probability per document from the chunks that cover it."""
+        """One probability per document from the chunks that cover it, and from nothing else."""
         lengths = np.diff(offsets)
         n_chunks = np.maximum(1, -(-(lengths - (CHUNK - STRIDE)) // STRIDE))
         doc = np.repeat(np.arange(len(lengths)), n_chunks)
         place = np.arange(len(doc)) - np.repeat(np.cumsum(n_chunks) - n_chunks, n_chunks)
-        starts = offsets[:-1][doc] + place * STRIDE
-        ends = np.minimum(starts + CHUNK, offsets[1:][doc])
+        data, first, last = B.set_apart(data, offsets, WIDTH - 1, 0)
+        starts = first[doc] + place * STRIDE
+        ends = np.minimum(starts + CHUNK, last[doc])
         logits = np.zeros(len(doc))
         full = np.flatnonzero(ends > starts)
         if len(full):
             seen = np.concatenate([self.responses(data), np.zeros((1, FILTERS), np.float32)])
             borders = np.stack([starts[full], ends[full]], axis=1).reshape(-1)
             pooled = np.maximum.reduceat(seen, borders, axis=0)[::2]
-            logits[full] = np.maximum(pooled, 0) @ self.weights
+            # Not a matrix product, whose rounding may depend on the number of rows.
+            logits[full] = (np.maximum(pooled, 0) * self.weights).sum(1)
         mean = np.bincount(doc, logits, len(lengths)) / n_chunks
         return 1 / (1 + np.exp(-np.clip(mean + self.bias, -40, 40)))
 
@@ -59,7 +61,7 @@ def fit(rows: list[tuple[str, int]], steps: int = 1500, batch: int = 32, chunks:
         rate: float = 0.02, seed: int = 4) -> QualityModel:
     """Adam on random chunks of random documents, equally many of either label.
 
-    The bias is then set so that the model's mean probability fits the labels' proportions.
+    Scores are therefore chances as if both labels were equally common, however rare one is.
     """
     rng = np.random.default_rng(seed)
     texts = [np.frombuffer(t.encode(), dtype=np.uint8) for t, _ in rows]
@@ -102,7 +104,11 @@ def fit(rows: list[tuple[str, int]], steps: int = 1500, batch: int = 32, chunks:
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id, score`` (0 to 1) of each whole text; null counts as empty."""
+    """``doc_id, score`` (0 to 1) of each whole text; null counts as empty.
+
+    A text's score depends on nothing but the text, so equal texts get equal scores. Repeated rows
+    are scored each time, and an empty table gives no rows.
+    """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in B.text_pieces(batch["text"]):
