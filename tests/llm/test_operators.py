@@ -132,6 +132,8 @@ def test_winnowing_finds_shared_passages(spark):
     got = {r.doc_id: r for r in winnowing.document_fingerprints(docs).collect()}
     assert set(got[0].hashes) & set(got[1].hashes)
     assert got[2].hashes == got[3].hashes and len(got[2].hashes) == 1 and not got[4].hashes and not got[5].hashes
+    assert winnowing.hashes_of(pa.array(texts)) == [got[i].hashes for i in range(6)]
+    assert winnowing.document_fingerprints(docs.limit(0)).count() == 0
     places = got[0].positions
     assert max(b - a for a, b in zip(places, places[1:])) <= winnowing.WINDOW
 

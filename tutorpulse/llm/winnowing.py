@@ -8,8 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
@@ -87,17 +86,27 @@ def winnow(texts: pa.Array) -> pa.Array:
         names=["hashes", "positions"])
 
 
-def likeness(one: Column, two: Column) -> Column:
-    """Shared part (0 to 1) of two fingerprints' distinct hashes; 1 when both are empty."""
-    union = F.size(F.array_union(one, two))
-    return F.when(union == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(one, two)) / union)
+def hashes_of(texts: pa.Array) -> list[list[int]]:
+    """The selected hashes of every text, in the order of their places."""
+    out = []
+    for first, last, data, offsets in B.text_pieces(texts):
+        doc, _, chosen = select_grams(data, offsets)
+        ends = np.searchsorted(doc, np.arange(last - first), side="right").tolist()
+        chosen = chosen.tolist()
+        out += [chosen[a:b] for a, b in zip([0, *ends], ends)]
+    return out
 
 
-def as_text(hashes: Column) -> Column:
-    """A fingerprint's hashes in order as one string of hexadecimal numbers."""
-    return F.array_join(F.transform(hashes, lambda h: F.lower(F.hex(h))), " ")
+def shared_part(one: list[int], two: list[int]) -> float:
+    """Share (0 to 1) of two fingerprints' distinct hashes that both have; 1 if both are empty."""
+    all_hashes = set(one) | set(two)
+    return len(set(one) & set(two)) / len(all_hashes) if all_hashes else 1.0
 
 
 def document_fingerprints(docs: DataFrame) -> DataFrame:
-    """``doc_id, hashes, positions`` of every whole text."""
+    """``doc_id, hashes, positions`` of every whole text.
+
+    Hashes are in the order of their byte positions. Null and empty texts have none, equal texts
+    equal ones, repeated rows a row each, and an empty table gives no rows.
+    """
     return docs.select("doc_id", winnow("text").alias("print")).select("doc_id", "print.*")
