@@ -115,7 +115,7 @@ def test_growth_counts_have_no_user_day_spine(spark):
         plan = _plan(job(spark, data_dir("sf0.001")))
         assert "sequence(first_visit_date" not in plan, job.__name__
     events = load_table(spark, data_dir("sf0.001"), "page_events")
-    spine = _plan(R.lifecycle_flags(events, AS_OF))
+    spine = _plan(R.user_date_spine(events, AS_OF))
     assert "sequence(first_visit_date" in spine
 
 

@@ -41,6 +41,16 @@ def parse_json(text: Column) -> Column:
     return F.when(whole, F.variant_get(parsed, "$[0]", "variant"))
 
 
+def computed_once(**columns: Column) -> Column:
+    """``columns`` by their names, from a generator that makes one row of each row.
+
+    Spark copies an expression into every filter and projection above that uses it, so parsed text
+    would be parsed several times. What a generator makes is not copied, while filters on other
+    columns still reach the scan.
+    """
+    return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))
+
+
 def json_raw(variant: Column, key: str) -> Column:
     """The JSON text of a top-level field: ``true``, ``"true"``, ``null``; NULL when absent.
 

@@ -13,13 +13,15 @@ def missing_references(name: str, referring: DataFrame, ref: Column, target: Dat
     """One row: rows of ``referring`` and those whose reference is NULL or matches nothing.
 
     The target keys are deduplicated before the join so that a repeated key cannot multiply
-    the referring rows.
+    the referring rows. Rows are counted per reference first, so a missing or very common one
+    reaches the join as one row.
     """
     keys = target.select(F.col(target_key).alias("_key")).distinct().withColumn("_hit", F.lit(1))
-    probe = referring.select(ref.alias("_ref"))
+    probe = referring.groupBy(ref.alias("_ref")).agg(F.count("*").alias("_rows"))
     joined = probe.join(keys, probe["_ref"] == keys["_key"], "left")
-    return joined.agg(F.count("*").alias("checked"),
-                      F.count(F.when(F.col("_hit").isNull(), 1)).alias("missing")) \
+    missing = F.when(F.col("_hit").isNull(), F.col("_rows"))
+    return joined.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("checked"),
+                      F.coalesce(F.sum(missing), F.lit(0)).alias("missing")) \
         .select(F.lit(name).alias("check_name"), "checked", "missing")
 
 

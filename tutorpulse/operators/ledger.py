@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tutorpulse.functions.expressions import (
+    computed_once,
     json_bool,
     json_present,
     json_string,
@@ -45,14 +46,14 @@ def parse_class_log(class_log: DataFrame) -> DataFrame:
     """
     v = F.col("_v")
     return (class_log.withColumn("_v", parse_json(F.col("meta")))
-            .select("id", "student_course_id", "teacher_id", "class_taken_on",
-                    json_string(v, "student_course_fee_id").alias("student_course_fee_id"),
-                    json_bool(v, "class_lapsed").alias("class_lapsed"),
-                    json_bool(v, "student_no_show").alias("student_no_show"),
-                    json_bool(v, "teacher_no_show").alias("teacher_no_show"),
-                    json_present(v, "teacher_no_show").alias("teacher_no_show_present"),
-                    (F.col("meta").isNull() | v.isNotNull()).alias("meta_valid"),
-                    F.when(v.isNull(), F.col("meta")).alias("invalid_meta")))
+            .select("id", "student_course_id", "teacher_id", "class_taken_on", computed_once(
+                student_course_fee_id=json_string(v, "student_course_fee_id"),
+                class_lapsed=json_bool(v, "class_lapsed"),
+                student_no_show=json_bool(v, "student_no_show"),
+                teacher_no_show=json_bool(v, "teacher_no_show"),
+                teacher_no_show_present=json_present(v, "teacher_no_show"),
+                meta_valid=F.col("meta").isNull() | v.isNotNull(),
+                invalid_meta=F.when(v.isNull(), F.col("meta")))))
 
 
 def fee_payment_ids(course_fee: DataFrame) -> DataFrame:

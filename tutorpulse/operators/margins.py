@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tutorpulse.functions.percentiles import nearest_rank
 from tutorpulse.operators.payments import PAID_TAG
+from tutorpulse.session import shared_dir
 
 # Default margin threshold (percent) for every class offering; also the expected margin.
 DEFAULT_THRESHOLD = 25.0
@@ -209,13 +210,16 @@ def margin_threshold_recommendation(margins: DataFrame,
     roughly a quarter of its classes fall below it, floored at zero so that a threshold never
     accepts losses. Alongside: the current threshold and the share of classes below each.
     """
+    # Used three times below; the ledger behind it runs once.
+    shared_dir(margins.sparkSession)
+    margins = (margins.filter(F.col("gm_pct").isNotNull()).select("scf_enrollment_type", "gm_pct")
+               .checkpoint())
     quart = margin_percentiles_by_offering(margins)
     rec = F.greatest(F.col("p_25").cast("double"), F.lit(0.0))
     quart = quart.withColumn("recommended_threshold", rec)
-    rows = margins.filter(F.col("gm_pct").isNotNull()).select("scf_enrollment_type", "gm_pct")
-    shares = (rows.join(quart.select("scf_enrollment_type", "recommended_threshold"),
-                        rows["scf_enrollment_type"].eqNullSafe(quart["scf_enrollment_type"]))
-              .groupBy(rows["scf_enrollment_type"])
+    shares = (margins.join(quart.select("scf_enrollment_type", "recommended_threshold"),
+                           margins["scf_enrollment_type"].eqNullSafe(quart["scf_enrollment_type"]))
+              .groupBy(margins["scf_enrollment_type"])
               .agg(F.avg(F.when(F.col("gm_pct") < default, 1.0).otherwise(0.0))
                    .alias("current_delta_share"),
                    F.avg(F.when(F.col("gm_pct") < F.col("recommended_threshold"), 1.0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tutorpulse.functions.expressions import json_bool, json_string, map_exact, parse_json
+from tutorpulse.functions.expressions import computed_once, json_bool, json_string, map_exact, parse_json
 from tutorpulse.operators.prepaid import teacher_missed
 
 # A no-show payout is a quarter of the normal amount; scale it back up to compare margins.
@@ -26,12 +26,9 @@ def parse_payouts(class_payout: DataFrame, factor: int = NO_SHOW_FACTOR) -> Data
     The JSON ``meta`` text is parsed once. ``no_show_payout`` is true only for the JSON
     boolean true; ``class_payout_og`` multiplies the pre-tax amount by ``factor`` then.
     """
-    v = parse_json(F.col("meta"))
-    parsed = class_payout.withColumn("_v", v).select(
-        *[c for c in class_payout.columns],
-        json_bool(F.col("_v"), "no_show_payout").alias("no_show_payout"),
-        json_string(F.col("_v"), "region").alias("region"),
-    )
+    parsed = class_payout.withColumn("_v", parse_json(F.col("meta"))).select(
+        *class_payout.columns, computed_once(no_show_payout=json_bool(F.col("_v"), "no_show_payout"),
+                                             region=json_string(F.col("_v"), "region")))
     og = F.when(F.col("no_show_payout"), F.col("amount_pre_tax") * factor) \
         .otherwise(F.col("amount_pre_tax")).cast("decimal(18,2)")
     return parsed.withColumns({

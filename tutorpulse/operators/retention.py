@@ -97,21 +97,33 @@ def lifecycle_flags(events: DataFrame, as_of, page_url: str = DEFAULT_PAGE_URL,
     * ``is_gross_add``: active on the first row.
     * ``is_winback``: active after the user's first churn day (sticky, not only the return day).
     """
-    spine = _spine(user_active_days(events, as_of, page_url, page_name), as_of)
-    d = F.col("calendar_date")
+    last = _date(as_of)
     first = F.col("first_visit_date")
-    active = F.array_contains("active_days", d)
-    first_row = d == first
-    prev_active = F.array_contains("active_days", F.date_sub(d, 1))
-    first_churn = F.date_add(first, F.col("lead_run"))
-    return spine.select(
+    known = F.col("user_id").isNotNull()
+    # Each active day covers the days up to the next one. The NULL user has no active day; their
+    # only stretch begins at the first visit.
+    begins = F.when(known, F.col("active_days")).otherwise(F.array(first))
+
+    def stretch(day: Column, i: Column) -> Column:
+        # At position 0 the lookup reads the day itself, which never equals the day before.
+        before = F.try_element_at(begins, F.greatest(i, F.lit(1)))
+        following = F.coalesce(F.try_element_at(begins, i + 2), F.date_add(last, 1))
+        return F.struct(day.alias("day"), F.date_sub(following, 1).alias("until"),
+                        (before != F.date_sub(day, 1)).alias("starts_run"))
+
+    rows = (user_active_days(events, as_of, page_url, page_name).filter(first <= last)
+            .select("user_id", "first_visit_date", "lead_run", F.inline(F.transform(begins, stretch)))
+            .withColumn("calendar_date", F.explode(F.sequence("day", "until"))))
+    d = F.col("calendar_date")
+    active = known & (d == F.col("day"))
+    return rows.select(
         "calendar_date", "user_id", "first_visit_date",
         _flag(active).alias("is_student_active"),
         (F.datediff(d, first) + 1).alias("activity_order"),
-        _flag(~active & (first_row | prev_active)).alias("is_churned"),
-        _flag(active & (first_row | ~prev_active)).alias("is_addition"),
-        _flag(active & first_row).alias("is_gross_add"),
-        _flag(active & (d > first_churn)).alias("is_winback"),
+        _flag(F.when(known, d == F.date_add("day", 1)).otherwise(d == first)).alias("is_churned"),
+        _flag(active & F.col("starts_run")).alias("is_addition"),
+        _flag(active & (d == first)).alias("is_gross_add"),
+        _flag(active & (d > F.date_add(first, F.col("lead_run")))).alias("is_winback"),
     )
 
 

@@ -125,6 +125,7 @@ def write_class_margin_facts(m: MarginInputs, table_dir: str, quarantine_dir: st
 
     Returns the schema of the facts.
     """
+    m.write_parsed()
     classes, _ = m.parsed()
     invalid_class_logs(classes).write.mode("overwrite").parquet(quarantine_dir)
     facts = class_margin_facts(m).withColumn("month", F.trunc("class_taken_on", "month"))

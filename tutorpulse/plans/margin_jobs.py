@@ -65,17 +65,23 @@ class MarginInputs:
         return P.enriched_payments(self.payment, self.payment_link, self.cohort(cutoff), members)
 
     def parsed(self) -> tuple[DataFrame, DataFrame]:
-        """Class logs and payouts with their JSON parsed, written once to the checkpoint folder.
+        """Class logs and payouts with their JSON parsed.
 
-        Filters on parsed columns would otherwise be pushed below the parse and repeat it, and
-        every further ledger of the job would parse both tables again.
+        A ledger's date window reaches the scan of the class log, so only its classes are parsed.
         """
         if self._parsed is None:
-            shared_dir(self.payment.sparkSession)
-            payouts = PO.parse_payouts(self.class_payout).drop("meta")
-            self._parsed = L.parse_class_log(self.class_log).checkpoint(), payouts.checkpoint()
+            self._parsed = L.parse_class_log(self.class_log), PO.parse_payouts(self.class_payout).drop("meta")
         return self._parsed
 
+    def write_parsed(self) -> None:
+        """Parse both tables now, whole, and keep them in the checkpoint folder.
+
+        For jobs that build several ledgers or also need the classes outside their window.
+        """
+        shared_dir(self.payment.sparkSession)
+        classes, payouts = self.parsed()
+        self._parsed = classes.checkpoint(), payouts.checkpoint()
+
     def ledger(self, members: bool) -> DataFrame:
         cutoff = P.COHORT_CUTOFF if members else None
         classes, payouts = self.parsed()
