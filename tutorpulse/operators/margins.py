@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tutorpulse.functions.percentiles import nearest_rank
@@ -229,3 +229,43 @@ def margin_threshold_recommendation(margins: DataFrame,
         .select(quart["scf_enrollment_type"], "margin_classes",
                 F.lit(float(default)).alias("current_threshold"), "current_delta_share",
                 "p_25", "p_50", "p_75", "recommended_threshold", "recommended_delta_share"))
+
+
+def margin_change_bridge(margins: DataFrame) -> DataFrame:
+    """Why the pooled margin moved from one calendar month to the next, by offering and region.
+
+    In percentage points: ``mix_effect`` for the segment's other share of revenue,
+    ``price_effect`` for its other revenue per class and ``payout_effect`` for its other payout per
+    class. A month's effects add up to the change of its margin. Months without classes in the month
+    before have no rows. Past the first aggregate there is one row per month and segment.
+    """
+    segment = ["scf_enrollment_type", "derived_region_payout"]
+    sold = margins.filter(F.col("gm_pct").isNotNull() & (F.col("inr_rpc_rounded") > 0))
+    cells = sold.groupBy(F.trunc("class_taken_on", "month").alias("month"), *segment).agg(
+        F.sum("inr_rpc_rounded").cast("double").alias("revenue"),
+        F.sum("class_payout_og").cast("double").alias("payout"), F.count("*").alias("classes"))
+    in_month = Window.partitionBy("month")
+    revenue, payout = F.col("revenue"), F.col("payout")
+    figures = F.struct((revenue / F.sum(revenue).over(in_month)).alias("share"),
+                       (revenue / F.col("classes")).alias("price"), (payout / F.col("classes")).alias("cost"),
+                       (1 - payout / revenue).alias("margin"),
+                       (1 - F.sum(payout).over(in_month) / F.sum(revenue).over(in_month)).alias("whole"))
+    cells = cells.select("month", *segment, figures.alias("figures"))
+    nothing = F.lit(None)
+    given = F.array(F.struct(F.col("month"), F.col("figures").alias("now"), nothing.alias("before")),
+                    F.struct(F.add_months("month", 1).alias("month"), nothing.alias("now"),
+                             F.col("figures").alias("before")))
+    pairs = (cells.select(*segment, F.inline(given)).groupBy("month", *segment)
+             .agg(F.max("now").alias("now"), F.max("before").alias("before"))
+             .withColumns({"whole_now": F.max("now.whole").over(in_month),
+                           "whole_before": F.max("before.whole").over(in_month)})
+             .filter("whole_now IS NOT NULL AND whole_before IS NOT NULL"))
+    now, before, whole = F.col("now"), F.col("before"), F.col("whole_before")
+    share = F.coalesce(now["share"], F.lit(0.0))
+    mix = F.when(before.isNull(), share * (now["margin"] - whole)).otherwise(
+        (share - before["share"]) * (before["margin"] - whole))
+    price = share * (before["cost"] / before["price"] - before["cost"] / now["price"])
+    paid = share * (before["cost"] - now["cost"]) / now["price"]
+    return pairs.select("month", *segment, (100 * mix).alias("mix_effect"),
+                        F.coalesce(100 * price, F.lit(0.0)).alias("price_effect"),
+                        F.coalesce(100 * paid, F.lit(0.0)).alias("payout_effect"))

@@ -18,6 +18,7 @@ from tutorpulse.operators.ledger import fee_payment_ids
 from tutorpulse.operators.payments import PAID_TAG, payment_tag, with_link
 
 RENEWAL_DAYS = 180
+CONVERSION_DAYS = 90
 MONEY = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
 
@@ -138,3 +139,37 @@ def pack_renewal_rates(payment: DataFrame, link: DataFrame, as_of: dt.date,
             .agg(F.sum("packs").alias("packs"),
                  F.sum(F.when(F.col("renewed"), F.col("packs")).otherwise(0)).alias("renewed_packs"))
             .withColumn("renewal_rate", F.col("renewed_packs") / F.col("packs")))
+
+
+def free_class_conversion(payment: DataFrame, link: DataFrame, class_log: DataFrame, course_fee: DataFrame,
+                          payouts: DataFrame, as_of: dt.date, horizon_days: int = CONVERSION_DAYS) -> DataFrame:
+    """Students who began with free classes, by month: their tutor payouts, and who bought a pack.
+
+    A student begins free if nothing they got on their first day was paid. Those who began less than
+    ``horizon_days`` before ``as_of`` are left out. ``payouts`` are parsed payout rows, one per id; all
+    payouts count for classes tied to the first day's packs. They are added up per class, fee and
+    payment in turn, so each join sees one row per key.
+    """
+    packs = with_link(payment.filter(F.col("paid_on") <= F.lit(as_of)), link).select(
+        "payment_id", "student_id", "paid_on", (payment_tag(F.col("invoice_id")) == PAID_TAG).alias("paid"))
+    beginners = (packs.groupBy("student_id")
+                 .agg(F.min("paid_on").alias("first_day"), F.min(F.when(F.col("paid"), F.col("paid_on"))).alias("bought_on"))
+                 .filter((F.datediff(F.lit(as_of), "first_day") >= horizon_days)
+                         & (F.col("bought_on").isNull() | (F.col("bought_on") > F.col("first_day"))))
+                 .select("student_id", "first_day",
+                         F.coalesce(F.datediff("bought_on", "first_day") <= horizon_days, F.lit(False)).alias("converted")))
+    per_class = payouts.groupBy("class_log_id").agg(F.sum("class_payout_og").alias("payout"))
+    classes = class_log.select(F.col("id").alias("class_log_id"),
+                               json_string(parse_json(F.col("meta")), "student_course_fee_id").alias("_fee_id"))
+    per_fee = classes.join(per_class, "class_log_id").groupBy("_fee_id").agg(F.sum("payout").alias("payout"))
+    per_payment = (per_fee.join(fee_payment_ids(course_fee), "_fee_id").groupBy("payment_id")
+                   .agg(F.sum("payout").alias("payout")))
+    per_student = (packs.join(per_payment, "payment_id").groupBy("student_id", F.col("paid_on").alias("first_day"))
+                   .agg(F.sum("payout").alias("payout")))
+    return (beginners.join(per_student, ["student_id", "first_day"], "left")
+            .groupBy(F.trunc("first_day", "month").alias("month"))
+            .agg(F.count("*").alias("students"), F.count_if("converted").alias("converted"),
+                 F.coalesce(F.sum("payout"), F.lit(0)).cast(TOTAL).alias("payout_inr"))
+            .select("month", "students", "converted", (F.col("converted") / F.col("students")).alias("conversion_rate"),
+                    "payout_inr", (F.col("payout_inr").cast("double") / F.nullif(F.col("converted"), F.lit(0)))
+                    .alias("payout_per_converted")))

@@ -214,6 +214,10 @@ def monthly_margin_trend_report(spark: SparkSession, base_dir: str) -> DataFrame
     return M.monthly_margin_trend(_margins(spark, base_dir))
 
 
+def margin_change_bridge_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.margin_change_bridge(_margins(spark, base_dir))
+
+
 def margin_delta_flag_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.margin_delta_flag(_margins(spark, base_dir))
 

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tutorpulse.operators import journeys as J
+from tutorpulse.operators import learning as LN
 from tutorpulse.operators import payouts as PO
 from tutorpulse.operators import prepaid as PP
 from tutorpulse.operators.profiles import student_profiles
@@ -17,6 +18,9 @@ from tutorpulse.sources import load_table
 
 #: The last day for which payments and classes are closed.
 CLOSED_ON = dt.date(2024, 12, 31)
+#: The last day of a week, with closed weeks after it to compare forecasts with.
+FORECAST_FROM = dt.date(2024, 9, 29)
+LEARNING_TABLES = ("class_log", "student_course", "course")
 PREPAID_TABLES = ("payment", "payment_link", "class_log", "course_fee")
 
 
@@ -54,6 +58,22 @@ def pack_renewal_rates_report(spark: SparkSession, base_dir: str,
     return PP.pack_renewal_rates(*_tables(spark, base_dir, ("payment", "payment_link")), as_of)
 
 
+def free_class_conversion_report(spark: SparkSession, base_dir: str,
+                                 as_of: dt.date = CLOSED_ON) -> DataFrame:
+    payouts = PO.parse_payouts(load_table(spark, base_dir, "class_payout").dropDuplicates(["id"]))
+    return PP.free_class_conversion(*_tables(spark, base_dir, PREPAID_TABLES), payouts, as_of)
+
+
+def learning_survival_curve_report(spark: SparkSession, base_dir: str,
+                                   as_of: dt.date = CLOSED_ON) -> DataFrame:
+    return LN.learning_survival_curve(*_tables(spark, base_dir, LEARNING_TABLES), as_of)
+
+
+def class_demand_forecast_report(spark: SparkSession, base_dir: str,
+                                 as_of: dt.date = FORECAST_FROM) -> DataFrame:
+    return LN.class_demand_forecast(*_tables(spark, base_dir, LEARNING_TABLES), as_of)
+
+
 def payout_exceptions_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return PO.payout_exceptions(*_tables(spark, base_dir, ("class_log", "class_payout")))
 

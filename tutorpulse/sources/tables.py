@@ -33,6 +33,11 @@ SCHEMAS: dict[str, str] = {
         f"id string, invoice_id string, amount {MONEY}, currency string, credits_used {MONEY}, "
         f"meta struct<credits_data: struct<applied_credits: {MONEY}>>"
     ),
+    "payment_link_changes": (
+        "change_id string, link_id string, op string, changed_at timestamp_ntz, "
+        f"received_at timestamp_ntz, invoice_id string, amount {MONEY}, currency string, "
+        f"credits_used {MONEY}, meta struct<credits_data: struct<applied_credits: {MONEY}>>"
+    ),
     "payout_change": "student_id string, change_date date, source string",
     "course_fee": (
         "id string, enrollment_type string, "
