@@ -46,10 +46,13 @@ def test_daily_activity_merge_late_rows_and_reruns(spark, tmp_path):
     assert len(once) == 4
 
 
-def test_first_visit_merge_moves_earlier(spark, tmp_path):
+def test_first_visit_merge_moves_earlier_and_rewrites_nothing(spark, tmp_path):
     table = str(tmp_path / "first")
     INC.merge_first_visit(visits(spark, [("a", "u1", 5, 5)]), table)
-    INC.merge_first_visit(visits(spark, [("b", "u1", 2, 12), ("c", "u1", 9, 12)]), table)
+    stored = {f: f.stat().st_mtime_ns for f in (tmp_path / "first").glob("*.parquet")}
+    for _ in range(2):
+        INC.merge_first_visit(visits(spark, [("b", "u1", 2, 12), ("c", "u1", 9, 12)]), table)
+    assert stored and all(f.stat().st_mtime_ns == written for f, written in stored.items())
     rows = {r.user_id: r.first_visit_date for r in INC.read_first_visit(spark, table).collect()}
     assert rows == {"u1": dt.date(2024, 12, 2)}
 

@@ -5,8 +5,8 @@ arrived in a window of ``received_at`` into tables keyed by what they describe:
 
 * the user-day activity table, keyed by (date, user_id), partitioned by date: a late visit
   rewrites only the day it belongs to;
-* the first-visit table, keyed by user_id, partitioned by a hash bucket of the user id: a
-  late visit may move a user's first visit earlier;
+* the first-visit table, to which every batch adds its users' first days: the earliest one
+  counts, so a late visit may move a user's first visit earlier, and no stored file is rewritten;
 * the retention report, recomputed only for the cohorts whose membership or activity the
   batch changed, and written as one snapshot per run date.
 
@@ -29,14 +29,9 @@ from tutorpulse.plans.tables import latest_snapshot, read_table, upsert_partitio
 from tutorpulse.session import new_run_dir
 from tutorpulse.sources import load_table
 
-USER_BUCKETS = 64
 ARRIVAL_WINDOW_DAYS = 30
 
 
-def user_bucket(user_id) -> "F.Column":
-    return F.pmod(F.xxhash64(user_id), F.lit(USER_BUCKETS)).cast("int")
-
-
 def merge_daily_activity(batch: DataFrame, table_dir: str, page_url: str = R.DEFAULT_PAGE_URL,
                          page_name: str = R.DEFAULT_PAGE_NAME) -> None:
     """Upsert newly arrived matching visits into the user-day activity table."""
@@ -51,7 +46,7 @@ def merge_daily_activity(batch: DataFrame, table_dir: str, page_url: str = R.DEF
 # Declared schemas of the two state tables, so that a table written from an empty batch (a
 # folder without data files) reads as empty instead of failing schema inference.
 DAILY_ACTIVITY_SCHEMA = "user_id string, first_received_at timestamp_ntz, date date"
-FIRST_VISIT_SCHEMA = "user_id string, first_visit_date date, bucket int"
+FIRST_VISIT_SCHEMA = "user_id string, first_visit_date date"
 
 
 def read_daily_activity(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -61,16 +56,18 @@ def read_daily_activity(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def merge_first_visit(batch: DataFrame, table_dir: str, page_url: str = R.DEFAULT_PAGE_URL,
                       page_name: str = R.DEFAULT_PAGE_NAME) -> None:
-    """Upsert first-visit dates, keeping the earlier date when a late visit reveals one."""
-    updates = (R.first_visit(batch, page_url, page_name)
-               .withColumn("bucket", user_bucket(F.col("user_id"))))
-    upsert_partitions(updates, table_dir, ["bucket", "user_id"], "bucket",
-                      [F.min("first_visit_date").alias("first_visit_date")])
+    """Add the first matching visit of each user in the batch to the table.
+
+    The cost is that of the batch alone. Adding a batch again changes no first visit. Once many
+    batches have piled up, write what ``read_first_visit`` returns as a new table to go on from.
+    """
+    R.first_visit(batch, page_url, page_name).write.mode("append").parquet(table_dir)
 
 
 def read_first_visit(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each user's first visit over all batches."""
     return (spark.read.schema(FIRST_VISIT_SCHEMA).parquet(table_dir)
-            .select("user_id", "first_visit_date"))
+            .groupBy("user_id").agg(F.min("first_visit_date").alias("first_visit_date")))
 
 
 def arrival_windows(events: DataFrame, days: int = ARRIVAL_WINDOW_DAYS) -> list[tuple]:
@@ -148,7 +145,8 @@ def refresh_retention(batch: DataFrame, state_dir: str, as_of, min_cohort=MIN_CO
                     .agg(F.min(F.to_date("event_ts_ist")).alias("_batch_first")))
     before = read_table(spark, first_dir, FIRST_VISIT_SCHEMA)
     if before is not None:
-        stored = before.select("user_id", F.col("first_visit_date").alias("_old"))
+        stored = (before.join(batch_firsts.select("user_id"), "user_id", "left_semi")
+                  .groupBy("user_id").agg(F.min("first_visit_date").alias("_old")))
         batch_firsts = batch_firsts.join(stored, "user_id", "left")
     else:
         batch_firsts = batch_firsts.withColumn("_old", F.lit(None).cast("date"))
