@@ -138,8 +138,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Words are separated by white space and A-Z counts as a-z. A window as long as the item
     leaks it when their weighted 5-word shingles have a similarity of 0.8 or more; the best
-    window of each document and item is reported. Null or empty texts and items match nothing.
-    Clean documents have no row. Benchmarks larger than 16 MB are searched in slices, one pass
+    window of each document and item is reported. An item of fewer than five words says too little
+    to condemn a longer text, so it only matches documents of exactly those words. Null or empty
+    texts and items match nothing. Clean documents have no row, repeated rows one each. Benchmarks larger than 16 MB are searched in slices, one pass
     over the documents each, so what a task holds stays bounded.
     """
     items = (benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text")

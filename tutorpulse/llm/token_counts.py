@@ -13,6 +13,7 @@ import os
 import time
 import uuid
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -67,12 +68,12 @@ def token_deltas(changes: DataFrame, vocabularies: dict[str, dict[bytes, int]])
 def commit_batch(deltas: DataFrame, table: str, batch_id: str) -> None:
     """Append one batch's deltas to ``table``. Committing a batch again changes no total.
 
-    Every commit is one new file, marked with the batch and the time; totals count the last
-    commit of each batch. A job that dies leaves no file and can simply run again.
+    Every commit is one new file of finished sums, marked with the batch and the time; totals count
+    the last commit of each batch. A job that dies leaves no file and can simply run again.
     """
     commit = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     (deltas.withColumns({"batch_id": F.lit(str(batch_id)), "commit": F.lit(commit)})
-     .coalesce(1).write.mode("append").parquet(table))
+     .repartition(1).write.mode("append").parquet(table))
 
 
 def token_totals(spark: SparkSession, table: str) -> DataFrame:
@@ -85,6 +86,6 @@ def token_totals(spark: SparkSession, table: str) -> DataFrame:
 
 
 def default_vocabularies(folder: str | None = None) -> dict[str, dict[bytes, int]]:
-    """The byte-pair vocabulary ``byte_bpe_50k`` from ``folder`` or ``$TOKENIZER_DIR``."""
-    folder = folder or os.environ["TOKENIZER_DIR"]
-    return {"byte_bpe_50k": read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken"))}
+    """All byte-pair rank files (``*.tiktoken``) of ``folder`` or ``$TOKENIZER_DIR``, by file name."""
+    paths = sorted(Path(folder or os.environ["TOKENIZER_DIR"]).glob("*.tiktoken"))
+    return {path.stem: read_ranks(str(path)) for path in paths}
