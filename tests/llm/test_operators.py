@@ -65,6 +65,39 @@ def test_near_duplicates(docs, rows, k, percent):
     assert got == {(i, len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+    """Copies of one text, of a shorter cut of it and of a relative, split into small blocks."""
+    rng = random.Random(4)
+    base = words(rng, 150).split()
+    relative = base[:11] + words(rng, 12).split() + base[23:]
+    texts = []
+    for source in (base, base[:128], relative):
+        for k in range(25):
+            copy = list(source)
+            for _ in range(k % 5):
+                copy[rng.randrange(len(copy))] = rng.choice(WORDS)
+            texts.append(" ".join(copy))
+    rng.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    for percent in (80, 90, 97):
+        sets = [shingles(t, 3) for t in texts]
+        group = list(range(len(texts)))
+        for a in range(len(texts)):
+            for b in range(a):
+                if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                    old, new = max(group[a], group[b]), min(group[a], group[b])
+                    group = [new if g == old else g for g in group]
+        # All texts as one clump, whatever their minhashes say.
+        signed = near_duplicates.signatures(docs.withColumnRenamed("doc_id", "row"), 3)
+        members = signed.selectExpr("row class_id", "n_shingles", "7L clump", "parts")
+        for block in (300, 2000, 1 << 20):
+            monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
+            links = near_duplicates.confirmed_links(
+                docs.withColumnRenamed("doc_id", "row"), members, 3, percent)
+            found = {r.node: r.component for r in near_duplicates.connected_components(links).collect()}
+            assert [found.get(i, i) for i in range(len(texts))] == group
+
+
 def test_one_row_stays_of_repeated_and_null_ids(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c"), (None, "x")], "doc_id bigint, text string")
     got = near_duplicates.near_duplicates(docs).collect()

@@ -9,6 +9,7 @@ by one text alone are dropped before any pair is formed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -81,11 +82,12 @@ def candidate_edges(classes: DataFrame) -> DataFrame:
             .filter("class_id <> b").select(F.col("class_id").alias("a"), "b").distinct())
 
 
-def _groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
+def _groups(sets: list[np.ndarray], percent: int, known: np.ndarray) -> np.ndarray:
     """A group label per set: sets linked by a similarity of ``percent`` or more share one.
 
-    Sets already connected need no comparison. Each set outside the largest component so far
-    is compared with all sets of a fitting size, so no link between components is missed.
+    Sets with equal ``known`` labels are connected from the start, and connected sets need no
+    comparison. Each set outside the largest component so far is compared with all sets of a
+    fitting size, so no link between components is missed.
     """
     sizes = np.array([len(s) for s in sets])
     order = np.argsort(sizes, kind="stable")
@@ -93,8 +95,10 @@ def _groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     names, flat = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     mark = np.zeros(len(names), dtype=np.int32)
-    label = np.arange(len(sets))
-    largest, done = -1, np.zeros(len(sets), dtype=bool)
+    label = np.unique(known[order], return_inverse=True)[1]
+    members = np.bincount(label)
+    largest = int(members.argmax()) if members.max() > 1 else -1
+    done = np.zeros(len(sets), dtype=bool)
     while True:
         todo = np.flatnonzero(~done & (label != largest))
         if not len(todo):
@@ -115,40 +119,115 @@ def _groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
         largest = int(np.bincount(label).argmax())
 
 
-def confirmed_links(texts: DataFrame, members: DataFrame, shingle_words: int, percent: int
-                    ) -> DataFrame:
-    """Edges ``(a, b)`` that connect the classes of a clump whose full sets are similar enough.
+_BLOCK = ["clump", "level", "part"]
 
-    Every class points at the least class of its group, so a clump that is compared in one task
-    needs no further search for components.
-    ``members``: class_id, clump, n_shingles. A clump of more than a million shingles
-    is split into blocks, and every pair of blocks is compared in a task of its own.
+
+def _blocks(members: DataFrame, percent: int) -> DataFrame:
+    """Place the classes of each clump in blocks ``(clump, level, part)`` that fit into a task.
+
+    A clump of up to a million shingles is one block. Larger ones are split by set size, into
+    levels so wide that similar sets are at most one level apart, and each level by hash.
     """
-    blocks = members.groupBy("clump").agg(
-        F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).cast("int").alias("n_blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    placed = (members.join(blocks, "clump")
-              .withColumn("block", F.pmod(F.xxhash64("class_id"), F.col("n_blocks")).cast("int")))
-    paired = (texts.select(F.col("row").alias("class_id"), "text").join(placed, "class_id")
-              .select("clump", "class_id", "text", "block", other.alias("other"))
-              .select("clump", F.least("block", "other").alias("one"),
-                      F.greatest("block", "other").alias("two"), "class_id", "text")
-              .repartition("clump", "one", "two").sortWithinPartitions("clump", "one", "two"))
+    totals = members.groupBy("clump").agg((F.sum("n_shingles") > BLOCK_SHINGLES).alias("large"))
+    level = F.floor(F.log("n_shingles") / math.log(101 / percent)).cast("int")
+    levelled = members.join(totals, "clump").withColumn("level", F.when(F.col("large"), level).otherwise(0))
+    parts = levelled.groupBy("clump", "level").agg(
+        F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).cast("int").alias("n_parts"))
+    part = F.pmod(F.xxhash64("class_id"), F.col("n_parts")).cast("int")
+    return levelled.join(parts, ["clump", "level"]).withColumn("part", part).drop("n_parts")
+
+
+def _centres(large: DataFrame) -> DataFrame:
+    """``clump, centre``: the class whose minhash groups most others of its clump share.
+
+    Copies that each changed the original differ more from each other than from it, so the
+    original is the text to compare them with.
+    """
+    held = large.select("clump", "class_id", F.posexplode("parts").alias("slot", "value"))
+    shared = held.groupBy("clump", "slot", "value").agg(F.count("*").alias("n"))
+    return (held.join(shared, ["clump", "slot", "value"])
+            .groupBy("clump", "class_id").agg(F.sum("n").alias("n"))
+            .groupBy("clump").agg(F.max_by("class_id", F.struct("n", "class_id")).alias("centre")))
+
+
+def _compared(texts: DataFrame, placed: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Compare the texts of each block and chunk: ``a, b, apart``.
+
+    ``placed``: clump, level, part, chunk, class_id, centre (null in small clumps) and root, the
+    class that this one is already linked to, or itself. Roots ``a`` found to be connected point
+    at one root ``b``, the centre where they reach it. Those of large clumps that do not reach
+    it are marked ``apart`` and listed even if they point at themselves.
+    """
+    keys = [*_BLOCK, "chunk"]
+    grouped = (texts.select(F.col("row").alias("class_id"), "text").join(placed, "class_id")
+               .select(*keys, "centre", "root", "text")
+               .repartition(*keys).sortWithinPartitions(*keys))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in B.groups(batches, ["clump", "one", "two"]):
-            ids = group["class_id"].to_numpy()
+        for group in B.groups(batches, keys):
+            root, centre = group["root"].to_numpy(), group["centre"][0].as_py()
             sets = [np.unique(s) for _, _, data, offsets in B.text_pieces(group["text"])
                     for s in B.shingle_hashes(*B.lower_words(data, offsets), shingle_words)]
-            _, place = np.unique(_groups(sets, percent), return_inverse=True)
-            least = np.full(len(ids), np.iinfo(np.int64).max)
-            np.minimum.at(least, place, ids)
-            linked = ids != least[place]
+            _, place = np.unique(_groups(sets, percent, root), return_inverse=True)
+            least = np.full(len(root), np.iinfo(np.int64).max)
+            np.minimum.at(least, place, root)
+            apart = np.full(len(root), centre is not None)
+            if centre is not None:
+                reached = np.unique(place[root == centre])
+                least[reached] = centre
+                apart = ~np.isin(place, reached)
+            told = (root != least[place]) | apart
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[linked], pa.int64()), pa.array(least[place][linked], pa.int64())],
-                names=["a", "b"])
+                [pa.array(root[told], pa.int64()), pa.array(least[place][told], pa.int64()),
+                 pa.array(apart[told])], names=["a", "b", "apart"])
+
+    return grouped.mapInArrow(compare, "a bigint, b bigint, apart boolean")
+
+
+def confirmed_links(texts: DataFrame, members: DataFrame, shingle_words: int, percent: int
+                    ) -> DataFrame:
+    """Edges ``(a, b)`` that connect the classes of a clump whose full sets are similar enough.
+
+    ``members``: class_id, clump, n_shingles and the minhash groups ``parts``. A clump that fits
+    into one block is compared in one task. In a larger one every block also gets the clump's
+    centre, so near copies of one text are linked after a single pass over them. Only classes
+    that do not reach the centre in their own block visit the other blocks of fitting sizes.
+    """
+    placed = _blocks(members, percent).checkpoint()
+    large = placed.filter("large")
+    centres = _centres(large)
+    own = placed.join(centres, "clump", "left").select(*_BLOCK, "class_id", "n_shingles", "centre").checkpoint()
+    guests = (own.filter("centre IS NOT NULL").select(*_BLOCK, "centre").distinct()
+              .join(own.filter("class_id = centre").select("clump", *[F.col(c).alias(f"own_{c}") for c in _BLOCK[1:]]),
+                    "clump")
+              .filter("level <> own_level OR part <> own_part")
+              .select(*_BLOCK, F.col("centre").alias("class_id"), "centre"))
+    first = (own.select(*_BLOCK, "class_id", "centre").union(guests)
+             .withColumn("root", F.col("class_id")).withColumn("chunk", F.lit(0)))
+    found = _compared(texts, first, shingle_words, percent).checkpoint()
+    apart = found.filter("apart").select(F.col("a").alias("class_id"), F.col("b").alias("root"))
+    links = found.filter("a <> b").select("a", "b")
+    if apart.isEmpty():
+        return links
 
-    return paired.mapInArrow(compare, "a bigint, b bigint")
+    hosts = (own.filter("centre IS NOT NULL").join(apart, "class_id", "left")
+             .withColumn("apart", F.col("root").isNotNull())
+             .withColumn("root", F.coalesce("root", "centre")).checkpoint())
+    loose = hosts.filter("apart")
+    chunks = loose.groupBy("clump", "level").agg(
+        F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).cast("int").alias("n_chunks"))
+    # A chunk is named by its number and its own level, so that chunks of two levels stay apart.
+    chunk = F.pmod(F.xxhash64("class_id"), F.col("n_chunks")).cast("int") * 3 + F.col("step") + 1
+    visits = (loose.join(chunks, ["clump", "level"])
+              .withColumn("step", F.explode(F.array(*map(F.lit, (-1, 0, 1)))))
+              .select("clump", (F.col("level") + F.col("step")).alias("level"), chunk.alias("chunk"),
+                      "class_id", "centre", "root", F.col("level").alias("own_level"), F.col("part").alias("own_part"))
+              .join(hosts.select(*_BLOCK).distinct(), ["clump", "level"])
+              .filter("level <> own_level OR part <> own_part"))
+    columns = [*_BLOCK, "chunk", "class_id", "centre", "root"]
+    second = (hosts.join(visits.select(*_BLOCK, "chunk").distinct(), _BLOCK).select(*columns)
+              .union(visits.select(*columns)))
+    return links.union(_compared(texts, second, shingle_words, percent).filter("a <> b").select("a", "b"))
 
 
 def similar_groups(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -164,7 +243,7 @@ def similar_groups(texts: DataFrame, shingle_words: int, percent: int) -> DataFr
                     F.first("n_shingles").alias("n_shingles")).checkpoint())
     clumps = connected_components(candidate_edges(classes)).withColumnRenamed("component", "clump")
     members = (classes.join(clumps, classes["class_id"] == clumps["node"])
-               .select("class_id", "n_shingles", "clump"))
+               .select("class_id", "n_shingles", "clump", "parts"))
     found = connected_components(confirmed_links(texts, members, shingle_words, percent))
     roots = (classes.join(found, classes["class_id"] == found["node"], "left")
              .select("digest", F.coalesce("component", "class_id").alias("root")))
