@@ -81,6 +81,26 @@ def test_process_stream_end_before_start(spark, tmp_path):
     assert means == {1: 1.75, 2: None}
 
 
+def test_process_batch_leaves_other_buckets_alone(spark, tmp_path):
+    def files():
+        return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns
+                for part in ("processes", "machines") for d, _, names in os.walk(tmp_path / part)
+                for f in names if f.endswith(".parquet")}
+
+    def apply(rows, batch_id):
+        SP.apply_batch(spark.createDataFrame(rows, SCHEMAS["machine_activity"]), batch_id, str(tmp_path))
+
+    apply([(m, p, kind, at) for m in (1, 2) for p in range(20) for kind, at in (("start", 1.0), ("end", 2.0))], 0)
+    before = files()
+    for _ in range(2):  # the second time as after a failure
+        apply([(1, 7, "end", 4.0)], 1)
+    after = files()
+    gone = {f.split("bucket=")[1].split("/")[0] for f in before if before[f] != after.get(f)}
+    assert len(gone) == 1 and len(before) > 20
+    means = {r.machine_id: r.processing_time for r in SP.read_process_durations(spark, str(tmp_path)).collect()}
+    assert means == {1: (20 * 1.0 + 3.0) / 21, 2: 1.0}
+
+
 def test_daily_active_users_batch_replay_changes_nothing(spark, tmp_path):
     counts, days = str(tmp_path / "counts"), str(tmp_path / "user_days")
     first = spark.createDataFrame([visit("a", "u1", 0, 1), visit("b", "u2", 0, 2),

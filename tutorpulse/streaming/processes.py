@@ -1,12 +1,11 @@
 """Streaming start/end pairing of machine processes with per-machine mean durations.
 
 Events arrive in any order (an end may come before its start), so pairing cannot be
-decided on arrival. Each micro-batch appends its events to a history table bucketed by
-machine, recomputes per-process pair statistics for the processes it touched (sum and count
-of rounded durations over all start-end pairs, and whether a start exists), and then the
-per-machine means for the machines it touched. Each batch scans the history for the processes
-it touches. No machine's events are gathered in one place: a busy machine only contributes its
-small per-process rows.
+decided on arrival. Three tables are kept, each partitioned by a hash of machine and process:
+all events, statistics of each process (sum and count of rounded durations over all start-end
+pairs), and their totals per machine and bucket. A batch reads and rewrites only the buckets of
+its processes. A busy machine is spread over all buckets, and its mean is taken over one total
+for each of them.
 """
 
 from __future__ import annotations
@@ -17,14 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tutorpulse.plans.tables import read_table, replace_rows
+from tutorpulse.plans.tables import read_table, replace_rows, touched_partitions
 from tutorpulse.sources.tables import SCHEMAS
 
-MACHINE_BUCKETS = 64
+#: Enough for a bucket's events to stay a small part of the history.
+PROCESS_BUCKETS = 64
+_TOTALS = "machine_id bigint, duration_sum decimal(38,3), duration_count bigint, bucket int"
 
 
 def _bucket():
-    return F.pmod(F.xxhash64(F.col("machine_id")), F.lit(MACHINE_BUCKETS)).cast("int")
+    return F.pmod(F.xxhash64("machine_id", "process_id"), F.lit(PROCESS_BUCKETS)).cast("int")
 
 
 def process_stats(history: DataFrame) -> DataFrame:
@@ -42,28 +43,35 @@ def process_stats(history: DataFrame) -> DataFrame:
 
 
 def apply_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
+    """Add a batch of events; repeating it changes nothing.
+
+    Later steps only read what earlier ones wrote for whole buckets, so a batch that was cut off
+    anywhere is completed by its repetition.
+    """
     spark = batch.sparkSession
     history_dir = os.path.join(state_dir, "history")
     process_dir = os.path.join(state_dir, "processes")
-    machine_dir = os.path.join(state_dir, "machines")
-    events = batch.select("machine_id", "process_id", "activity_type", "timestamp")
-    (events.withColumn("bucket", _bucket())
-     .write.mode("overwrite").parquet(os.path.join(history_dir, f"batch_id={batch_id}")))
-
+    events = (batch.select("machine_id", "process_id", "activity_type", "timestamp")
+              .withColumn("bucket", _bucket()))
+    own_dir = os.path.join(history_dir, f"batch_id={batch_id}")
+    events.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(own_dir)
+
+    stored = f"{SCHEMAS['machine_activity']}, bucket int"
+    events = spark.read.schema(stored).parquet(own_dir)
+    history = touched_partitions(spark.read.schema(stored).parquet(history_dir), events, "bucket")
     touched = events.select("machine_id", "process_id").distinct()
-    history = spark.read.schema(SCHEMAS["machine_activity"]).parquet(history_dir).join(touched, ["machine_id", "process_id"],
-                                                   "left_semi")
-    stats = process_stats(history).withColumn("bucket", _bucket())
-    stats = stats.withColumn("key", F.concat_ws("/", "machine_id", "process_id"))
+    stats = (process_stats(history.join(touched, ["machine_id", "process_id"], "left_semi"))
+             .withColumn("bucket", _bucket())
+             .withColumn("key", F.concat_ws("/", "machine_id", "process_id")))
     replace_rows(stats, process_dir, "key", "bucket")
 
-    machines = touched.select("machine_id").distinct()
-    per_process = read_table(spark, process_dir, stats.schema).join(machines, "machine_id", "left_semi")
-    means = (per_process.groupBy("machine_id")
-             .agg((F.sum("duration_sum").cast("double")
-                   / F.nullif(F.sum("duration_count"), F.lit(0))).alias("processing_time"))
-             .withColumn("bucket", _bucket()))
-    replace_rows(means, machine_dir, "machine_id", "bucket")
+    processes = read_table(spark, process_dir, stats.schema)
+    totals = (touched_partitions(processes, events, "bucket").groupBy("machine_id", "bucket")
+              .agg(F.sum("duration_sum").cast("decimal(38,3)").alias("duration_sum"),
+                   F.sum("duration_count").alias("duration_count")))
+    (totals.select("machine_id", "duration_sum", "duration_count", "bucket")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(os.path.join(state_dir, "machines")))
 
 
 def start_process_durations(spark: SparkSession, landing_dir: str, state_dir: str,
@@ -83,5 +91,8 @@ def start_process_durations(spark: SparkSession, landing_dir: str, state_dir: st
 
 
 def read_process_durations(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.schema("machine_id bigint, processing_time double").parquet(
-        os.path.join(state_dir, "machines")).select("machine_id", "processing_time")
+    """``machine_id, processing_time``: the mean, null for machines without a finished process."""
+    totals = spark.read.schema(_TOTALS).parquet(os.path.join(state_dir, "machines"))
+    return totals.groupBy("machine_id").agg(
+        (F.sum("duration_sum").cast("double") / F.nullif(F.sum("duration_count"), F.lit(0)))
+        .alias("processing_time"))
