@@ -229,6 +229,26 @@ def test_reserved_rights_need_no_copyright_words(spark):
     assert got == {4: "notice", 5: ""}
 
 
+def test_whole_license_texts(spark):
+    def filled(text, optional, name):
+        """The license as a made-up project would print it, in a comment."""
+        text = re.sub(r"\[([^]]*)\]", r"\1" if optional else "", text)
+        return "// " + re.sub(r"\{\d+\}", name, text).strip().replace("\n", "\n// ")
+
+    wordings = licenses.LICENSE_TEXTS
+    texts, want = [], []
+    for label, text in wordings.items():
+        for optional, name in ((True, "Acme"), (False, "")):
+            texts.append("Some words before. " + filled(text, optional, name) + " And after.")
+            want.append(label)
+        words = filled(text, True, "Acme").split()
+        texts.append(" ".join(words[:-2] + ["never"] + words[-2:]))  # mandatory wording is broken
+        want.append(None)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: set(r.labels.split(",")) & set(wordings) for r in licenses.scan_licenses(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == [{label} if label else set() for label in want]
+
+
 @pytest.fixture(scope="module")
 def two_tongues(spark):
     """Made-up texts of two languages, and of two qualities: one language is in capitals."""

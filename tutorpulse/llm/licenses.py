@@ -2,12 +2,13 @@
 
 A template is license wording with two kinds of mark-up: ``[words]`` may be missing, and
 ``{n}`` stands for up to n words of any kind (a name, a year). The rest is mandatory and must
-appear word for word. Optional parts may not be nested.
+appear word for word; case and punctuation don't count. Optional parts may not be nested.
 """
 
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tutorpulse.llm import buffers as B
+from tutorpulse.llm.license_texts import LICENSE_TEXTS
 
 #: Short names whose every occurrence counts.
 PHRASES = {
@@ -24,7 +26,7 @@ PHRASES = {
     "gpl": "general public license",
 }
 
-#: Longer wording, public license notices with their optional and replaceable parts.
+#: Longer wording: short notices, then whole texts, with their optional and replaceable parts.
 TEMPLATES = {
     "apache-2.0": "apache license [version] 2 [0]",
     "gpl-2.0": "gnu general public license [as published by the free software foundation either] version 2",
@@ -39,9 +41,12 @@ TEMPLATES = {
         "above copyright notice and this permission notice [including the next paragraph] shall "
         "be included in all copies or substantial portions of the software"),
     "copyright-notice": "[copyright] [c] {4} all rights reserved",
+    **LICENSE_TEXTS,
 }
 
 ANY = -1
+_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
 class Automaton:
@@ -52,7 +57,7 @@ class Automaton:
         self.skips: dict[int, int] = {}
         for optional, free, plain in re.findall(r"\[([^]]*)\]|\{(\d+)\}|([^\s\[\]{}]+)", wording):
             first = len(self.moves) - 1
-            for word in (optional or plain).split():
+            for word in _WORD.findall((optional or plain).translate(_LOWER)):
                 self._append(word_ids.setdefault(word, len(word_ids)))
             for _ in range(int(free or 0)):
                 self.skips[len(self.moves) - 1] = len(self.moves)
@@ -106,16 +111,16 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
                            ends - [len(w) for w in vocabulary], ends)
     order = np.argsort(hashes)
     known = hashes[order]
-    reach = max(a.final for a in [*base.values(), *more.values()])
     first_words = np.array(sorted(set().union(*(a.first_words for a in [*base.values(), *more.values()]))))
 
     def scan_one(words: np.ndarray, starts: list[int]) -> tuple:
         places, base_labels, labels, score = [], set(), set(), 0.0
         for start in starts:
-            ahead = words[start:start + reach].tolist()
+            begin = int(words[start])
             for group in (base, more):
                 for label, automaton in group.items():
-                    if ahead[0] in automaton.first_words and (n := automaton.match(ahead)):
+                    if begin in automaton.first_words and (
+                            n := automaton.match(words[start:start + automaton.final].tolist())):
                         labels.add(label)
                         score = max(score, n / automaton.final)
                         if group is base:
