@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,15 +42,13 @@ def valid_visit(df: DataFrame):
 def clean_visits(events: DataFrame) -> DataFrame:
     """Valid visits, one per ``event_id``: the delivery with the earliest ``received_at``.
 
-    ``min_by`` over a struct is a partial aggregate, so re-deliveries collapse map-side and no
-    window sort is needed. Text is kept exactly as received.
+    Each task already drops all but the earliest delivery it has read, so however often an event
+    was delivered, few of its rows are shuffled. Text is kept exactly as received.
     """
-    valid = events.filter(valid_visit(events))
-    row = F.struct("event_ts_ist", "user_id", "page_url", "page_name", "platform", "received_at")
-    first = (valid.groupBy("event_id")
-             .agg(F.min_by(row, F.col("received_at")).alias("_r"))
-             .select("event_id", "_r.*"))
-    return first.withColumn("event_date", F.to_date("event_ts_ist")).select(*VISIT_COLUMNS)
+    deliveries = Window.partitionBy("event_id").orderBy("received_at")
+    return (events.filter(valid_visit(events))
+            .withColumn("delivery", F.row_number().over(deliveries)).filter("delivery = 1")
+            .withColumn("event_date", F.to_date("event_ts_ist")).select(*VISIT_COLUMNS))
 
 
 def bad_visits(events: DataFrame) -> DataFrame:
