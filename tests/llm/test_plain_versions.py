@@ -74,6 +74,16 @@ def test_url_verdicts(spark):
     assert got == want
     assert {v[2] for v in want.values()} == {None, *url_filter.RULES}
 
+    # The same list as a table, among names that no page has.
+    rows = [(d.upper(),) for d in domains] + [(d,) for d in domains] + [(None,), ("",)]
+    rows += [(f"a{i}.b{i % 7}.example",) for i in range(20_000)]
+    table = spark.createDataFrame(rows, "domain string")
+    listed = url_filter.judge_urls(pages, blocked_domains=table).collect()
+    assert {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in listed} == want
+    none = url_filter.judge_urls(pages, blocked_domains=table.limit(0)).collect()
+    assert {r.page_id: r.verdict for r in none} == {
+        i: plain_verdict(u, url_filter.RULES, ())[3] for i, u in enumerate(urls)}
+
 
 def test_license_phrases(spark):
     rng = random.Random(8)

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import json
 import math
+import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,11 +33,14 @@ BLOCKED_DOMAINS = tuple(
     for name in ("ads-track", "adult-x", "casino", "casino-win", "cheap-pills", "free-bets", "spam-farm"))
 
 
+def _lower(text: Column) -> Column:
+    """``text`` with A-Z lower-cased, and nothing else."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z lower-cased."""
-    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
-    return F.coalesce(F.translate(host, letters, letters.lower()), F.lit(""))
+    return F.coalesce(_lower(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)), F.lit(""))
 
 
 def url_path(url: Column) -> Column:
@@ -120,37 +125,44 @@ def _rule_keys(host: Column, path: Column, rules: list[str]) -> Column:
         lambda key: F.struct(F.length(key).alias("length"), key.alias("key")))))
 
 
-def _domains(host: Column, listed: tuple[str, ...]) -> Column:
-    """The host and the domains above it, as far as any listed one has as many labels."""
+def _domains(host: Column, sizes: list[int]) -> Column:
+    """The host and the domains above it, of the given numbers of labels."""
     labels = F.split(host, r"\.")
     return F.array_compact(F.array(*[
-        F.when(F.size(labels) >= n, F.array_join(F.slice(labels, -n, n), "."))
-        for n in sorted({d.count(".") + 1 for d in listed})]).cast("array<string>"))
+        F.when(F.size(labels) >= n, F.array_join(F.slice(labels, -n, n), ".")) for n in sizes]).cast("array<string>"))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES,
-               blocked_domains: tuple[str, ...] = BLOCKED_DOMAINS) -> DataFrame:
+               blocked_domains: DataFrame | Sequence[str] = BLOCKED_DOMAINS) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for the ``url`` of every page.
 
     ``rules`` map a host and the start of a path to ``allow`` or ``block``; the longest that
     fits decides. URLs without a fitting rule are blocked if their host is a blocked domain or
     a subdomain of one, else allowed. A null URL, or one without ``://``, has an empty host and
-    path and is allowed. Rules and domains are arguments, so their filters are small; any number
-    of pages may share a host.
+    path and is allowed. Any number of pages may share a host.
+
+    ``blocked_domains`` may also be a table with a column ``domain``, such as a public block list of
+    millions of names; case, null and repeated rows don't matter. Filters hold only the names that
+    occur among the pages, in a few dozen bits each.
     """
     spark = pages.sparkSession
+
+    def listing(keys: Sequence[str]) -> DataFrame:
+        return spark.createDataFrame([(k,) for k in keys], "key string")
+
+    listed = (blocked_domains.select(_lower(F.col("domain")).alias("key")).filter("key <> ''")
+              if isinstance(blocked_domains, DataFrame) else listing(blocked_domains))
+    # A name has at most 127 labels, so this stays short whatever the list.
+    sizes = sorted(r[0] for r in listed.select(F.size(F.split("key", r"\."))).distinct().collect())
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     candidates = (parts.withColumn("candidates", _rule_keys(F.col("host"), F.col("path"), list(rules)))
-                  .withColumn("domains", _domains(F.col("host"), blocked_domains)))
+                  .withColumn("domains", _domains(F.col("host"), sizes)))
     universe = (candidates.select(F.explode("candidates.key").alias("key"))
                 .union(candidates.select(F.explode("domains"))).distinct().checkpoint())
 
-    def listing(keys: list[str]) -> DataFrame:
-        return spark.createDataFrame([(k,) for k in keys], "key string")
-
     allowed = build_cascade(listing([k for k, v in rules.items() if v == "allow"]), universe)
     blocked = build_cascade(listing([k for k, v in rules.items() if v == "block"]), universe)
-    domains = build_cascade(listing(list(blocked_domains)), universe)
+    domains = build_cascade(listed, universe)
     fitting = F.filter("candidates.key", lambda key: is_listed(allowed, key) | is_listed(blocked, key))
     judged = candidates.select("page_id", "host", "path", F.get(fitting, F.lit(0)).alias("rule"), "domains")
     return judged.withColumn(
