@@ -148,7 +148,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES,
     spark = pages.sparkSession
 
     def listing(keys: Sequence[str]) -> DataFrame:
-        return spark.createDataFrame([(k,) for k in keys], "key string")
+        return spark.range(1).select(F.explode(F.lit(list(keys)).cast("array<string>")).alias("key"))
 
     listed = (blocked_domains.select(_lower(F.col("domain")).alias("key")).filter("key <> ''")
               if isinstance(blocked_domains, DataFrame) else listing(blocked_domains))
