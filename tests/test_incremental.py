@@ -107,6 +107,24 @@ def test_payment_fact_cohort_flag_follows_new_transfers(spark, tmp_path):
     assert {r.payment_id: r.in_transfer_cohort for r in rows} == {"p1": True, "p2": True}
 
 
+def test_payment_fact_merge_broadcasts_no_table(spark, tmp_path):
+    """With broadcasts limited to one byte, any table sent through the driver fails the merge."""
+    rows = [(f"p{i}", f"s{i % 5}", "t1", "5", dt.date(2024, 3, 1), f"R{i}", None, Decimal("800"),
+             Decimal("1"), 8, "HIGH") for i in range(20)]
+    pay = spark.createDataFrame(rows, SCHEMAS["payment"])
+    link = spark.createDataFrame([(r[0], f"CLS_TRANSFER-{r[0]}", Decimal("800"), "INR", None, None)
+                                  for r in rows], SCHEMAS["payment_link"])
+    change = spark.createDataFrame([("s1", dt.date(2024, 5, 1), "ops")], SCHEMAS["payout_change"])
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        for payments, links in ((pay, link.limit(0)), (pay.limit(0), link), (pay, link)):
+            facts = merge_payment_facts(spark, str(tmp_path), payments, links, change).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert len(facts) == 20
+    assert {r.student_id for r in facts if r.in_transfer_cohort} == {"s1"}
+
+
 @pytest.mark.parametrize("days", [1, 7])
 def test_arrival_windows_cover_every_row(spark, days):
     events = visits(spark, [("a", "u1", 1, 1), ("b", "u2", 2, 20), ("c", "u3", 3, 31)])

@@ -5,6 +5,9 @@ batch rewrites only the buckets it touches: current payments, current links and
 A run replaces changed payment and link rows, then recomputes the fact rows that can differ:
 payments in the batch, payments whose link is in the batch, and all payments of students
 whose transfer-cohort membership changed (a new transfer payment or payout-scheme change).
+
+Every table here grows with the business, so the joins carry a ``merge`` hint: both sides are
+shuffled between executors, and none is gathered on the driver to be broadcast, batch after batch.
 """
 
 from __future__ import annotations
@@ -39,7 +42,7 @@ def _current(spark: SparkSession, path: str, name: str) -> DataFrame:
     df = read_table(spark, path, f"{SCHEMAS[name]}, bucket int")
     if df is None:
         return spark.createDataFrame([], SCHEMAS[name])
-    return df.drop("bucket")
+    return df.drop("bucket").hint("merge")
 
 
 def merge_payment_facts(spark: SparkSession, state_dir: str, payment_batch: DataFrame,
@@ -67,7 +70,8 @@ def merge_payment_facts(spark: SparkSession, state_dir: str, payment_batch: Data
     payment = _current(spark, pay_dir, "payment")
     link = _current(spark, link_dir, "payment_link")
 
-    cohort = P.transfer_cohort(P.transfer_payments(payment, link), payout_change, cutoff)
+    cohort = P.transfer_cohort(P.transfer_payments(payment, link), payout_change.hint("merge"),
+                               cutoff).hint("merge")
     changed_ids = (payment_batch.select("payment_id")
                    .unionByName(link_batch.select(F.col("id").alias("payment_id"))))
     if flags_before is not None:
