@@ -125,6 +125,51 @@ def test_payment_fact_merge_broadcasts_no_table(spark, tmp_path):
     assert {r.student_id for r in facts if r.in_transfer_cohort} == {"s1"}
 
 
+def counted(spark, rows, schema, reads):
+    """``rows`` as a table that adds each row it hands out to the accumulator ``reads``."""
+    def hand_out(row):
+        reads.add(1)
+        return row
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(hand_out), schema)
+
+
+def test_payment_fact_merge_works_each_batch_out_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    change = spark.createDataFrame([], SCHEMAS["payout_change"])
+    for ids in (("p1", "p2", "p3"), ("p3", "p4", "p5")):
+        before = reads.value
+        pay = counted(spark, [(i, "s1", "t1", "5", dt.date(2024, 3, 1), "R1", None, Decimal("800"),
+                               Decimal("1"), 8, "HIGH") for i in ids], SCHEMAS["payment"], reads)
+        link = counted(spark, [(i, f"INV-{i}", Decimal("800"), "INR", None, None) for i in ids],
+                       SCHEMAS["payment_link"], reads)
+        merge_payment_facts(spark, str(tmp_path), pay, link, change)
+        assert reads.value - before == 6
+
+
+def test_payment_fact_flags_follow_students_into_and_out_of_the_cohort(spark, tmp_path):
+    """Also with a payment of no student, and one that its batch holds twice."""
+    def payments(*rows):
+        return spark.createDataFrame(
+            [(i, student, "t1", "5", dt.date(2024, 3, 1), "R1", None, Decimal("800"), Decimal("1"),
+              8, tier) for i, student, tier in rows], SCHEMAS["payment"])
+
+    link = spark.createDataFrame([("p2", "CLS_TRANSFER-7", Decimal("600"), "INR", None, None)],
+                                 SCHEMAS["payment_link"])
+    change = spark.createDataFrame([("s1", dt.date(2024, 5, 1), "ops"), (None, dt.date(2024, 5, 1), "ops")],
+                                   SCHEMAS["payout_change"])
+
+    def flags(batch, links):
+        facts = merge_payment_facts(spark, str(tmp_path), batch, links, change).collect()
+        return sorted((r.payment_id, r.in_transfer_cohort) for r in facts)
+
+    first = payments(("p1", "s1", "REGULAR"), ("p2", "s1", "HIGH"), ("p2", "s1", "HIGH"),
+                     ("p3", None, "HIGH"), ("p4", "s2", "HIGH"))
+    outside = [("p1", False), ("p2", False), ("p3", False), ("p4", False)]
+    assert flags(first, link.limit(0)) == outside
+    assert flags(first.limit(0), link) == [("p1", True), ("p2", True), ("p3", False), ("p4", False)]
+    assert flags(payments(("p2", "s1", "REGULAR")), link.limit(0)) == outside
+
+
 @pytest.mark.parametrize("days", [1, 7])
 def test_arrival_windows_cover_every_row(spark, days):
     events = visits(spark, [("a", "u1", 1, 1), ("b", "u2", 2, 20), ("c", "u3", 3, 31)])

@@ -57,35 +57,28 @@ def merge_payment_facts(spark: SparkSession, state_dir: str, payment_batch: Data
     link_dir = os.path.join(state_dir, "payment_link")
     fact_dir = os.path.join(state_dir, "payment_fact")
 
-    old_facts = read_table(spark, fact_dir, FACT_SCHEMA)
-    flags_before = None
-    if old_facts is not None:
-        flags_before = (old_facts.groupBy("student_id")
-                        .agg(F.max("in_transfer_cohort").alias("_was"))
-                        .checkpoint(eager=True))
-
-    replace_rows(payment_batch.withColumn("bucket", _bucket("payment_id")), pay_dir,
-                 "payment_id", "bucket", version)
-    replace_rows(link_batch.withColumn("bucket", _bucket("id")), link_dir, "id", "bucket", version)
+    new_payments = replace_rows(payment_batch.withColumn("bucket", _bucket("payment_id")), pay_dir,
+                                "payment_id", "bucket", version)
+    new_links = replace_rows(link_batch.withColumn("bucket", _bucket("id")), link_dir,
+                             "id", "bucket", version)
     payment = _current(spark, pay_dir, "payment")
     link = _current(spark, link_dir, "payment_link")
 
     cohort = P.transfer_cohort(P.transfer_payments(payment, link), payout_change.hint("merge"),
                                cutoff).hint("merge")
-    changed_ids = (payment_batch.select("payment_id")
-                   .unionByName(link_batch.select(F.col("id").alias("payment_id"))))
-    if flags_before is not None:
-        now = cohort.withColumn("_is", F.lit(True))
-        flipped = (flags_before.join(now, "student_id", "full")
-                   .filter(F.coalesce("_was", F.lit(False)) != F.coalesce("_is", F.lit(False)))
-                   .select("student_id"))
-        changed_ids = changed_ids.unionByName(
-            payment.join(flipped, "student_id", "left_semi").select("payment_id"))
+    members = cohort.withColumn("_member", F.lit(True))
+    in_cohort = F.coalesce("_member", F.lit(False))
+    changed_ids = (new_payments.select("payment_id")
+                   .unionByName(new_links.select(F.col("id").alias("payment_id"))))
+    old_facts = read_table(spark, fact_dir, FACT_SCHEMA)
+    if old_facts is not None:
+        outdated = (old_facts.join(members, "student_id", "left")
+                    .filter(F.col("in_transfer_cohort") != in_cohort))
+        changed_ids = changed_ids.unionByName(outdated.select("payment_id"))
     affected = payment.join(changed_ids.distinct(), "payment_id", "left_semi")
 
     facts = (P.enrich_payments(affected, link)
-             .join(cohort.withColumn("in_transfer_cohort", F.lit(True)), "student_id", "left")
-             .withColumn("in_transfer_cohort", F.coalesce("in_transfer_cohort", F.lit(False)))
+             .join(members, "student_id", "left").withColumn("in_transfer_cohort", in_cohort)
              .select(*FACT_COLUMNS))
     replace_rows(facts.withColumn("bucket", _bucket("payment_id")), fact_dir,
                  "payment_id", "bucket")

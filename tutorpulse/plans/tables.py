@@ -119,21 +119,21 @@ def newest_rows(rows: DataFrame, key: str, version: str | None = None) -> DataFr
 
 
 def replace_rows(updates: DataFrame, path: str, key: str, partition_col: str,
-                 version: str | None = None) -> None:
+                 version: str | None = None) -> DataFrame:
     """Upsert where a batch row replaces the stored row with the same ``key``.
 
     Only partitions holding batch keys are rewritten. If a batch repeats a key, ``newest_rows``
     decides; rerunning the same batch leaves the table unchanged. The batch is worked out once
     and staged, and its keys meet the stored rows in a shuffle, never in a broadcast through the
-    driver.
+    driver. Returns the staged batch, so that later steps need not work it out again.
     """
     spark = updates.sparkSession
-    updates = newest_rows(updates, key, version)
+    updates = newest_rows(updates, key, version).checkpoint(eager=True)
     current = read_table(spark, path, updates.schema)
     merged = updates
     if current is not None:
-        updates = updates.checkpoint(eager=True)
         old = (touched_partitions(current, updates, partition_col)
                .join(updates.select(key).hint("merge"), key, "left_anti").select(*updates.columns))
-        merged = old.unionByName(updates)
-    _overwrite_partitions(merged.checkpoint(eager=True), path, partition_col)
+        merged = old.unionByName(updates).checkpoint(eager=True)
+    _overwrite_partitions(merged, path, partition_col)
+    return updates
