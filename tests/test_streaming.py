@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from tutorpulse.operators import retention as R
 from tutorpulse.plans.loads import read_visits
 from tutorpulse.sources.tables import SCHEMAS
 from tutorpulse.streaming import processes as SP
@@ -47,6 +48,33 @@ def test_visit_stream_restart_adds_no_duplicates(spark, tmp_path):
     assert rows[0][1] == T + dt.timedelta(hours=1)
 
 
+def rows_read(query):
+    """Rows that a finished stream has read from its landing folder, again for each reading."""
+    query.awaitTermination()
+    return sum(progress.numInputRows for progress in query.recentProgress)
+
+
+def test_retention_stream_reads_each_file_once(spark, tmp_path):
+    """Also with visits of no user, of other pages and of no page name, and one that comes again."""
+    landing, run = str(tmp_path / "landing"), str(tmp_path / "run")
+
+    def start():
+        return SV.start_retention_cohorts(spark, landing, os.path.join(run, "state"),
+                                          os.path.join(run, "ckpt"))
+
+    other = [("e8", T + dt.timedelta(days=40), "u1", "/home", "Home", "web", T + dt.timedelta(days=41)),
+             ("e9", T + dt.timedelta(days=40), "u1", "/circle", None, "web", T + dt.timedelta(days=41))]
+    first = [visit("e1", "u1", 23, 1), visit("e2", "u2", 23, 1), visit("e3", "u1", 25, 1), *other]
+    late = [visit("e4", "u2", 22, 90), visit("e5", None, 26, 1), visit("e3", "u1", 25, 90)]
+    for name, rows in (("a", other), ("b", first), ("c", late)):
+        land(spark, landing, name, rows)
+        assert rows_read(start()) == len(rows)
+    everything = spark.createDataFrame(other + first + late, SCHEMAS["page_events"])
+    expected = R.retention_cohorts(everything, (T + dt.timedelta(days=26)).date())
+    got = SV.read_retention_cohorts(spark, os.path.join(run, "state"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect())) != []
+
+
 def test_daily_active_users_stream_counts_late_rows_once(spark, tmp_path):
     landing, run = str(tmp_path / "landing"), str(tmp_path / "run")
 

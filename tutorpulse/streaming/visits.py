streaming_retention_cohorts: stage a batch's page visits once

Symptom: The retention stream read every landed file again for each step of its refresh, with all columns and the visits of all pages.
Evidence: For 122,343 visits in seven batches, the run read 2,677,313 rows in 2,194 tasks; 1,835,145 of these rows come from landing the files. Each batch was read up to six times, and the activity table was listed twice to find the latest day.
Fix: The visits of the report's page are staged once per batch, with the five columns that the refresh needs; every step reads those. The activity table is listed once for the latest day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 549 -> 508 s, shuffle 1.85 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 12.19 -> 7.71 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 575 -> 575 MB; at 6 GB of input CPU 1597 -> 1310 s, shuffle 11.81 -> 11.81 GB, spill 0.00 -> 0.00 GB, read 74.06 -> 46.15 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 3473 -> 3490 MB; with hot keys, at 1 GB of input CPU 485 -> 506 s, shuffle 1.66 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 11.79 -> 7.55 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 541 -> 541 MB.

@@ -27,7 +27,6 @@ from tutorpulse.plans.incremental import (
     DAILY_ACTIVITY_SCHEMA,
     RETENTION_COLUMNS,
     merge_daily_activity,
-    read_daily_activity,
     refresh_retention,
 )
 from tutorpulse.plans.loads import VISIT_COLUMNS, VISIT_SCHEMA, bad_visits, clean_visits
@@ -140,18 +139,20 @@ def start_retention_cohorts(spark: SparkSession, landing_dir: str, state_dir: st
     stream = read_visit_stream(spark, landing_dir, files_per_batch)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        activity_dir = os.path.join(state_dir, "daily_activity")
-        seen = read_table(batch.sparkSession, activity_dir, DAILY_ACTIVITY_SCHEMA)
-        matching = batch.filter((F.col("page_url") == page_url)
-                                & (F.col("page_name") == page_name))
-        dates = matching.select(F.to_date("event_ts_ist").alias("date"))
+        # Every step below reads the batch, and each time all columns of all its visits would be
+        # read from the landing folder again. So the page's visits are staged first.
+        visits = (batch.filter((F.col("page_url") == page_url) & (F.col("page_name") == page_name))
+                  .select("user_id", "event_ts_ist", "received_at", "page_url", "page_name")
+                  .checkpoint(eager=True))
+        seen = read_table(batch.sparkSession, os.path.join(state_dir, "daily_activity"),
+                          DAILY_ACTIVITY_SCHEMA)
+        dates = visits.select(F.to_date("event_ts_ist").alias("date"))
         if seen is not None:
-            dates = dates.unionByName(read_daily_activity(batch.sparkSession,
-                                                          activity_dir).select("date"))
+            dates = dates.unionByName(seen.select("date"))
         as_of = dates.agg(F.max("date")).first()[0]
         if as_of is None:
             return
-        refresh_retention(batch, state_dir, as_of, min_cohort, page_url, page_name,
+        refresh_retention(visits, state_dir, as_of, min_cohort, page_url, page_name,
                           run_key=f"{batch_id:012d}")
 
     writer = (stream.writeStream.option("checkpointLocation", checkpoint_dir)
