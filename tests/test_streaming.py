@@ -54,6 +54,23 @@ def rows_read(query):
     return sum(progress.numInputRows for progress in query.recentProgress)
 
 
+def test_visit_stream_reads_each_file_once(spark, tmp_path):
+    landing, run = str(tmp_path / "landing"), str(tmp_path / "run")
+
+    def start():
+        return SV.start_visit_ingest(spark, landing, os.path.join(run, "visits"),
+                                     os.path.join(run, "bad"), os.path.join(run, "ckpt"))
+
+    land(spark, landing, "a", [visit("e1", "u1", 0, 1), visit("e2", None, 0, 1), visit(None, "u2", 0, 1)])
+    assert rows_read(start()) == 3
+    land(spark, landing, "b", [visit("e2", None, 0, 90), visit("e3", "u3", 1, 1)])
+    assert rows_read(start()) == 2
+    stored = read_visits(spark, os.path.join(run, "visits")).collect()
+    assert sorted((r.event_id, r.user_id) for r in stored) == [("e1", "u1"), ("e2", None), ("e3", "u3")]
+    bad = spark.read.parquet(os.path.join(run, "bad")).collect()
+    assert [(r.event_id, r.user_id) for r in bad] == [(None, "u2")]
+
+
 def test_retention_stream_reads_each_file_once(spark, tmp_path):
     """Also with visits of no user, of other pages and of no page name, and one that comes again."""
     landing, run = str(tmp_path / "landing"), str(tmp_path / "run")

@@ -54,6 +54,9 @@ def append_new_visits(batch: DataFrame, batch_id: int, table_dir: str,
                       quarantine_dir: str) -> None:
     """One micro-batch of the visit load (also usable as a plain batch step)."""
     spark = batch.sparkSession
+    # Its bad rows, ids and new visits are looked for in turn, and each time the whole batch would
+    # be read from the stream's source again.
+    batch = batch.checkpoint(eager=True)
     (bad_visits(batch).withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").parquet(os.path.join(quarantine_dir, f"batch_id={batch_id}")))
     fresh = clean_visits(batch)
@@ -63,8 +66,9 @@ def append_new_visits(batch: DataFrame, batch_id: int, table_dir: str,
         # id column is read, and cut to the batch's ids before it is joined.
         seen = stored.select("event_id").join(fresh.select("event_id"), "event_id", "left_semi")
         fresh = fresh.join(seen, "event_id", "left_anti")
-    staged = fresh.select(*VISIT_COLUMNS).checkpoint(eager=True)
-    staged.write.mode("append").partitionBy("event_date").parquet(table_dir)
+    # Appending leaves the stored files that are read here as they are.
+    (fresh.select(*VISIT_COLUMNS).write.mode("append").partitionBy("event_date")
+     .parquet(table_dir))
 
 
 def start_visit_ingest(spark: SparkSession, landing_dir: str, table_dir: str,
